@@ -1,0 +1,19 @@
+"""Entity tables of both rule sets against their reference SQL."""
+
+import pytest
+
+from driftway import jobs
+from driftway.oracle import reference_sql
+from tests.compare import assert_same
+
+JSON_COLUMNS = ("items", "tags")
+
+
+@pytest.mark.parametrize(
+    "name", ["plan_orders", "plan_users", "plan_feedback", "model_orders", "model_users", "model_feedback"]
+)
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_entity_tables_match_reference(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same(df, reference_sql(name), folder, json_cols=JSON_COLUMNS)
