@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftway import specs as S
-from driftway.operators import lifecycle, reports, routing
+from driftway.operators import evolution, fields, identity, lifecycle, notifications, reports, routing, staging
+from driftway.plans import ingest, storage
+from driftway.session import new_run_dir
 from driftway.sources.tables import read_prod_tables, read_table
 
 
@@ -140,3 +142,121 @@ def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     cfg = _config_specs(spark, folder)
     plan = [cfg[r] for r in ("plan.orders", "plan.users", "plan.feedback")]
     return reports.data_dictionary(_staging(spark, folder), plan)
+
+
+# --- fields and schemas --------------------------------------------------------------------------
+
+def json_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Date and time fields of staged payloads read as UTC timestamps."""
+    return fields.timestamp_fields(_staging(spark, folder))
+
+
+def conform_table(spark: SparkSession, folder: str) -> DataFrame:
+    """prod_users given the columns, order and types of the 'model.users' spec from the config tables."""
+    spec = _config_specs(spark, folder)["model.users"]
+    return evolution.conform_table(read_table(spark, folder, "prod_users"), spec)
+
+
+def identity_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan orders, user records and feedback rows per normalised customer address."""
+    return identity.identity_activity(_staging(spark, folder), S.rule_set("plan"))
+
+
+# --- objects and notifications -------------------------------------------------------------------
+
+def decode_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Object-finalize events from the push envelopes."""
+    return notifications.decode_notifications(read_table(spark, folder, "notifications"))
+
+
+def stale_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Finalize notices whose object cannot be fetched."""
+    return notifications.stale_notifications(read_table(spark, folder, "notifications"), read_table(spark, folder, "objects"))
+
+
+def latest_object_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of each landed object name."""
+    return notifications.latest_object_versions(read_table(spark, folder, "objects"))
+
+
+def redelivered_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects staged more than once under different ids."""
+    return staging.redelivered_payloads(_staging(spark, folder))
+
+
+def validate_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed object versions that will not become JSON object payloads, with the reason."""
+    return staging.validate_objects(read_table(spark, folder, "objects"))
+
+
+def stage_objects_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage every landed object version into a new staging table and read it back."""
+    run = new_run_dir(spark, "stage_objects_batch")
+    table = ingest.append_objects_to_staging(read_table(spark, folder, "objects"), f"{run}/staging")
+    return table.select("generation", "bucket", "object_name", "status", "raw_payload", "is_raw")
+
+
+def ingest_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the objects named by finalize notices into a new staging table and read it back."""
+    run = new_run_dir(spark, "ingest_notifications")
+    table = ingest.append_notifications_to_staging(
+        read_table(spark, folder, "notifications"), read_table(spark, folder, "objects"), f"{run}/staging"
+    )
+    return table.select("message_id", "bucket", "object_name", "generation", "status", "raw_payload")
+
+
+# --- lifecycle writes ----------------------------------------------------------------------------
+
+CLAIM_CYCLE_ID = "c0ffee00"
+
+
+def claim_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim every row neither log mentions for cycle c0ffee00, appending to a claim log."""
+    run = new_run_dir(spark, "claim_pending")
+    claims = read_table(spark, folder, "claims")
+    outcomes = read_table(spark, folder, "outcomes")
+    new = lifecycle.claim_pending(
+        _staging(spark, folder), claims.where(F.col("cycle_id") != CLAIM_CYCLE_ID), outcomes, CLAIM_CYCLE_ID
+    ).withColumn("claimed_at", F.current_timestamp())
+    log = storage.append_absent(new, f"{run}/claims", ("id", "cycle_id"))
+    return log.where(F.col("cycle_id") == CLAIM_CYCLE_ID).select("id", "cycle_id")
+
+
+def settle_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One outcome per row of the cycle in flight, appended to an outcome log."""
+    run = new_run_dir(spark, "settle_cycle")
+    stg = _staging(spark, folder)
+    cycle_of = lifecycle.latest_claims(read_table(spark, folder, "claims"))
+    settled = lifecycle.settle_in_flight(stg, S.rule_set("plan"))
+    log_rows = settled.join(cycle_of, "id", "left").select(
+        "id", F.coalesce("cycle_id", F.lit("unclaimed")).alias("cycle_id"), "status", "reason",
+        F.current_timestamp().alias("settled_at"),
+    )
+    log = storage.append_absent(log_rows, f"{run}/outcomes", ("id",))
+    return log.select("id", "status", "reason")
+
+
+def reject_unsettled(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject claimed rows that have no outcome, appending to an outcome log."""
+    run = new_run_dir(spark, "reject_unsettled")
+    rejected = lifecycle.reject_unsettled(
+        _staging(spark, folder), read_table(spark, folder, "claims"), read_table(spark, folder, "outcomes")
+    ).withColumn("settled_at", F.current_timestamp())
+    log = storage.append_absent(rejected, f"{run}/outcomes", ("id",))
+    return log.select("id", "cycle_id", "status", "reason")
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the open rows the plan rules cannot load to a quarantine table, with the reason."""
+    run = new_run_dir(spark, "quarantine_bad_rows")
+    rows = routing.quarantined_rows(_staging(spark, folder), S.rule_set("plan"))
+    return storage.overwrite(rows, f"{run}/quarantine").select("id", "object_name", "reason")
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Load plan orders into a copy of prod_orders, skipping source ids already present."""
+    run = new_run_dir(spark, "insert_if_absent")
+    target = f"{run}/prod_orders"
+    storage.overwrite(read_table(spark, folder, "prod_orders"), target)
+    rows = routing.entity_rows(_staging(spark, folder), S.PLAN_ORDERS)
+    return storage.append_absent(rows, target, ("source_id",))

@@ -10,9 +10,14 @@ is collapsed map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftway.operators.routing import route_flags, settle_outcomes
+from driftway.specs import EntitySpec
+
 DEFAULT_THRESHOLD = 10
 
 
@@ -114,3 +119,9 @@ def sample_staging(staging: DataFrame, n: int = 50) -> DataFrame:
         .orderBy("id")
         .limit(n)
     )
+
+
+def settle_in_flight(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
+    """Outcome of each row of the cycle in flight (stored status 'processing')."""
+    flagged = route_flags(staging.where(F.col("status") == "processing"), specs, with_status=False)
+    return settle_outcomes(flagged, specs).select("id", "status", "reason")
