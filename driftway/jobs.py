@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftway import specs as S
-from driftway.operators import evolution, fields, identity, lifecycle, notifications, reports, routing, staging
+from driftway.operators import (
+    evolution,
+    fields,
+    identity,
+    lifecycle,
+    notifications,
+    profiling,
+    reports,
+    routing,
+    staging,
+)
 from driftway.plans import ingest, storage
 from driftway.session import new_run_dir
 from driftway.sources.tables import read_prod_tables, read_table
@@ -260,3 +270,77 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     storage.overwrite(read_table(spark, folder, "prod_orders"), target)
     rows = routing.entity_rows(_staging(spark, folder), S.PLAN_ORDERS)
     return storage.append_absent(rows, target, ("source_id",))
+
+
+# --- profiling -----------------------------------------------------------------------------------
+
+def profile_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys per object stem with their frequency and JSON value types."""
+    return profiling.profile_keys(_staging(spark, folder))
+
+
+def infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred column type per stem and key."""
+    return profiling.infer_types(_staging(spark, folder))
+
+
+def sampled_infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Types inferred from the first 50 pending payloads per stem, next to the full inference."""
+    return profiling.sampled_infer_types(_staging(spark, folder), 50)
+
+
+def name_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """A legal, unique column name for every top-level key."""
+    return profiling.name_columns(_staging(spark, folder))
+
+
+def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct values per key, to spot keys holding identifiers."""
+    return profiling.approx_distinct_values(_staging(spark, folder))
+
+
+def payload_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate payload size quantiles per stem."""
+    return profiling.payload_size_quantiles(_staging(spark, folder))
+
+
+def top_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent identity addresses."""
+    return profiling.top_identities(_staging(spark, folder), 20)
+
+
+def key_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that travel together (Jaccard >= 0.3, transitively)."""
+    return profiling.key_groups(_staging(spark, folder), 0.3)
+
+
+def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses linked transitively through payloads carrying two of them."""
+    return identity.identity_clusters(_staging(spark, folder))
+
+
+# --- evolution -----------------------------------------------------------------------------------
+
+def _user_rows(spark: SparkSession, folder: str) -> DataFrame:
+    stg = _staging(spark, folder)
+    flagged = routing.with_payload_fields(stg)
+    return flagged.where(routing.entity_filter(S.PLAN_USERS, with_status=False)).drop(routing.FIELDS)
+
+
+def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The users schema evolved to cover every prod column and every key of staged user rows."""
+    return evolution.evolve_schema(read_table(spark, folder, "prod_users"), _user_rows(spark, folder))
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """New columns and type changes of staged user rows against prod_users."""
+    return evolution.schema_drift(read_table(spark, folder, "prod_users"), _user_rows(spark, folder))
+
+
+def backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild users under the 'model.users' spec: prod rows backfilled, then the cycle's new rows."""
+    run = new_run_dir(spark, "backfill")
+    spec = _config_specs(spark, folder)["model.users"]
+    new_rows = routing.entity_rows(_staging(spark, folder).where(F.col("status") == "processing"), spec)
+    rebuilt = evolution.backfill(read_table(spark, folder, "prod_users"), new_rows, spec)
+    return storage.overwrite(rebuilt, f"{run}/candidate_users")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftway.operators.profiling import inferred_type, key_values, name_columns, type_counts
 from driftway.specs import EntitySpec
 
 _SPARK_TYPES = {"bigint": "bigint", "int": "int", "string": "string", "json": "string"}
@@ -24,3 +25,75 @@ def conform_table(df: DataFrame, spec: EntitySpec) -> DataFrame:
         source = F.col(f"`{f.name}`").try_cast(t) if f.name in have else F.lit(None).cast(t)
         cols.append(source.alias(f.name))
     return df.select(*cols)
+
+
+def spark_type_name(data_type) -> str:
+    """'int', 'bigint' or 'string' for a table column; other types by their simple name."""
+    return data_type.simpleString()
+
+
+def key_columns(rows: DataFrame) -> DataFrame:
+    """For the payload keys of ``rows``: column name, inferred type and rows holding a non-null value."""
+    kv = key_values(rows)
+    typed = type_counts(kv, ["key"]).select(
+        "key", inferred_type(F.col("key")).alias("inferred"), F.col("nonnull").alias("rows")
+    )
+    names = name_columns(rows)
+    return typed.join(names, "key")
+
+
+def _widened(prod_type: Column, inferred: Column) -> Column:
+    return (
+        F.when(inferred.isNull() | (inferred == prod_type), prod_type)
+        .when((prod_type == "int") & (inferred == "bigint"), F.lit("bigint"))
+        .when((prod_type == "bigint") & (inferred == "int"), F.lit("bigint"))
+        .otherwise(F.lit("string"))
+    )
+
+
+def schema_comparison(prod: DataFrame, rows: DataFrame) -> DataFrame:
+    """Prod columns and payload keys side by side.
+
+    Columns: column_name, prod_position (NULL for new keys), old_type, new_type, origin, rows.
+    Prod columns come from the table's schema, keys from a profile of ``rows``.
+    """
+    spark = prod.sparkSession
+    prod_cols = spark.createDataFrame(
+        [(i + 1, f.name, spark_type_name(f.dataType)) for i, f in enumerate(prod.schema.fields)],
+        "prod_position int, column_name string, old_type string",
+    )
+    keys = key_columns(rows)
+    joined = prod_cols.join(keys, "column_name", "full_outer")
+    return joined.select(
+        "column_name", "prod_position", "old_type",
+        F.when(F.col("prod_position").isNotNull(), _widened(F.col("old_type"), F.col("inferred")))
+        .otherwise(F.col("inferred")).alias("new_type"),
+        F.when(F.col("prod_position").isNotNull(), F.lit("prod")).otherwise(F.lit("new")).alias("origin"),
+        F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+    )
+
+
+def evolve_schema(prod: DataFrame, rows: DataFrame) -> DataFrame:
+    """The evolved schema: prod columns in order (widened if needed), then new keys by name."""
+    cmp = schema_comparison(prod, rows)
+    order = Window.orderBy(F.col("origin").desc(), F.col("prod_position"), F.col("column_name"))
+    return cmp.select(
+        F.row_number().over(order).cast("int").alias("position"),
+        "column_name", F.col("new_type").alias("data_type"), "origin",
+    )
+
+
+def schema_drift(prod: DataFrame, rows: DataFrame) -> DataFrame:
+    """New columns and type changes of ``rows`` against ``prod``, with affected row counts."""
+    cmp = schema_comparison(prod, rows)
+    change = F.when(F.col("origin") == "new", F.lit("new_column")).when(
+        F.col("old_type") != F.col("new_type"), F.lit("type_change")
+    )
+    return cmp.select(
+        "column_name", change.alias("change"), "old_type", "new_type", F.col("rows").cast("bigint").alias("rows")
+    ).where(F.col("change").isNotNull())
+
+
+def backfill(prod: DataFrame, new_rows: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Old rows conformed to the new spec, followed by the cycle's new rows; no row is lost."""
+    return conform_table(prod, spec).unionByName(conform_table(new_rows, spec))

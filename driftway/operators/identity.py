@@ -34,3 +34,28 @@ def identity_activity(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFr
     exploded = flagged.select(F.explode(F.array_compact(F.array(*pairs))).alias("p")).select("p.email", "p.entity")
     counts = [F.count_if(F.col("entity") == s.entity).cast("bigint").alias(s.entity) for s in specs]
     return exploded.where(F.col("email").isNotNull()).groupBy("email").agg(*counts)
+
+
+ADDRESS_KEYS = ("email", "email_address", "user", "customer_email", "customer")
+
+
+def identity_clusters(staging: DataFrame, keys: Sequence[str] = ADDRESS_KEYS) -> DataFrame:
+    """Addresses that refer to one person, linked transitively through payloads holding two of them.
+
+    Each payload links its addresses to the smallest of them (a star, not all
+    pairs); components of these links are the clusters. One row per address:
+    email, cluster (smallest address of the component) and size.
+    """
+    from driftway.operators.graph import connected_components, with_component_sizes
+    from driftway.operators.profiling import profiled_payloads
+
+    f = F.col("_f")
+    addrs = F.array_distinct(F.array_compact(F.array(*[normalise_address(F.try_element_at(f, F.lit(k))) for k in keys])))
+    per_payload = profiled_payloads(staging).select(addrs.alias("a")).where(F.size("a") > 0)
+    hub = F.array_min("a")
+    edges = per_payload.where(F.size("a") > 1).select(hub.alias("src"), F.explode("a").alias("dst")).where(
+        F.col("src") != F.col("dst")
+    ).distinct()
+    vertices = per_payload.select(F.explode("a").alias("v")).distinct()
+    labels = with_component_sizes(connected_components(vertices, edges))
+    return labels.select(F.col("v").alias("email"), F.col("component").alias("cluster"), F.col("size").cast("bigint"))
