@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from driftway import specs as S
 from driftway.operators import (
+    discovery,
     evolution,
     fields,
     identity,
@@ -24,9 +25,13 @@ from driftway.operators import (
     routing,
     staging,
 )
-from driftway.plans import ingest, storage
+from driftway.plans import cycle, ingest, refresh, storage
+from driftway.plans.sql import run_sql as _run_sql
 from driftway.session import new_run_dir
-from driftway.sources.tables import read_prod_tables, read_table
+from driftway.sources.tables import PROD_ENTITIES, read_prod_tables, read_table, table_path
+from driftway.streaming import aggregates, runner
+from driftway.streaming import cycles as stream_cycles
+from driftway.streaming import ingest as stream_ingest
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,3 +349,135 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
     new_rows = routing.entity_rows(_staging(spark, folder).where(F.col("status") == "processing"), spec)
     rebuilt = evolution.backfill(read_table(spark, folder, "prod_users"), new_rows, spec)
     return storage.overwrite(rebuilt, f"{run}/candidate_users")
+
+
+# --- cycles and whole-table jobs -----------------------------------------------------------------
+
+def _plan_specs(spark: SparkSession, folder: str) -> list[S.EntitySpec]:
+    cfg = _config_specs(spark, folder)
+    return [cfg[f"plan.{e}"] for e in S.ENTITIES]
+
+
+def run_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One full plan cycle over the pending rows: claim, route, load, settle; replaying it adds nothing."""
+    run = new_run_dir(spark, "run_cycle")
+    cycle_id = run.rstrip("/").rsplit("/", 1)[-1][:8]
+    stg = _staging(spark, folder)
+    pending = stg.where(F.col("status") == "pending").select("id")
+    return cycle.run_cycle(stg, pending, _plan_specs(spark, folder), cycle.CycleState(run), cycle_id)
+
+
+def rebuild_model_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the three model tables; rows with bad integer casts are quarantined."""
+    run = new_run_dir(spark, "rebuild_model_tables")
+    return refresh.rebuild_tables(_staging(spark, folder), S.rule_set("model"), f"{run}/model")
+
+
+def promote_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the plan tables built from staging as the live prod tables."""
+    run = new_run_dir(spark, "promote_tables")
+    stg = _staging(spark, folder)
+    candidates = {s.entity: routing.entity_rows(stg, s) for s in S.rule_set("plan")}
+    previous = {e: table_path(folder, f"prod_{e}") for e in PROD_ENTITIES}
+    return refresh.promote(spark, candidates, previous, run, version=run.rsplit("/", 1)[-1])
+
+
+def evolve_and_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Evolve each plan table's schema from the claimed rows and rebuild it with old and new rows."""
+    run = new_run_dir(spark, "evolve_and_backfill")
+    return refresh.evolve_and_backfill(
+        _staging(spark, folder), read_prod_tables(spark, folder), S.rule_set("plan"), f"{run}/candidates"
+    )
+
+
+ENTITY_BALANCE_SQL = """
+SELECT e.entity,
+       p.rows AS prod_rows,
+       c.rows AS candidate_rows,
+       c.rows - p.rows AS difference
+FROM (SELECT 'orders' AS entity UNION ALL SELECT 'users' UNION ALL SELECT 'feedback') e
+JOIN (SELECT 'orders' AS entity, count(*) AS rows FROM prod_orders
+      UNION ALL SELECT 'users', count(*) FROM prod_users
+      UNION ALL SELECT 'feedback', count(*) FROM prod_feedback) p ON p.entity = e.entity
+JOIN (SELECT 'orders' AS entity, count(*) AS rows FROM candidate_orders
+      UNION ALL SELECT 'users', count(*) FROM candidate_users
+      UNION ALL SELECT 'feedback', count(*) FROM candidate_feedback) c ON c.entity = e.entity
+"""
+
+
+def run_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Caller SQL over staging, candidate and prod tables; here, prod versus candidate row counts."""
+    stg = _staging(spark, folder)
+    tables = {"staging": stg}
+    tables.update({f"prod_{e}": df for e, df in read_prod_tables(spark, folder).items()})
+    tables.update({f"candidate_{s.entity}": routing.entity_rows(stg, s) for s in S.rule_set("plan")})
+    return _run_sql(spark, ENTITY_BALANCE_SQL, tables)
+
+
+# --- discovery -----------------------------------------------------------------------------------
+
+def discover_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities and routing keys found from object stems and key profiles, matched to the plan rules."""
+    return discovery.discover_entities(_staging(spark, folder), _plan_specs(spark, folder))
+
+
+def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate synonym keys within each stem, scored."""
+    return discovery.suggest_aliases(_staging(spark, folder))
+
+
+def classify_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profiled payload's entity predicted from its keys and values."""
+    return discovery.classify_entities(_staging(spark, folder))
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage landed objects as a stream into a staging table, then restart once to show nothing is redone."""
+    run = new_run_dir(spark, "ingest_stream")
+    staging_path, checkpoint = f"{run}/staging", f"{run}/checkpoint"
+    for _ in range(2):
+        objects = runner.table_stream(spark, folder, "objects")
+        runner.run_to_end(stream_ingest.start_ingest(objects, staging_path, checkpoint))
+    return spark.read.parquet(staging_path).select("generation", "bucket", "object_name", "status", "raw_payload")
+
+
+def _staging_aggregate(spark: SparkSession, folder: str, job: str, build) -> DataFrame:
+    run = new_run_dir(spark, job)
+    result, checkpoint = f"{run}/result", f"{run}/checkpoint"
+    for _ in range(2):
+        stream = build(runner.table_stream(spark, folder, "staging"))
+        runner.run_to_end(runner.start_complete(stream, result, checkpoint))
+    return spark.read.parquet(result)
+
+
+def stream_profile_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The key profile kept current over a stream of staged rows, restarted once from its checkpoint."""
+    return _staging_aggregate(spark, folder, "stream_profile_keys", aggregates.profile_keys_stream)
+
+
+def arrivals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows per hour of arrival and stem, counted as a stream, late rows included."""
+    return _staging_aggregate(spark, folder, "arrivals_by_hour", aggregates.arrivals_by_hour_stream)
+
+
+def stream_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of staged rows each plan entity takes, as a stream."""
+    return _staging_aggregate(
+        spark, folder, "stream_route_counts", lambda s: aggregates.route_counts_stream(s, S.rule_set("plan"))
+    )
+
+
+def threshold_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage landed objects as a stream and run a plan cycle whenever at least 10 rows are pending."""
+    run = new_run_dir(spark, "threshold_cycles")
+    state = cycle.CycleState(run)
+    base_logs = [read_table(spark, folder, "claims"), read_table(spark, folder, "outcomes")]
+    objects = runner.table_stream(spark, folder, "objects")
+    query = stream_cycles.start_threshold_cycles(
+        objects, _staging(spark, folder), base_logs, _plan_specs(spark, folder), state, f"{run}/checkpoint",
+        run_tag=run.rsplit("/", 1)[-1],
+    )
+    runner.run_to_end(query)
+    return spark.read.parquet(f"{run}/gate")
