@@ -175,12 +175,12 @@ def classify_entities(staging: DataFrame, holdout_modulus: int = 5) -> DataFrame
 
     Labels come from the object stem; rows whose id is a multiple of
     ``holdout_modulus`` are held out of training. Features are hashed key and
-    value-shape tokens; the model is a multinomial logistic regression
-    trained with Spark ML, so training and scoring run on the executors.
-    Columns: id, label, predicted, score.
+    value-shape tokens; the model is multinomial naive Bayes trained with
+    Spark ML in one aggregation pass, so training and scoring run on the
+    executors. Columns: id, label, predicted, score.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 
     data = profiled_payloads(staging).select(
@@ -189,8 +189,8 @@ def classify_entities(staging: DataFrame, holdout_modulus: int = 5) -> DataFrame
     train = data.where(F.col("id") % holdout_modulus != 0)
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=100, regParam=0.001)
-    model = Pipeline(stages=[indexer, tf, lr]).fit(train)
+    nb = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=0.1)
+    model = Pipeline(stages=[indexer, tf, nb]).fit(train)
     labels = model.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scored = back.transform(model.transform(data))

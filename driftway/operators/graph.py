@@ -1,22 +1,23 @@
 """Connected components of an undirected graph held in DataFrames.
 
-Minimum-label propagation: every vertex starts with itself as label and, in
-each round, takes the smallest label among itself and its neighbours. A round
-is one join and one partially aggregated ``groupBy``. Labels are checkpointed
-every round to the shared checkpoint folder, so lineage stays short and a lost
-executor recomputes one round, not the whole history. Rounds stop when no
-label changes; their number is bounded by the graph's diameter.
+Minimum-label propagation with pointer jumping: every vertex starts with
+itself as label; each round it takes the smallest label among itself and its
+neighbours, then the label of its label. A round is two joins and one
+partially aggregated ``groupBy``; labels are checkpointed every round to the
+shared checkpoint folder, so lineage stays short and a lost executor
+recomputes one round, not the whole history. Rounds stop when no label
+changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftway.session import work_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of
@@ -26,18 +27,27 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     work_root(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adjacency = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("component")).distinct().checkpoint()
+    labels = vertices.select("v").distinct().select("v", F.col("v").alias("component"), F.lit(True).alias("changed"))
+    labels = labels.checkpoint()
     for _ in range(max_rounds):
-        offered = adjacency.join(labels.withColumnRenamed("v", "src"), "src").select(
+        current = labels.select("v", "component")
+        offered = adjacency.join(current.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "component"
         )
-        updated = labels.unionByName(offered).groupBy("v").agg(F.min("component").alias("component")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "v").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
+        merged = current.unionByName(offered).groupBy("v").agg(F.min("component").alias("component"))
+        # Pointer jumping: take the label of the label, halving long chains.
+        hop = merged.select(F.col("v").alias("component"), F.col("component").alias("hop"))
+        jumped = merged.join(hop, "component", "left").select(
+            "v", F.least(F.col("component"), F.coalesce(F.col("hop"), F.col("component"))).alias("component")
+        )
+        # The changed-label count is observed while the checkpoint is written: one job per round.
+        seen = Observation()
+        updated = jumped.join(current.withColumnRenamed("component", "old"), "v").select(
+            "v", "component", (F.col("component") != F.col("old")).alias("changed")
+        ).observe(seen, F.count_if("changed").alias("changed")).checkpoint()
         labels = updated
-        if changed == 0:
-            return labels
+        if seen.get["changed"] == 0:
+            return labels.select("v", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
