@@ -167,7 +167,9 @@ def payload_tokens(fields: Column) -> Column:
     entries = F.map_entries(fields)
     keys = F.transform(entries, lambda e: F.concat(F.lit("k:"), e["key"]))
     shaped = F.transform(entries, lambda e: F.concat(F.lit("t:"), e["key"], F.lit(":"), shape(e["value"])))
-    return F.concat(keys, shaped, F.array(F.concat(F.lit("n:"), F.size(fields).cast("string"))))
+    tokens = F.concat(keys, shaped, F.array(F.concat(F.lit("n:"), F.size(fields).cast("string"))))
+    # Never NULL: Catalyst may evaluate the feature UDFs before the payload filter.
+    return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
 def classify_entities(staging: DataFrame, holdout_modulus: int = 5) -> DataFrame:
