@@ -78,19 +78,23 @@ def data_dictionary(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFram
     """Each column of each entity table with its spec and observed row and NULL counts.
 
     All tables are built and measured in a single scan of staging: one
-    aggregate with a row count and a NULL count per (table, column).
+    projection computes, per row, whether each table keeps it and which of
+    its columns are NULL; one aggregate sums those flags.
     """
-    df = with_payload_fields(staging, specs)
-    aggs, entries = [], []
+    statuses = sorted({st for s in specs for st in s.statuses})
+    df = with_payload_fields(staging.where(F.col("status").isin(*statuses)), specs)
+    flags, aggs, entries = [], [], []
     for i, s in enumerate(specs):
         kept = entity_filter(s) & ~entity_bad_cast(s)
-        aggs.append(F.count_if(kept).alias(f"r{i}"))
+        flags.append(kept.alias(f"k{i}"))
+        aggs.append(F.count_if(F.col(f"k{i}")).alias(f"r{i}"))
         for j, (f, value) in enumerate(zip(s.fields, entity_projection(s))):
-            aggs.append(F.count_if(kept & value.isNull()).alias(f"n{i}_{j}"))
+            flags.append((kept & value.isNull()).alias(f"z{i}_{j}"))
+            aggs.append(F.count_if(F.col(f"z{i}_{j}")).alias(f"n{i}_{j}"))
             entries.append(F.struct(
                 F.lit(s.rule_id).alias("rule_id"), F.lit(j + 1).alias("position"), F.lit(f.name).alias("column_name"),
                 F.lit(f.data_type).alias("data_type"),
                 F.array(*[F.lit(k) for k in f.source_keys]).cast("array<string>").alias("source_keys"),
                 F.col(f"r{i}").cast("bigint").alias("rows"), F.col(f"n{i}_{j}").cast("bigint").alias("nulls"),
             ))
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return df.select(*flags).agg(*aggs).select(F.inline(F.array(*entries)))

@@ -59,8 +59,9 @@ def entity_filter(spec: EntitySpec, with_status: bool = True) -> Column:
     if spec.require_identity:
         cond = cond & identity_value(spec).isNotNull()
     if with_status:
+        # A plain conjunct on a stored column, so Catalyst pushes it into the Parquet scan.
         cond = F.col("status").isin(*spec.statuses) & cond
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def entity_bad_cast(spec: EntitySpec) -> Column:

@@ -33,7 +33,10 @@ def rebuild_tables(staging: DataFrame, specs: Sequence[EntitySpec], root: str) -
     every table write. Returns entity and rows written.
     """
     spark = staging.sparkSession
-    parsed = with_payload_fields(staging.select("id", "object_name", "status", "raw_payload"), specs)
+    statuses = sorted({st for s in specs for st in s.statuses})
+    parsed = with_payload_fields(
+        staging.where(F.col("status").isin(*statuses)).select("id", "object_name", "status", "raw_payload"), specs
+    )
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = []
