@@ -314,6 +314,14 @@ def top_identities(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.top_identities(_staging(spark, folder), 20)
 
 
+def drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day and stem, the share of payloads carrying keys no plan rule declares."""
+    known = {k for s in S.rule_set("plan") for f in s.fields for k in f.source_keys} | {
+        k for s in S.rule_set("plan") for k in s.any_keys
+    }
+    return profiling.drift_by_day(_staging(spark, folder), sorted(known))
+
+
 def key_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that travel together (Jaccard >= 0.3, transitively)."""
     return profiling.key_groups(_staging(spark, folder), 0.3)

@@ -3,7 +3,7 @@
 Minimum-label propagation with pointer jumping: every vertex starts with
 itself as label; each round it takes the smallest label among itself and its
 neighbours, then the label of its label. A round is two joins and one
-partially aggregated ``groupBy``; labels are checkpointed every round to the
+partially aggregated ``groupBy``; labels are written every round to the
 shared checkpoint folder, so lineage stays short and a lost executor
 recomputes one round, not the whole history. Rounds stop when no label
 changes.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftway.session import work_root
+from driftway.session import materialize
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -23,12 +23,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of
     the same type. Returns ``v``, ``component``.
     """
-    spark = vertices.sparkSession
-    work_root(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v").distinct().select("v", F.col("v").alias("component"), F.lit(True).alias("changed"))
-    labels = labels.checkpoint()
+    adjacency = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "adjacency")
+    labels = vertices.select("v").distinct().select("v", F.col("v").alias("component"))
     for _ in range(max_rounds):
         current = labels.select("v", "component")
         offered = adjacency.join(current.withColumnRenamed("v", "src"), "src").select(
@@ -40,12 +37,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = merged.join(hop, "component", "left").select(
             "v", F.least(F.col("component"), F.coalesce(F.col("hop"), F.col("component"))).alias("component")
         )
-        # The changed-label count is observed while the checkpoint is written: one job per round.
+        # The changed-label count is observed while the round is written: one job per round.
         seen = Observation()
         updated = jumped.join(current.withColumnRenamed("component", "old"), "v").select(
             "v", "component", (F.col("component") != F.col("old")).alias("changed")
-        ).observe(seen, F.count_if("changed").alias("changed")).checkpoint()
-        labels = updated
+        ).observe(seen, F.count_if("changed").alias("changed"))
+        labels = materialize(updated, "labels")
         if seen.get["changed"] == 0:
             return labels.select("v", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

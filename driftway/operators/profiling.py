@@ -8,6 +8,8 @@ schema-sized results reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _value_kind(text: Column, variant_type: Column) -> Column:
 
 def profiled_payloads(staging: DataFrame) -> DataFrame:
     """Staged rows whose payload is a JSON object without ``_raw``, with the parsed fields and stem."""
-    df = staging.select("id", "object_name", payload_fields("raw_payload").alias("_f"), "raw_payload")
+    df = staging.withColumn("_f", payload_fields("raw_payload"))
     return df.where(is_profiled(F.col("_f"))).withColumn("stem", object_stem(F.col("object_name")))
 
 
@@ -184,3 +186,20 @@ def key_groups(staging: DataFrame, threshold: float = 0.3) -> DataFrame:
     edges = scored.where(linked).select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
     labels = with_component_sizes(connected_components(totals.select(F.col("key").alias("v")), edges))
     return labels.select(F.col("v").alias("key"), F.col("component").alias("group_key"), F.col("size").cast("bigint").alias("keys"))
+
+
+def drift_by_day(staging: DataFrame, known_keys: Sequence[str]) -> DataFrame:
+    """Per arrival day and stem: profiled rows, rows carrying a key outside ``known_keys``, and that share.
+
+    Shows when new keys start arriving and from which kind of object, so a
+    schema evolution can be planned before the keys reach most rows. One scan,
+    one partially aggregated ``groupBy``.
+    """
+    known = F.array(*[F.lit(k) for k in sorted(set(known_keys))])
+    p = profiled_payloads(staging).select(
+        F.to_date(F.col("received_at").cast("timestamp")).alias("day"), "stem",
+        (F.size(F.array_except(F.map_keys("_f"), known)) > 0).alias("drifted"),
+    )
+    return p.groupBy("day", "stem").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("drifted").alias("drifted_rows")
+    ).withColumn("drift_share", F.col("drifted_rows") / F.col("rows"))

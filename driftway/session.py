@@ -65,3 +65,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` as Parquet under the shared work folder and return it read back.
+
+    Cuts lineage like a reliable checkpoint, but computes the data once (an
+    RDD checkpoint that is not cached computes it twice) and keeps the
+    columnar format for the next stage.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark).rstrip('/')}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -314,3 +314,20 @@ def test_redelivered_payloads(spark, folder):
     want = [(b, n, len(ids), min(ids), tuple(sorted(ids))) for (b, n, _), ids in groups.items() if len(ids) > 1]
     got = [(b, n, c, f, tuple(ids)) for b, n, c, f, ids in rows(jobs.redelivered_payloads(spark, folder))]
     assert B.multiset(got) == B.multiset(want)
+
+
+def test_drift_by_day(spark, folder):
+    from driftway import specs as S
+
+    known = {k for s in S.rule_set("plan") for f in s.fields for k in f.source_keys} | {
+        k for s in S.rule_set("plan") for k in s.any_keys}
+    groups = defaultdict(lambda: [0, 0])
+    for r in B.table(folder, "staging"):
+        o = B.profiled(r["raw_payload"])
+        if o is None:
+            continue
+        g = groups[(r["received_at"].date(), B.stem(r["object_name"]))]
+        g[0] += 1
+        g[1] += any(k not in known for k in o)
+    want = [(d, s, n, k, k / n) for (d, s), (n, k) in groups.items()]
+    assert B.multiset(rows(jobs.drift_by_day(spark, folder))) == B.multiset(want)
