@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS_TYPE = "map<string,string>"
@@ -33,6 +33,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add expensive computed columns (JSON parses) exactly once per row.
+
+    A plain ``withColumn`` lets Catalyst push later filters below the
+    projection by substituting the expression, so a filter with five key
+    tests would parse the payload five more times. Attaching the columns
+    through a one-row generator keeps filters that use them above the parse;
+    filters on stored columns (such as ``status``) still reach the scan.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def payload_fields(raw: Column | str) -> Column:
     """Top-level fields of a JSON object payload as ``map<string,string>``.
 

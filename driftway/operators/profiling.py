@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftway.functions.names import column_base_name, is_time_like, object_stem
-from driftway.functions.payload import is_profiled, payload_fields, trim_space
+from driftway.functions.payload import is_profiled, payload_fields, trim_space, with_parsed
 
 KINDS = ("string", "integer", "decimal", "boolean", "null", "array", "object")
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -36,15 +36,13 @@ def _value_kind(text: Column, variant_type: Column) -> Column:
 
 def profiled_payloads(staging: DataFrame) -> DataFrame:
     """Staged rows whose payload is a JSON object without ``_raw``, with the parsed fields and stem."""
-    df = staging.withColumn("_f", payload_fields("raw_payload"))
+    df = with_parsed(staging, _f=payload_fields("raw_payload"))
     return df.where(is_profiled(F.col("_f"))).withColumn("stem", object_stem(F.col("object_name")))
 
 
 def key_values(staging: DataFrame) -> DataFrame:
     """One row per (staged row, top-level key): id, stem, key, text and JSON kind."""
-    df = profiled_payloads(staging).withColumn(
-        "_v", F.from_json(F.col("raw_payload"), "map<string,variant>")
-    )
+    df = with_parsed(profiled_payloads(staging), _v=F.from_json(F.col("raw_payload"), "map<string,variant>"))
     exploded = df.select("id", "stem", "_v", F.explode("_f").alias("key", "text"))
     vtype = F.schema_of_variant(F.try_element_at(F.col("_v"), F.col("key")))
     return exploded.select("id", "stem", "key", "text", _value_kind(F.col("text"), vtype).alias("kind"))

@@ -22,6 +22,7 @@ from driftway.functions.payload import (
     json_value_text,
     json_variant_fields,
     payload_fields,
+    with_parsed,
 )
 from driftway.specs import LINEAGE_COLUMNS, EntitySpec
 
@@ -31,11 +32,11 @@ JSON_FIELDS = "_json"
 
 def with_payload_fields(staging: DataFrame, specs: Sequence[EntitySpec] = ()) -> DataFrame:
     """Add the parsed payload map, and a Variant struct when a spec has JSON columns."""
-    df = staging.withColumn(FIELDS, payload_fields("raw_payload"))
+    parsed = {FIELDS: payload_fields("raw_payload")}
     json_keys = sorted({k for s in specs for f in s.json_fields for k in f.source_keys})
     if json_keys:
-        df = df.withColumn(JSON_FIELDS, json_variant_fields("raw_payload", json_keys))
-    return df
+        parsed[JSON_FIELDS] = json_variant_fields("raw_payload", json_keys)
+    return with_parsed(staging, **parsed)
 
 
 def _mode_for(spec: EntitySpec, keys: tuple[str, ...]) -> str:
