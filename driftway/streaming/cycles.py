@@ -1,66 +1,91 @@
 """Count-triggered cycles driven by a stream of landed objects.
 
-Each micro-batch stages its objects, then counts the rows no log mentions
-yet. When at least ``threshold`` are pending, a cycle claims all of them,
-loads the entity tables and settles every claimed row. Micro-batches run one
-after another, so no lock is needed; the cycle id comes from the batch id, so
-a replayed micro-batch replays the same cycle, which writes nothing new.
-Rows staged while a cycle runs stay pending for the next one.
+Each micro-batch stages its objects and adds their ids to the pending set.
+When at least ``threshold`` ids are pending, a cycle claims all of them,
+loads the entity tables and settles every claimed row, and the pending set
+starts empty again. Micro-batches run one after another, so no lock is
+needed, and rows staged while a cycle runs stay pending for the next one.
+
+The pending set is carried from batch to batch as a small table written per
+micro-batch (``pending/batch=<id>``): only the first batch compares staging
+with the claim and outcome logs. A replayed micro-batch reads the pending set
+its predecessor left, derives the same cycle id from its batch id, and so
+writes nothing new.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftway.plans.cycle import CycleState, run_cycle, unlogged_ids
-from driftway.plans.ingest import append_objects_to_staging
-from driftway.specs import EntitySpec
+from driftway.plans.ingest import staged_rows_from_objects
+from driftway.plans.storage import append_absent, path_exists
+from driftway.session import materialize
 
 DEFAULT_THRESHOLD = 10
+GATE_SCHEMA = "batch_id long, pending long, threshold int, decision string, cycle_id string, claimed long"
 
 
 def cycle_id_for_batch(batch_id: int, run_tag: str) -> str:
     return f"{run_tag[:4]}{batch_id:04x}"[-8:]
 
 
+def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> list[int]:
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and int(name[6:]) < batch_id:
+            ids.append(int(name[6:]))
+    return sorted(ids)
+
+
 def start_threshold_cycles(objects_stream: DataFrame, base_staging: DataFrame, base_logs: Sequence[DataFrame],
-                           specs: Sequence[EntitySpec], state: CycleState, checkpoint: str, run_tag: str,
-                           threshold: int = DEFAULT_THRESHOLD, available_now: bool = True,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           specs, state: CycleState, checkpoint: str, run_tag: str,
+                           threshold: int = DEFAULT_THRESHOLD, available_now: bool = True) -> StreamingQuery:
     """Stage each micro-batch of objects and run a cycle whenever enough rows are pending.
 
     ``base_staging`` and ``base_logs`` are the staging rows and claim/outcome
     logs that existed before the stream; new rows go to ``state.root/staging``.
-    A log of gate decisions is appended to ``state.root/gate``.
+    One gate decision per micro-batch is kept in ``state.root/gate``.
     """
     staged_path = f"{state.root}/staging"
+    pending_root = f"{state.root}/pending"
     columns = ["id", "object_name", "status", "raw_payload"]
 
+    def pending_before(spark: SparkSession, batch_id: int) -> DataFrame:
+        earlier = _earlier_batches(spark, pending_root, batch_id)
+        if earlier:
+            return spark.read.parquet(f"{pending_root}/batch={earlier[-1]}")
+        return unlogged_ids(base_staging, state, base_logs)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = append_objects_to_staging(batch, staged_path).select(*columns)
-        current = base_staging.select(*columns).unionByName(staged)
-        pending = unlogged_ids(current, state, base_logs).persist()
-        try:
-            n = pending.count()
-            decision = "cycle" if n >= threshold else "buffered"
-            cycle_id = cycle_id_for_batch(batch_id, run_tag) if decision == "cycle" else None
-            claimed = 0
-            if cycle_id:
-                claimed = run_cycle(current, pending, specs, state, cycle_id).count()
-        finally:
-            pending.unpersist()
+        rows = staged_rows_from_objects(batch)
+        staged = append_absent(rows, staged_path, ("id",)).select(*columns)
+        arrived = batch.select(F.col("generation").alias("id"))
+        pending = materialize(pending_before(spark, batch_id).unionByName(arrived).distinct(), "pending")
+        n = pending.count()
+        cycle_id, claimed = None, 0
+        if n >= threshold:
+            cycle_id = cycle_id_for_batch(batch_id, run_tag)
+            current = base_staging.select(*columns).unionByName(staged)
+            claimed = run_cycle(current, pending, specs, state, cycle_id).count()
+            pending = pending.limit(0)
+        pending.write.mode("overwrite").parquet(f"{pending_root}/batch={batch_id}")
         gate = spark.createDataFrame(
-            [(batch_id, n, threshold, decision, cycle_id, claimed)],
-            "batch_id long, pending long, threshold int, decision string, cycle_id string, claimed long",
+            [(batch_id, n, threshold, "cycle" if cycle_id else "buffered", cycle_id, claimed)], GATE_SCHEMA
         ).withColumn("decided_at", F.current_timestamp())
-        gate.write.mode("append").parquet(f"{state.root}/gate")
+        append_absent(gate, f"{state.root}/gate", ("batch_id",))
 
-    reader = objects_stream
-    w = reader.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    w = objects_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

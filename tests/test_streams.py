@@ -25,7 +25,7 @@ def _split(df, folder: str, parts: int) -> list[str]:
 
 
 def _feed(spark, parts: list[str], inbox: str, upto: int) -> None:
-    """Move the first ``upto`` parts into the stream's input folder (copies, so each lands once)."""
+    """Link the first ``upto`` parts into the stream's input folder; each part lands once."""
     for i, p in enumerate(parts[:upto]):
         target = os.path.join(inbox, f"part{i}.parquet")
         if not os.path.exists(target):
@@ -98,3 +98,34 @@ def test_ingest_stream_restart_stages_each_generation_once(spark, sf_small):
     assert staged.select("generation").distinct().count() == objects.count()
     want = staged_rows_from_objects(objects).select("generation", "raw_payload", "is_raw")
     _same(staged.select("generation", "raw_payload", "is_raw"), want)
+
+
+def test_threshold_cycles_claim_every_pending_row_once(spark, sf_small):
+    from driftway import specs as S
+    from driftway.plans.cycle import CycleState
+    from driftway.streaming import cycles
+
+    objects = read_table(spark, sf_small, "objects")
+    staging = read_table(spark, sf_small, "staging")
+    logs = [read_table(spark, sf_small, "claims"), read_table(spark, sf_small, "outcomes")]
+    work = tempfile.mkdtemp(prefix="cycles-test-")
+    split = _split(objects, os.path.join(work, "split"), 4)
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    state = CycleState(os.path.join(work, "state"))
+    for upto in (1, 2, 4):
+        _feed(spark, split, inbox, upto)
+        stream = runner.folder_stream(spark, inbox, objects.schema, max_files_per_trigger=1)
+        query = cycles.start_threshold_cycles(stream, staging, logs, S.rule_set("plan"), state,
+                                              os.path.join(work, "ck"), run_tag="feed", threshold=10)
+        runner.run_to_end(query)
+    gate = spark.read.parquet(f"{state.root}/gate").orderBy("batch_id").collect()
+    assert [g.batch_id for g in gate] == list(range(len(gate)))
+    claims = spark.read.parquet(state.claims)
+    outcomes = spark.read.parquet(state.outcomes)
+    assert claims.count() == claims.select("id").distinct().count() == outcomes.count()
+    logged = logs[0].select("id").unionByName(logs[1].select("id"))
+    backlog = staging.select("id").join(logged, "id", "left_anti").count()
+    last_pending = spark.read.parquet(f"{state.root}/pending/batch={gate[-1].batch_id}").count()
+    assert claims.count() + last_pending == backlog + objects.count()
+    assert sum(g.claimed for g in gate) == claims.count()
