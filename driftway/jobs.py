@@ -273,8 +273,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "insert_if_absent")
     target = f"{run}/prod_orders"
     storage.overwrite(read_table(spark, folder, "prod_orders"), target)
-    rows = routing.entity_rows(_staging(spark, folder), S.PLAN_ORDERS)
-    return storage.append_absent(rows, target, ("source_id",))
+    return refresh.append_entity(_staging(spark, folder), S.PLAN_ORDERS, target)
 
 
 # --- profiling -----------------------------------------------------------------------------------

@@ -21,6 +21,11 @@ from driftway.specs import EntitySpec
 DEFAULT_THRESHOLD = 10
 
 
+def scan_staging(staging: DataFrame, statuses: Sequence[str]) -> DataFrame:
+    """Staged rows whose stored status is one of ``statuses`` (pushed into the Parquet scan)."""
+    return staging.where(F.col("status").isin(*statuses))
+
+
 def _micros(ts: str) -> Column:
     return F.unix_micros(F.col(ts).cast("timestamp"))
 
@@ -121,7 +126,24 @@ def sample_staging(staging: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def settle_in_flight(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
-    """Outcome of each row of the cycle in flight (stored status 'processing')."""
-    flagged = route_flags(staging.where(F.col("status") == "processing"), specs, with_status=False)
-    return settle_outcomes(flagged, specs).select("id", "status", "reason")
+def settle_in_flight(staging: DataFrame, specs: Sequence[EntitySpec], policy: str = "row") -> DataFrame:
+    """Outcome of each row of the cycle in flight (stored status 'processing').
+
+    ``policy="row"`` judges every row: ``unrouted`` and ``bad_cast`` rows are
+    rejected, the rest accepted. ``policy="cycle"`` judges the cycle as a
+    whole: every row is accepted if any row loaded, else every row is
+    rejected as ``load_failed``.
+    """
+    flagged = route_flags(scan_staging(staging, ["processing"]), specs, with_status=False)
+    settled = settle_outcomes(flagged, specs).select("id", "status", "reason")
+    if policy == "row":
+        return settled
+    if policy != "cycle":
+        raise ValueError(f"unknown settle policy: {policy!r}")
+    # One row with the cycle's loaded count; joining it to every row is a broadcast of a single row.
+    loaded = settled.agg(F.count_if(F.col("status") == "accepted").alias("loaded"))
+    return settled.crossJoin(F.broadcast(loaded)).select(
+        "id",
+        F.when(F.col("loaded") > 0, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("loaded") > 0, F.lit(None).cast("string")).otherwise(F.lit("load_failed")).alias("reason"),
+    )

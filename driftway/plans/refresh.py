@@ -60,6 +60,13 @@ def rebuild_tables(staging: DataFrame, specs: Sequence[EntitySpec], root: str) -
     return out.select("entity", F.col("rows").cast("bigint"))
 
 
+def append_entity(staging: DataFrame, spec: EntitySpec, target: str) -> DataFrame:
+    """``INSERT … SELECT`` of a spec's rows into the table at ``target``, keyed on ``source_id``."""
+    from driftway.plans.storage import append_absent
+
+    return append_absent(entity_rows(staging, spec), target, ("source_id",))
+
+
 def evolved_spec(base: EntitySpec, schema_rows: list, key_of: Mapping[str, str]) -> EntitySpec:
     """A spec covering an evolved schema: prod columns keep the base spec's sources, new keys map to themselves."""
     by_name = {f.name: f for f in base.fields}

@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftway.plans.ingest import append_objects_to_staging
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def object_file_stream(spark: SparkSession, path: str, clean_source: str | None = None,
                        archive_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,7 +27,7 @@ def object_file_stream(spark: SparkSession, path: str, clean_source: str | None
     """
     from pyspark.sql import functions as F
 
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if clean_source:
         reader = reader.option("cleanSource", clean_source)
         if archive_dir:

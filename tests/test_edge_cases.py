@@ -181,3 +181,43 @@ def test_notification_decoding(spark):
     assert stale == [("", "b", ""), ("m6", "b", "gone")]
     resolved = notifications.resolve_notice_versions(notes, objects).collect()
     assert [(r.message_id, r.generation) for r in resolved] == [("m1", 2)]
+
+
+def test_settle_policies(spark):
+    rows = [
+        (1, "a/order-1.json", "processing", '{"customer_email": "c@x.test", "quantity": 2}'),
+        (2, "a/order-2.json", "processing", '{"customer_email": "c@x.test", "quantity": "lots"}'),
+        (3, "a/note-3.txt", "processing", '{"_raw": "hello"}'),
+        (4, "a/order-4.json", "pending", '{"customer_email": "c@x.test"}'),
+    ]
+    staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
+    from driftway.operators.lifecycle import settle_in_flight
+
+    by_row = sorted(tuple(r) for r in settle_in_flight(staging, S.rule_set("plan")).collect())
+    assert by_row == [(1, "accepted", None), (2, "rejected", "bad_cast"), (3, "rejected", "unrouted")]
+    by_cycle = sorted(tuple(r) for r in settle_in_flight(staging, S.rule_set("plan"), policy="cycle").collect())
+    assert by_cycle == [(1, "accepted", None), (2, "accepted", None), (3, "accepted", None)]
+    failed = staging.where("id <> 1")
+    assert {r.reason for r in settle_in_flight(failed, S.rule_set("plan"), policy="cycle").collect()} == {"load_failed"}
+
+
+def test_reading_landed_files(spark, tmp_path):
+    from driftway.sources.objects import read_object_files
+    from driftway.streaming import ingest, runner
+
+    # Made-up landed files: two buckets, one nested object, one name the file source skips.
+    (tmp_path / "landing" / "bucket-a" / "2026" / "01").mkdir(parents=True)
+    (tmp_path / "landing" / "bucket-b").mkdir(parents=True)
+    (tmp_path / "landing" / "bucket-a" / "2026" / "01" / "order-1.json").write_bytes(b'{"customer_email": "c@x.test"}')
+    (tmp_path / "landing" / "bucket-b" / "note-2.txt").write_bytes(b"not json")
+    (tmp_path / "landing" / "bucket-b" / "_hidden.json").write_bytes(b"{}")
+    root = str(tmp_path / "landing")
+    got = sorted((r.bucket, r.object_name, bytes(r.content)) for r in read_object_files(spark, root).collect())
+    assert got == [("bucket-a", "2026/01/order-1.json", b'{"customer_email": "c@x.test"}'),
+                   ("bucket-b", "note-2.txt", b"not json")]
+    staging_path = str(tmp_path / "staging")
+    stream = ingest.object_file_stream(spark, root)
+    runner.run_to_end(ingest.start_ingest(stream, staging_path, str(tmp_path / "ck")))
+    staged = {r.object_name: (r.raw_payload, r.is_raw) for r in spark.read.parquet(staging_path).collect()}
+    assert staged == {"2026/01/order-1.json": ('{"customer_email": "c@x.test"}', False),
+                      "note-2.txt": ('{"_raw":"not json"}', True)}
