@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +34,14 @@ def spark_type_name(data_type) -> str:
     return data_type.simpleString()
 
 
-def key_columns(rows: DataFrame) -> DataFrame:
-    """For the payload keys of ``rows``: column name, inferred type and rows holding a non-null value."""
-    kv = key_values(rows)
-    typed = type_counts(kv, ["key"]).select(
-        "key", inferred_type(F.col("key")).alias("inferred"), F.col("nonnull").alias("rows")
+def key_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For the payload keys of ``rows`` (per ``by`` group): column name, inferred type and non-null rows."""
+    kv = key_values(rows, carry=by)
+    typed = type_counts(kv, [*by, "key"]).select(
+        *by, "key", inferred_type(F.col("key")).alias("inferred"), F.col("nonnull").alias("rows")
     )
-    names = name_columns(rows)
-    return typed.join(names, "key")
+    names = name_columns(rows, by=by)
+    return typed.join(names, [*by, "key"])
 
 
 def _widened(prod_type: Column, inferred: Column) -> Column:
@@ -51,18 +53,19 @@ def _widened(prod_type: Column, inferred: Column) -> Column:
     )
 
 
-def schema_comparison(prod: DataFrame, rows: DataFrame) -> DataFrame:
+def schema_comparison(prod: DataFrame, rows: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Prod columns and payload keys side by side.
 
     Columns: column_name, prod_position (NULL for new keys), old_type, new_type, origin, rows.
-    Prod columns come from the table's schema, keys from a profile of ``rows``.
+    Prod columns come from the table's schema, keys from a profile of ``rows``
+    (or from ``keys``, a ``key_columns`` result computed beforehand).
     """
     spark = prod.sparkSession
     prod_cols = spark.createDataFrame(
         [(i + 1, f.name, spark_type_name(f.dataType)) for i, f in enumerate(prod.schema.fields)],
         "prod_position int, column_name string, old_type string",
     )
-    keys = key_columns(rows)
+    keys = key_columns(rows) if keys is None else keys
     joined = prod_cols.join(keys, "column_name", "full_outer")
     return joined.select(
         "column_name", "prod_position", "old_type",
@@ -73,9 +76,9 @@ def schema_comparison(prod: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def evolve_schema(prod: DataFrame, rows: DataFrame) -> DataFrame:
+def evolve_schema(prod: DataFrame, rows: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
     """The evolved schema: prod columns in order (widened if needed), then new keys by name."""
-    cmp = schema_comparison(prod, rows)
+    cmp = schema_comparison(prod, rows, keys)
     order = Window.orderBy(F.col("origin").desc(), F.col("prod_position"), F.col("column_name"))
     return cmp.select(
         F.row_number().over(order).cast("int").alias("position"),

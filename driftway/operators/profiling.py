@@ -40,12 +40,12 @@ def profiled_payloads(staging: DataFrame) -> DataFrame:
     return df.where(is_profiled(F.col("_f"))).withColumn("stem", object_stem(F.col("object_name")))
 
 
-def key_values(staging: DataFrame) -> DataFrame:
-    """One row per (staged row, top-level key): id, stem, key, text and JSON kind."""
+def key_values(staging: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per (staged row, top-level key): id, stem, key, text and JSON kind, plus ``carry`` columns."""
     df = with_parsed(profiled_payloads(staging), _v=F.from_json(F.col("raw_payload"), "map<string,variant>"))
-    exploded = df.select("id", "stem", "_v", F.explode("_f").alias("key", "text"))
+    exploded = df.select("id", "stem", *carry, "_v", F.explode("_f").alias("key", "text"))
     vtype = F.schema_of_variant(F.try_element_at(F.col("_v"), F.col("key")))
-    return exploded.select("id", "stem", "key", "text", _value_kind(F.col("text"), vtype).alias("kind"))
+    return exploded.select("id", "stem", *carry, "key", "text", _value_kind(F.col("text"), vtype).alias("kind"))
 
 
 def profile_keys(staging: DataFrame) -> DataFrame:
@@ -106,13 +106,13 @@ def sampled_infer_types(staging: DataFrame, per_stem: int = 50) -> DataFrame:
     ).withColumn("agrees", F.col("data_type") == F.col("full_type"))
 
 
-def name_columns(staging: DataFrame) -> DataFrame:
-    """A legal, unique column name for every distinct top-level key."""
-    keys = profiled_payloads(staging).select(F.explode(F.map_keys("_f")).alias("key")).distinct()
+def name_columns(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A legal, unique column name for every distinct top-level key (within each ``by`` group)."""
+    keys = profiled_payloads(staging).select(*by, F.explode(F.map_keys("_f")).alias("key")).distinct()
     based = keys.withColumn("base", column_base_name(F.col("key")))
-    n = F.row_number().over(Window.partitionBy("base").orderBy("key"))
+    n = F.row_number().over(Window.partitionBy(*by, "base").orderBy("key"))
     return based.withColumn("_n", n).select(
-        "key",
+        *by, "key",
         F.when(F.col("_n") == 1, F.col("base")).otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n"))).alias(
             "column_name"
         ),

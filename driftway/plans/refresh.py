@@ -86,27 +86,38 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
                         root: str) -> DataFrame:
     """Per entity: evolve the schema from the claimed rows, then rebuild the table with old and new rows.
 
-    Claimed rows are staged rows with stored status 'processing'. The evolved
-    schema is schema-sized and is the only thing collected; its width is
-    checked against ``MAX_COLUMNS``.
+    Claimed rows are staged rows with stored status 'processing'. They are
+    routed once and written as one batch; a single profile of that batch
+    gives every entity's keys, names and types. Only the evolved schemas,
+    schema-sized and checked against ``MAX_COLUMNS``, reach the driver.
     """
-    from driftway.operators.profiling import name_columns
+    from driftway.operators.evolution import key_columns
+    from driftway.operators.routing import route_flags
+    from driftway.session import materialize
 
     claimed = staging.where(F.col("status") == "processing")
+    flagged = route_flags(claimed, specs, with_status=False)
+    taken = F.array_compact(F.array(*[F.when(F.col(f"take_{s.entity}"), F.lit(s.entity)) for s in specs]))
+    batch = materialize(flagged.select("id", "object_name", "status", "raw_payload", taken.alias("entities")), "claimed")
+    tagged = batch.select("*", F.explode("entities").alias("entity"))
+    keys = materialize(key_columns(tagged, by=("entity",)), "keys")
+    key_of = {
+        (r["entity"], r["column_name"]): r["key"]
+        for r in keys.select("entity", "column_name", "key").limit(MAX_COLUMNS * len(specs) * 4).collect()
+    }
     summaries = []
     for spec in specs:
-        rows = with_payload_fields(claimed).where(entity_filter(spec, with_status=False)).drop(FIELDS)
-        schema = evolve_schema(prod[spec.entity], rows)
+        schema = evolve_schema(prod[spec.entity], keys=keys.where(F.col("entity") == spec.entity).drop("entity"))
         schema_rows = schema.orderBy("position").limit(MAX_COLUMNS + 1).collect()
         if len(schema_rows) > MAX_COLUMNS:
             raise ValueError(f"{spec.entity}: evolved schema exceeds {MAX_COLUMNS} columns")
-        key_of = {r["column_name"]: r["key"] for r in name_columns(rows).limit(MAX_COLUMNS * 4).collect()}
+        names = {c: k for (e, c), k in key_of.items() if e == spec.entity}
         covered = {k for f in spec.fields for k in f.source_keys}
-        schema_rows = [r for r in schema_rows if r["origin"] == "prod" or key_of.get(r["column_name"]) not in covered]
-        new_spec = evolved_spec(spec, schema_rows, key_of)
+        schema_rows = [r for r in schema_rows if r["origin"] == "prod" or names.get(r["column_name"]) not in covered]
+        new_spec = evolved_spec(spec, schema_rows, names)
         old = conform_table(prod[spec.entity], new_spec)
-        loaded = entity_rows(rows.withColumn("status", F.lit(spec.statuses[0])), new_spec)
-        table = overwrite(old.unionByName(loaded), f"{root}/{spec.entity}")
+        rows = batch.where(F.array_contains("entities", spec.entity)).withColumn("status", F.lit(spec.statuses[0]))
+        table = overwrite(old.unionByName(entity_rows(rows, new_spec)), f"{root}/{spec.entity}")
         n_new = sum(1 for r in schema_rows if r["origin"] == "new")
         counts = table.agg(F.count(F.lit(1)).alias("rows"))
         summaries.append(counts.select(
