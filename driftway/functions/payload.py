@@ -83,9 +83,43 @@ def has_any_key(fields: Column, keys: Sequence[str]) -> Column:
     return cond
 
 
-def json_text(fields: Column, key: str) -> Column:
-    """``p ->> key``: text of a field; JSON null and absent keys give NULL."""
-    return F.try_element_at(fields, F.lit(key))
+_JAVA_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+
+
+def number_spelling(text: Column, raw: Column) -> Column:
+    """Spell a JSON fraction the way JSON writers do: positional for 1e-4 <= |x| < 1e16, else ``1.5e+20``.
+
+    The JVM's JSON reader renders large and tiny doubles in Java notation
+    (``2.0748844E7``); those become ``20748844.0``. Text that the payload
+    holds as a quoted string is left alone, so only number values change.
+    """
+    part = [F.regexp_extract(text, _JAVA_SCIENTIFIC, i) for i in range(5)]
+    sign, lead = part[1], part[2]
+    frac = F.regexp_replace(part[3], "0+$", "")
+    exp = part[4].try_cast("int")
+    digits = F.concat(lead, frac)
+    n = F.length(digits)
+    big = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))).otherwise(
+        F.concat(digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, n))
+    )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    mantissa = F.when(frac == "", lead).otherwise(F.concat(lead, F.lit("."), frac))
+    scientific = F.concat(
+        mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.format_string("%02d", F.abs(exp))
+    )
+    body = F.when((exp >= 0) & (exp < 16), big).when((exp < 0) & (exp >= -4), small).otherwise(scientific)
+    java = text.rlike(_JAVA_SCIENTIFIC) & ~raw.contains(F.concat(F.lit('"'), text, F.lit('"')))
+    return F.when(java, F.concat(sign, body)).otherwise(text)
+
+
+def json_text(fields: Column, key: str, raw: Column | None = None) -> Column:
+    """``p ->> key``: text of a field; JSON null and absent keys give NULL.
+
+    ``raw`` is the payload text (by default the ``raw_payload`` column), used to
+    tell numbers from strings when respelling Java-notation fractions.
+    """
+    text = F.try_element_at(fields, F.lit(key))
+    return number_spelling(text, F.col("raw_payload") if raw is None else raw)
 
 
 def blank_to_null(c: Column) -> Column:

@@ -20,7 +20,7 @@ TIME_KEYS = (
 def timestamp_fields(staging: DataFrame, keys: Sequence[str] = TIME_KEYS) -> DataFrame:
     """One row per (id, key) whose payload holds the key with a non-null value, read as a UTC timestamp."""
     fields = payload_fields("raw_payload")
-    df = staging.select("id", fields.alias("_f"))
+    df = staging.select("id", "raw_payload", fields.alias("_f"))
     found = F.array_compact(F.array(*[
         F.when(json_text(F.col("_f"), k).isNotNull(),
                F.struct(F.lit(k).alias("key"), json_text(F.col("_f"), k).alias("value")))

@@ -26,7 +26,7 @@ def one_col(spark, values, ddl="v string"):
 def test_key_presence_and_text_truth_table(spark):
     df = one_col(spark, ['{}', '{"k":null}', '{"k":""}', '{"k":5}', '{"k":[1, {"b":2}]}', '[{"k":1}]', 'null', None])
     got = df.select(
-        has_key(payload_fields("v"), "k").alias("has"), json_text(payload_fields("v"), "k").alias("text")
+        has_key(payload_fields("v"), "k").alias("has"), json_text(payload_fields("v"), "k", F.col("v")).alias("text")
     ).collect()
     assert [(r.has, r.text) for r in got] == [
         (False, None), (True, None), (True, ""), (True, "5"), (True, '[1,{"b":2}]'), (False, None), (False, None),
@@ -35,9 +35,13 @@ def test_key_presence_and_text_truth_table(spark):
 
 
 def test_numbers_keep_their_spelling(spark):
-    df = one_col(spark, ['{"q": 7.0}', '{"q": 2.50}', '{"q": 1e5}', '{"q": 12345678901234567890}', '{"q": true}'])
-    texts = [r[0] for r in df.select(json_text(payload_fields("v"), "q")).collect()]
-    assert texts == ["7.0", "2.5", "100000.0", "12345678901234567890", "true"]
+    values = ["7.0", "2.50", "1e5", "12345678901234567890", "true", "20748844.0", "1.2345678901234567e20", "0.0001",
+              "1.5e-05", "-2.5e10", "1e16", "123456789.1", '"2.0748844E7"', "0.001", "-0.0"]
+    df = one_col(spark, ['{"q": %s}' % v for v in values])
+    texts = [r[0] for r in df.select(json_text(payload_fields("v"), "q", F.col("v"))).collect()]
+    # Python's json module is the yardstick: strings as is, other values as it writes them.
+    expected = [x if isinstance(x, str) else json.dumps(x) for x in map(json.loads, values)]
+    assert texts == expected
 
 
 @pytest.mark.parametrize(
