@@ -50,9 +50,15 @@ def payload_fields(raw: Column | str) -> Column:
     """Top-level fields of a JSON object payload as ``map<string,string>``.
 
     NULL when the payload is not a JSON object. Duplicate keys keep the last
-    value. Numbers keep their JSON spelling, nested values become compact JSON.
+    value. Nested values become compact JSON; numbers keep their JSON
+    spelling (fractions in Java notation are respelled once, here, by
+    ``number_spelling``).
     """
-    return F.from_json(_col(raw), FIELDS_TYPE)
+    raw = _col(raw)
+    parsed = F.from_json(raw, FIELDS_TYPE)
+    return F.transform_values(
+        parsed, lambda _, v: F.when(v.contains("E"), number_spelling(v, raw)).otherwise(v)
+    )
 
 
 def is_object(fields: Column) -> Column:
@@ -112,14 +118,9 @@ def number_spelling(text: Column, raw: Column) -> Column:
     return F.when(java, F.concat(sign, body)).otherwise(text)
 
 
-def json_text(fields: Column, key: str, raw: Column | None = None) -> Column:
-    """``p ->> key``: text of a field; JSON null and absent keys give NULL.
-
-    ``raw`` is the payload text (by default the ``raw_payload`` column), used to
-    tell numbers from strings when respelling Java-notation fractions.
-    """
-    text = F.try_element_at(fields, F.lit(key))
-    return number_spelling(text, F.col("raw_payload") if raw is None else raw)
+def json_text(fields: Column, key: str) -> Column:
+    """``p ->> key``: text of a field; JSON null and absent keys give NULL."""
+    return F.try_element_at(fields, F.lit(key))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -63,7 +63,7 @@ def expected_rows(spec: S.EntitySpec, rows):
             continue
         if any(B.int_of(expected_text(spec, f, o))[1] for f in spec.int_fields):
             continue
-        out.append(tuple(values[c] for c in spec.columns))
+        out.append(tuple(canonical(values[c]) for c in spec.columns))
     return sorted(out, key=repr)
 
 
@@ -72,11 +72,21 @@ def expected_text(spec, f, o):
     return next((t for t in texts if t is not None), None)
 
 
+def canonical(v):
+    """Nested values held as text compare as JSON: escapes of non-BMP characters may differ."""
+    if isinstance(v, str) and v[:1] in ("[", "{"):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
+    return v
+
+
 def normalised(spec, df):
     json_cols = {f.name for f in spec.json_fields}
     out = []
     for r in df.collect():
-        out.append(tuple(json.dumps(json.loads(v), sort_keys=True) if c in json_cols and v is not None else v
+        out.append(tuple(json.dumps(json.loads(v), sort_keys=True) if c in json_cols and v is not None else canonical(v)
                          for c, v in zip(spec.columns, r)))
     return sorted(out, key=repr)
 
