@@ -19,14 +19,22 @@ def parse_timestamp(text: Column) -> Column:
     """UTC timestamp of an ISO instant, ISO date, 'Month D, YYYY' or epoch seconds.
 
     Surrounding white space is ignored. Any other spelling, including
-    day-first dates, gives NULL. The session time zone must be UTC for the
-    date-only forms to land at UTC midnight.
+    day-first dates, gives NULL. Every form is an absolute instant: instants
+    carry their offset, and dates land at UTC midnight whatever the session
+    time zone.
     """
     t = trim_space(text)
     epoch = F.when(t.rlike(_EPOCH) & (F.length(t) <= 12), t.try_cast("bigint"))
     return (
         F.when(t.rlike(_ISO_INSTANT), t.try_cast("timestamp"))
-        .when(t.rlike(_ISO_DATE), t.try_cast("timestamp"))
-        .when(t.rlike(_LONG_DATE), F.try_to_timestamp(F.initcap(F.lower(t)), F.lit("MMMM d, yyyy")))
+        .when(t.rlike(_ISO_DATE), _utc_midnight(t.try_cast("date")))
+        .when(t.rlike(_LONG_DATE), _utc_midnight(F.try_to_date(F.initcap(F.lower(t)), "MMMM d, yyyy")))
         .when(epoch <= F.lit(_MAX_EPOCH), F.timestamp_seconds(epoch))
     )
+
+
+def _utc_midnight(day: Column) -> Column:
+    zero = F.lit(0)
+    return F.try_make_timestamp(
+        F.year(day), F.month(day), F.dayofmonth(day), zero, zero, zero, timezone=F.lit("UTC")
+    )

@@ -225,3 +225,16 @@ def test_reading_landed_files(spark, tmp_path):
     staged = {r.object_name: (r.raw_payload, r.is_raw) for r in spark.read.parquet(staging_path).collect()}
     assert staged == {"2026/01/order-1.json": ('{"customer_email": "c@x.test"}', False),
                       "note-2.txt": ('{"_raw":"not json"}', True)}
+
+
+def test_timestamps_do_not_depend_on_the_session_time_zone(spark):
+    values = ["2026-01-05", "January 5, 2026", "2026-01-05T10:00:00+02:00", "1767225600"]
+    df = one_col(spark, values).select(F.unix_seconds(parse_timestamp(F.col("v"))).alias("s"))
+    before = [r.s for r in df.collect()]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = [r.s for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after == [1767571200, 1767571200, 1767600000, 1767225600]
