@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftway.functions.names import object_stem
@@ -23,14 +23,26 @@ def profile_keys_stream(staging_stream: DataFrame) -> DataFrame:
     return profile_keys(staging_stream)
 
 
+def utc_hour_start(received_at: Column) -> Column:
+    """Start of the UTC hour of an arrival time stored as a UTC wall clock (timestamp without zone)."""
+    t = received_at
+    zero = F.lit(0)
+    return F.try_make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), zero, zero, timezone=F.lit("UTC")
+    )
+
+
 def arrivals_by_hour_stream(staging_stream: DataFrame) -> DataFrame:
-    """Staged rows per (UTC hour of arrival, stem), late rows included."""
+    """Staged rows per (UTC hour of arrival, stem), late rows included.
+
+    One-hour tumbling windows aligned to whole hours are exactly the hour of
+    arrival, so the hour itself is the grouping key; it is built from the
+    stored UTC wall clock and does not depend on the session time zone.
+    """
     df = staging_stream.select(
-        F.col("received_at").cast("timestamp").alias("t"), object_stem(F.col("object_name")).alias("stem")
-    )
-    return df.groupBy(F.window("t", "1 hour").alias("w"), "stem").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.col("w.start").alias("window_start"), "stem", "rows"
+        utc_hour_start(F.col("received_at")).alias("window_start"), object_stem(F.col("object_name")).alias("stem")
     )
+    return df.groupBy("window_start", "stem").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def route_counts_stream(staging_stream: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
