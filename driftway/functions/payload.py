@@ -171,6 +171,11 @@ def json_variant_fields(raw: Column | str, keys: Sequence[str]) -> Column:
     return F.from_json(_col(raw), schema)
 
 
+def variant_string(variant: Column) -> Column:
+    """The string a Variant holds; NULL for numbers, booleans, arrays, objects and JSON null."""
+    return F.when(F.schema_of_variant(variant) == F.lit("STRING"), F.variant_get(variant, "$", "string"))
+
+
 def json_value_text(variant: Column, text: Column) -> Column:
     """``p -> key`` as JSON text; JSON null and absent keys give NULL.
 

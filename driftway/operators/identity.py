@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftway.functions.payload import trim_space
+from driftway.functions.payload import json_variant_fields, trim_space, variant_string, with_parsed
 from driftway.operators.routing import field_value, route_flags
 from driftway.specs import EntitySpec
 
@@ -42,6 +42,8 @@ ADDRESS_KEYS = ("email", "email_address", "user", "customer_email", "customer")
 def identity_clusters(staging: DataFrame, keys: Sequence[str] = ADDRESS_KEYS) -> DataFrame:
     """Addresses that refer to one person, linked transitively through payloads holding two of them.
 
+    Addresses are the string values of ``keys``, trimmed and lower-cased.
+
     Each payload links its addresses to the smallest of them (a star, not all
     pairs); components of these links are the clusters. One row per address:
     email, cluster (smallest address of the component) and size.
@@ -49,9 +51,10 @@ def identity_clusters(staging: DataFrame, keys: Sequence[str] = ADDRESS_KEYS) ->
     from driftway.operators.graph import connected_components, with_component_sizes
     from driftway.operators.profiling import profiled_payloads
 
-    f = F.col("_f")
-    addrs = F.array_distinct(F.array_compact(F.array(*[normalise_address(F.try_element_at(f, F.lit(k))) for k in keys])))
-    per_payload = profiled_payloads(staging).select(addrs.alias("a")).where(F.size("a") > 0)
+    rows = with_parsed(profiled_payloads(staging), _s=json_variant_fields(F.col("raw_payload"), keys))
+    values = [normalise_address(variant_string(F.col("_s").getField(k))) for k in keys]
+    addrs = F.array_distinct(F.array_compact(F.array(*values)))
+    per_payload = rows.select(addrs.alias("a")).where(F.size("a") > 0)
     hub = F.array_min("a")
     edges = per_payload.where(F.size("a") > 1).select(hub.alias("src"), F.explode("a").alias("dst")).where(
         F.col("src") != F.col("dst")

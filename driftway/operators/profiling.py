@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftway.functions.names import column_base_name, is_time_like, object_stem
-from driftway.functions.payload import is_profiled, payload_fields, trim_space, with_parsed
+from driftway.functions.payload import (
+    is_profiled,
+    json_variant_fields,
+    payload_fields,
+    trim_space,
+    variant_string,
+    with_parsed,
+)
 
 KINDS = ("string", "integer", "decimal", "boolean", "null", "array", "object")
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -146,13 +153,16 @@ IDENTITY_KEYS = ("customer_email", "email_address", "email", "user")
 def top_identities(staging: DataFrame, n: int = 20, keys: tuple[str, ...] = IDENTITY_KEYS) -> DataFrame:
     """The ``n`` most frequent identity addresses with exact counts.
 
+    The identity is the first key whose value is a string that is not blank
+    after trimming, lower-cased.
+
     The count per address is partially aggregated before the shuffle, so a
     dominant address costs one row per partition; the top ``n`` are then
     taken without a global sort.
     """
-    f = F.col("_f")
-    candidates = [F.nullif(F.lower(trim_space(F.try_element_at(f, F.lit(k)))), F.lit("")) for k in keys]
-    ids = profiled_payloads(staging).select(F.coalesce(*candidates).alias("email")).where(F.col("email").isNotNull())
+    rows = with_parsed(profiled_payloads(staging), _s=json_variant_fields(F.col("raw_payload"), keys))
+    candidates = [F.nullif(F.lower(trim_space(variant_string(F.col("_s").getField(k)))), F.lit("")) for k in keys]
+    ids = rows.select(F.coalesce(*candidates).alias("email")).where(F.col("email").isNotNull())
     counts = ids.groupBy("email").agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.col("rows").desc(), F.col("email")).limit(n)
 

@@ -238,3 +238,20 @@ def test_timestamps_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after == [1767571200, 1767571200, 1767600000, 1767225600]
+
+
+def test_identities_take_string_values_only(spark):
+    from driftway.operators.identity import identity_clusters
+    from driftway.operators.profiling import top_identities
+
+    rows = [
+        (1, "a/user-1.json", "pending", '{"email": " A@X.test ", "email_address": "a2@x.test"}'),
+        (2, "a/user-2.json", "pending", '{"customer_email": 12345, "email": "a2@x.test"}'),
+        (3, "a/order-3.json", "pending", '{"customer_email": "", "user": ["b@x.test"], "customer": "c@x.test"}'),
+        (4, "a/note-4.txt", "pending", '{"_raw": "a@x.test"}'),
+    ]
+    staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
+    top = {r.email: r.rows for r in top_identities(staging).collect()}
+    assert top == {"a2@x.test": 2}
+    clusters = sorted(tuple(r) for r in identity_clusters(staging).collect())
+    assert clusters == [("a2@x.test", "a2@x.test", 2), ("a@x.test", "a2@x.test", 2), ("c@x.test", "c@x.test", 1)]
