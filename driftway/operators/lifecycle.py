@@ -67,7 +67,8 @@ def status_view(staging: DataFrame, claims: DataFrame, outcomes: DataFrame) -> D
 
 
 def logged_ids(claims: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return claims.select("id").unionByName(outcomes.select("id"))
+    """Distinct ids either log mentions; duplicates collapse map-side, so a replayed id cannot skew a join."""
+    return claims.select("id").unionByName(outcomes.select("id")).distinct()
 
 
 def claim_pending(staging: DataFrame, claims: DataFrame, outcomes: DataFrame, cycle_id: str) -> DataFrame:
@@ -82,7 +83,7 @@ def reject_unsettled(staging: DataFrame, claims: DataFrame, outcomes: DataFrame,
     open_claims = (
         latest_claims(claims)
         .join(staging.select("id"), "id", "left_semi")
-        .join(outcomes.select("id"), "id", "left_anti")
+        .join(outcomes.select("id").distinct(), "id", "left_anti")
     )
     return open_claims.select("id", "cycle_id", F.lit("rejected").alias("status"), F.lit(reason).alias("reason"))
 
@@ -97,7 +98,7 @@ def mark_rows(staging: DataFrame, ids: DataFrame, status: str) -> DataFrame:
 
 def drain_accepted(staging: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The open buffer: staged rows never settled as accepted."""
-    accepted = outcomes.where(F.col("status") == "accepted").select("id")
+    accepted = outcomes.where(F.col("status") == "accepted").select("id").distinct()
     return staging.select("id", "object_name", "status").join(accepted, "id", "left_anti")
 
 

@@ -51,7 +51,7 @@ def latest_object_versions(objects: DataFrame) -> DataFrame:
 def stale_notifications(notifications: DataFrame, objects: DataFrame) -> DataFrame:
     """Finalize notices whose object does not exist; an empty name matches nothing."""
     notices = finalize_notices(notifications)
-    names = objects.select("bucket", "object_name").where(F.col("object_name") != "")
+    names = objects.select("bucket", "object_name").where(F.col("object_name") != "").distinct()
     return notices.join(names, ["bucket", "object_name"], "left_anti").select("message_id", "bucket", "object_name")
 
 

@@ -93,4 +93,4 @@ def unlogged_ids(staging: DataFrame, state: CycleState, extra_logs: Sequence[Dat
     seen = logs[0]
     for other in logs[1:]:
         seen = seen.unionByName(other)
-    return ids.join(seen, "id", "left_anti")
+    return ids.join(seen.distinct(), "id", "left_anti")

@@ -31,7 +31,7 @@ def append_absent(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     key = list(key)
     new = df
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
+        existing = spark.read.parquet(path).select(*key).distinct()
         new = df.join(existing, key, "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
