@@ -21,19 +21,13 @@ COMMON_SHARE = 0.5
 MIN_COVERAGE = 0.5
 
 
-def _stem_keys(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stem, rows) and (stem, key, with_key) for profiled payloads."""
-    p = profiled_payloads(staging).select("id", "stem", F.map_keys("_f").alias("keys"))
-    stems = p.groupBy("stem").agg(F.count(F.lit(1)).alias("rows"))
-    keys = p.select("stem", F.explode("keys").alias("key")).groupBy("stem", "key").agg(
-        F.count(F.lit(1)).alias("with_key")
-    )
-    return stems, keys
-
-
 def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFrame:
     """Group object stems into entities and derive each entity's routing keys.
 
+    Payloads are first reduced to (stem, key set, count) with partial
+    aggregation; everything after works on that schema-sized result, whose
+    shuffle Spark reuses for both branches, so staging is scanned once.
+
     A stem joins the known entity whose key filter most of its rows pass,
     ties broken by the overlap of the stem's common keys with the entity's
     keys; other stems become entities of their own. An entity's routing
@@ -41,14 +35,19 @@ def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFr
     rows). Columns: stem, rows, entity, matched (known or new), coverage,
     filter_keys.
     """
-    p = profiled_payloads(staging).select("stem", F.map_keys("_f").alias("keys"))
-    # Share of each stem's rows that a known entity's key filter takes.
+    sets = profiled_payloads(staging).select("stem", F.array_sort(F.map_keys("_f")).alias("keys")).groupBy(
+        "stem", "keys"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    # Rows of each stem that each known entity's key filter takes.
     per_rule = [
-        F.count_if(F.arrays_overlap("keys", F.array(*[F.lit(k) for k in s.any_keys]))).alias(f"pass_{i}")
+        F.sum(F.when(F.arrays_overlap("keys", F.array(*[F.lit(k) for k in s.any_keys])), F.col("n")).otherwise(0))
+        .alias(f"pass_{i}")
         for i, s in enumerate(known)
     ]
-    stems = p.groupBy("stem").agg(F.count(F.lit(1)).alias("rows"), *per_rule)
-    _, stem_keys = _stem_keys(staging)
+    stems = sets.groupBy("stem").agg(F.sum("n").alias("rows"), *per_rule)
+    stem_keys = sets.select("stem", "n", F.explode("keys").alias("key")).groupBy("stem", "key").agg(
+        F.sum("n").alias("with_key")
+    )
     common = stem_keys.join(stems.select("stem", "rows"), "stem").where(
         F.col("with_key") >= F.col("rows") * F.lit(COMMON_SHARE)
     ).groupBy("stem").agg(F.array_sort(F.collect_set("key")).alias("common_keys"))
@@ -63,12 +62,11 @@ def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFr
         for i, s in enumerate(known)
     ])
     best = F.array_max(options)
+    matched = (F.col("best.coverage") >= MIN_COVERAGE) & (F.col("best.overlap") > 0)
     chosen = scored.withColumn("best", best).select(
         "stem", "rows", "common_keys",
-        F.when((F.col("best.coverage") >= MIN_COVERAGE) & (F.col("best.overlap") > 0), F.col("best.entity"))
-        .otherwise(F.col("stem")).alias("entity"),
-        F.when((F.col("best.coverage") >= MIN_COVERAGE) & (F.col("best.overlap") > 0), F.lit("known"))
-        .otherwise(F.lit("new")).alias("matched"),
+        F.when(matched, F.col("best.entity")).otherwise(F.col("stem")).alias("entity"),
+        F.when(matched, F.lit("known")).otherwise(F.lit("new")).alias("matched"),
         F.col("best.coverage").alias("coverage"),
     )
     entity_keys = stem_keys.join(chosen.select("stem", "entity"), "stem").groupBy("entity", "key").agg(
