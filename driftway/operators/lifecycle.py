@@ -16,16 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftway.operators.routing import route_flags, settle_outcomes
+from driftway.sources.tables import scan_staging
 from driftway.specs import EntitySpec
 
 DEFAULT_THRESHOLD = 10
 
 
-def scan_staging(staging: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    """Staged rows whose stored status is one of ``statuses`` (pushed into the Parquet scan)."""
-    return staging.where(F.col("status").isin(*statuses))
-
-
 def _micros(ts: str) -> Column:
     return F.unix_micros(F.col(ts).cast("timestamp"))
 

@@ -24,6 +24,7 @@ from driftway.functions.payload import (
     payload_fields,
     with_parsed,
 )
+from driftway.sources.tables import scan_staging
 from driftway.specs import LINEAGE_COLUMNS, EntitySpec
 
 FIELDS = "_fields"
@@ -102,8 +103,8 @@ def entity_rows(staging: DataFrame, spec: EntitySpec) -> DataFrame:
     Rows with a value that does not cast into an int column are left out;
     ``quarantined_rows`` lists them.
     """
-    df = with_payload_fields(staging, [spec])
-    return df.where(entity_filter(spec) & ~entity_bad_cast(spec)).select(*entity_projection(spec))
+    df = with_payload_fields(scan_staging(staging, spec.statuses), [spec])
+    return df.where(entity_filter(spec, with_status=False) & ~entity_bad_cast(spec)).select(*entity_projection(spec))
 
 
 def route_flags(staging: DataFrame, specs: Sequence[EntitySpec], with_status: bool = True) -> DataFrame:
@@ -125,12 +126,9 @@ def route_entities(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame
 
     Filters are tested independently, so a row may go to several tables.
     """
-    flagged = route_flags(staging, specs)
     open_statuses = sorted({st for s in specs for st in s.statuses})
-    return (
-        flagged.where(F.col("status").isin(*open_statuses))
-        .select("id", F.explode_outer(_taken_entities(specs)).alias("entity"))
-    )
+    flagged = route_flags(scan_staging(staging, open_statuses), specs)
+    return flagged.select("id", F.explode_outer(_taken_entities(specs)).alias("entity"))
 
 
 def settle_outcomes(flagged: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
@@ -160,7 +158,7 @@ def rejection_reason(specs: Sequence[EntitySpec]) -> Column:
 def quarantined_rows(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
     """Open rows the rules cannot load: ``unrouted`` or ``bad_cast``, with the object name."""
     open_statuses = sorted({st for s in specs for st in s.statuses})
-    flagged = route_flags(staging.where(F.col("status").isin(*open_statuses)), specs)
+    flagged = route_flags(scan_staging(staging, open_statuses), specs)
     return (
         flagged.select("id", "object_name", rejection_reason(specs).alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -170,7 +168,7 @@ def quarantined_rows(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFra
 def audit_casts(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
     """Values of open rows that do not fit their int column, per (id, entity, column)."""
     open_statuses = sorted({st for s in specs for st in s.statuses})
-    df = with_payload_fields(staging.where(F.col("status").isin(*open_statuses)))
+    df = with_payload_fields(scan_staging(staging, open_statuses))
     findings = []
     for s in specs:
         for f in s.int_fields:
@@ -188,7 +186,7 @@ def audit_casts(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
 def rule_set_diff(staging: DataFrame, left: Sequence[EntitySpec], right: Sequence[EntitySpec],
                   statuses: Sequence[str] = ("pending", "processing")) -> DataFrame:
     """(id, entity) pairs where two rule sets disagree about taking an open row."""
-    df = with_payload_fields(staging.where(F.col("status").isin(*statuses)))
+    df = with_payload_fields(scan_staging(staging, statuses))
     by_entity_right = {s.entity: s for s in right}
     diffs = []
     for s in left:
