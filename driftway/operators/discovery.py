@@ -32,8 +32,8 @@ def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFr
     ties broken by the overlap of the stem's common keys with the entity's
     keys; other stems become entities of their own. An entity's routing
     filter is "has any of" its common keys (present in at least half of its
-    rows). Columns: stem, rows, entity, matched (known or new), coverage,
-    filter_keys.
+    rows). Stems without common keys form no entity (entity NULL, matched
+    'none'). Columns: stem, rows, entity, matched, coverage, filter_keys.
     """
     sets = profiled_payloads(staging).select("stem", F.array_sort(F.map_keys("_f")).alias("keys")).groupBy(
         "stem", "keys"
@@ -63,10 +63,12 @@ def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFr
     ])
     best = F.array_max(options)
     matched = (F.col("best.coverage") >= MIN_COVERAGE) & (F.col("best.overlap") > 0)
+    # A stem whose payloads share no key (such as empty objects) cannot be routed by keys: it forms no entity.
+    keyless = F.coalesce(F.size("common_keys"), F.lit(0)) == 0
     chosen = scored.withColumn("best", best).select(
         "stem", "rows", "common_keys",
-        F.when(matched, F.col("best.entity")).otherwise(F.col("stem")).alias("entity"),
-        F.when(matched, F.lit("known")).otherwise(F.lit("new")).alias("matched"),
+        F.when(matched, F.col("best.entity")).when(~keyless, F.col("stem")).alias("entity"),
+        F.when(matched, F.lit("known")).when(~keyless, F.lit("new")).otherwise(F.lit("none")).alias("matched"),
         F.col("best.coverage").alias("coverage"),
     )
     entity_keys = stem_keys.join(chosen.select("stem", "entity"), "stem").groupBy("entity", "key").agg(

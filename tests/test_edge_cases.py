@@ -255,3 +255,21 @@ def test_identities_take_string_values_only(spark):
     assert top == {"a2@x.test": 2}
     clusters = sorted(tuple(r) for r in identity_clusters(staging).collect())
     assert clusters == [("a2@x.test", "a2@x.test", 2), ("a@x.test", "a2@x.test", 2), ("c@x.test", "c@x.test", 1)]
+
+
+def test_discovered_entities(spark):
+    from driftway.operators.discovery import discover_entities
+
+    # Made-up payloads: two user stems, an order stem, an unknown entity and empty objects.
+    rows = []
+    for i in range(6):
+        rows.append((i, f"a/user-signup-{i}.json", "pending", json.dumps({"name": "N", "email": f"u{i}@x.test", "plan": "free"})))
+        rows.append((100 + i, f"a/order-{i}.json", "pending", json.dumps({"customer_email": "c@x.test", "item": "I", "quantity": i})))
+        rows.append((200 + i, f"a/inventory-count-{i}.json", "pending", json.dumps({"sku": "S", "on_hand": i})))
+        rows.append((300 + i, f"a/empty-object-{i}.json", "pending", "{}"))
+    staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
+    got = {r.stem: (r.entity, r.matched, r.filter_keys) for r in discover_entities(staging, S.rule_set("plan")).collect()}
+    assert got["user-signup"] == ("users", "known", ["email", "name", "plan"])
+    assert got["order"] == ("orders", "known", ["customer_email", "item", "quantity"])
+    assert got["inventory-count"] == ("inventory-count", "new", ["on_hand", "sku"])
+    assert got["empty-object"][:2] == (None, "none")
