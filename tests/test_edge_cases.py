@@ -273,3 +273,19 @@ def test_discovered_entities(spark):
     assert got["order"] == ("orders", "known", ["customer_email", "item", "quantity"])
     assert got["inventory-count"] == ("inventory-count", "new", ["on_hand", "sku"])
     assert got["empty-object"][:2] == (None, "none")
+
+
+def test_suggested_aliases(spark):
+    from driftway.operators.discovery import suggest_aliases
+
+    # Made-up sign-ups that spell the address and the name two ways, never both in one payload.
+    rows = []
+    for i in range(8):
+        if i % 2:
+            payload = {"email": f"u{i}@x.test", "name": f"Name {i}", "plan": "free"}
+        else:
+            payload = {"email_address": f"u{i}@x.test", "full_name": f"Name {i}", "plan": "pro"}
+        rows.append((i, f"a/user-signup-{i}.json", "pending", json.dumps(payload)))
+    staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
+    got = [(r.key_a, r.key_b) for r in suggest_aliases(staging).orderBy("rank").collect()]
+    assert set(got[:2]) == {("email", "email_address"), ("full_name", "name")}
