@@ -14,37 +14,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftway.session import materialize
+from driftway.session import materialize, materialized_path, remove_materialized
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of
-    the same type. Returns ``v``, ``component``.
+    the same type. Returns ``v``, ``component``. Each round's labels are
+    written under the shared work folder; a round's folder is deleted as soon
+    as the next round no longer reads it, so disk use stays at two rounds.
     """
+    spark = vertices.sparkSession
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "adjacency")
+    adjacency_path = materialized_path(spark, "adjacency")
+    adjacency = materialize(both.where(F.col("src") != F.col("dst")).distinct(), path=adjacency_path)
     labels = vertices.select("v").distinct().select("v", F.col("v").alias("component"))
-    for _ in range(max_rounds):
-        current = labels.select("v", "component")
-        offered = adjacency.join(current.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "component"
-        )
-        merged = current.unionByName(offered).groupBy("v").agg(F.min("component").alias("component"))
-        # Pointer jumping: take the label of the label, halving long chains.
-        hop = merged.select(F.col("v").alias("component"), F.col("component").alias("hop"))
-        jumped = merged.join(hop, "component", "left").select(
-            "v", F.least(F.col("component"), F.coalesce(F.col("hop"), F.col("component"))).alias("component")
-        )
-        # The changed-label count is observed while the round is written: one job per round.
-        seen = Observation()
-        updated = jumped.join(current.withColumnRenamed("component", "old"), "v").select(
-            "v", "component", (F.col("component") != F.col("old")).alias("changed")
-        ).observe(seen, F.count_if("changed").alias("changed"))
-        labels = materialize(updated, "labels")
-        if seen.get["changed"] == 0:
-            return labels.select("v", "component")
+    previous = None
+    try:
+        for _ in range(max_rounds):
+            current = labels.select("v", "component")
+            offered = adjacency.join(current.withColumnRenamed("v", "src"), "src").select(
+                F.col("dst").alias("v"), "component"
+            )
+            merged = current.unionByName(offered).groupBy("v").agg(F.min("component").alias("component"))
+            # Pointer jumping: take the label of the label, halving long chains.
+            hop = merged.select(F.col("v").alias("component"), F.col("component").alias("hop"))
+            jumped = merged.join(hop, "component", "left").select(
+                "v", F.least(F.col("component"), F.coalesce(F.col("hop"), F.col("component"))).alias("component")
+            )
+            # The changed-label count is observed while the round is written: one job per round.
+            seen = Observation()
+            updated = jumped.join(current.withColumnRenamed("component", "old"), "v").select(
+                "v", "component", (F.col("component") != F.col("old")).alias("changed")
+            ).observe(seen, F.count_if("changed").alias("changed"))
+            path = materialized_path(spark, "labels")
+            labels = materialize(updated, path=path)
+            if previous is not None:
+                remove_materialized(spark, previous)
+            previous = path
+            if seen.get["changed"] == 0:
+                return labels.select("v", "component")
+    finally:
+        remove_materialized(spark, adjacency_path)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

@@ -67,7 +67,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df, label: str = "table"):
+def materialized_path(spark: SparkSession, label: str) -> str:
+    return f"{work_root(spark).rstrip('/')}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "table", path: str | None = None):
     """Write ``df`` as Parquet under the shared work folder and return it read back.
 
     Cuts lineage like a reliable checkpoint, but computes the data once (an
@@ -75,6 +79,13 @@ def materialize(df, label: str = "table"):
     columnar format for the next stage.
     """
     spark = df.sparkSession
-    path = f"{work_root(spark).rstrip('/')}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    path = path or materialized_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_materialized(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by ``materialize`` in this run once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
