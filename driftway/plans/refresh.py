@@ -93,14 +93,17 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
     """
     from driftway.operators.evolution import key_columns
     from driftway.operators.routing import route_flags
-    from driftway.session import materialize
+    from driftway.session import materialize, materialized_path, remove_materialized
 
     claimed = staging.where(F.col("status") == "processing")
     flagged = route_flags(claimed, specs, with_status=False)
     taken = F.array_compact(F.array(*[F.when(F.col(f"take_{s.entity}"), F.lit(s.entity)) for s in specs]))
-    batch = materialize(flagged.select("id", "object_name", "status", "raw_payload", taken.alias("entities")), "claimed")
+    spark = staging.sparkSession
+    batch_path, keys_path = materialized_path(spark, "claimed"), materialized_path(spark, "keys")
+    batch = materialize(flagged.select("id", "object_name", "status", "raw_payload", taken.alias("entities")),
+                        path=batch_path)
     tagged = batch.select("*", F.explode("entities").alias("entity"))
-    keys = materialize(key_columns(tagged, by=("entity",)), "keys")
+    keys = materialize(key_columns(tagged, by=("entity",)), path=keys_path)
     key_of = {
         (r["entity"], r["column_name"]): r["key"]
         for r in keys.select("entity", "column_name", "key").limit(MAX_COLUMNS * len(specs) * 4).collect()
@@ -128,6 +131,10 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
+    # The summaries read only the rebuilt tables; the scratch folders of this call can go.
+    out = materialize(out, "summary")
+    for path in (batch_path, keys_path):
+        remove_materialized(spark, path)
     return out
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from driftway.plans.cycle import CycleState, run_cycle, unlogged_ids
 from driftway.plans.ingest import staged_rows_from_objects
 from driftway.plans.storage import append_absent, path_exists
-from driftway.session import materialize
+from driftway.session import materialize, materialized_path, remove_materialized
 
 DEFAULT_THRESHOLD = 10
 GATE_SCHEMA = "batch_id long, pending long, threshold int, decision string, cycle_id string, claimed long"
@@ -72,7 +72,8 @@ def start_threshold_cycles(objects_stream: DataFrame, base_staging: DataFrame, b
         rows = staged_rows_from_objects(batch)
         staged = append_absent(rows, staged_path, ("id",)).select(*columns)
         arrived = batch.select(F.col("generation").alias("id"))
-        pending = materialize(pending_before(spark, batch_id).unionByName(arrived).distinct(), "pending")
+        scratch = materialized_path(spark, "pending")
+        pending = materialize(pending_before(spark, batch_id).unionByName(arrived).distinct(), path=scratch)
         n = pending.count()
         cycle_id, claimed = None, 0
         if n >= threshold:
@@ -81,6 +82,7 @@ def start_threshold_cycles(objects_stream: DataFrame, base_staging: DataFrame, b
             claimed = run_cycle(current, pending, specs, state, cycle_id).count()
             pending = pending.limit(0)
         pending.write.mode("overwrite").parquet(f"{pending_root}/batch={batch_id}")
+        remove_materialized(spark, scratch)
         gate = spark.createDataFrame(
             [(batch_id, n, threshold, "cycle" if cycle_id else "buffered", cycle_id, claimed)], GATE_SCHEMA
         ).withColumn("decided_at", F.current_timestamp())
