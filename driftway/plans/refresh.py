@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from driftway.operators.evolution import conform_table, evolve_schema
 from driftway.operators.routing import (
-    FIELDS,
     entity_bad_cast,
     entity_filter,
     entity_projection,
