@@ -185,9 +185,12 @@ def classify_entities(staging: DataFrame, holdout_modulus: int = 5) -> DataFrame
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 
-    data = profiled_payloads(staging).select(
+    from driftway.session import materialize
+
+    # Features are computed once and written: fitting the indexer, fitting the model and scoring all read them.
+    data = materialize(profiled_payloads(staging).select(
         "id", stem_label(F.col("stem")).alias("label"), payload_tokens(F.col("_f")).alias("tokens")
-    )
+    ), "features")
     train = data.where(F.col("id") % holdout_modulus != 0)
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14)
