@@ -225,3 +225,16 @@ def test_sql_over_registered_tables(spark, sf_small):
                   {"prod_users": read_table(spark, sf_small, "prod_users")})
     assert out.first()["n"] == read_table(spark, sf_small, "prod_users").count()
     assert json.loads(jobs.run_sql(spark, sf_small).toJSON().first())["entity"] in S.ENTITIES
+
+
+def test_promote_carries_tables_without_a_candidate(spark, sf_small):
+    stg = read_table(spark, sf_small, "staging")
+    root = tempfile.mkdtemp(prefix="promote-carry-")
+    previous = {e: f"{sf_small}/prod_{e}.parquet" for e in S.ENTITIES}
+    out = refresh.promote(spark, {"orders": routing.entity_rows(stg, S.PLAN_ORDERS)}, previous, root, "v1")
+    got = {r["entity"]: (r["source"], r["rows"]) for r in out.collect()}
+    assert got["orders"] == ("candidate", routing.entity_rows(stg, S.PLAN_ORDERS).count())
+    assert got["users"] == ("carried", read_table(spark, sf_small, "prod_users").count())
+    assert refresh.current_tables(spark, f"{root}/manifest")["users"] == previous["users"]
+    # The previous orders table stays readable after promotion.
+    assert spark.read.parquet(previous["orders"]).count() == read_table(spark, sf_small, "prod_orders").count()
