@@ -3,7 +3,8 @@
 Minimum-label propagation with pointer jumping: every vertex starts with
 itself as label; each round it takes the smallest label among itself and its
 neighbours, then the label of its label. A round is two joins and one
-partially aggregated ``groupBy``; labels are written every round to the
+partially aggregated ``groupBy``; a vertex with very many neighbours and a
+component with very many vertices are dealt over many tasks. Labels are written every round to the
 shared checkpoint folder, so lineage stays short and a lost executor
 recomputes one round, not the whole history. Rounds stop when no label
 changes.
@@ -14,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from driftway.operators.skew import hot_keys, spread_join
 from driftway.session import materialize, materialized_path, remove_materialized
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of
@@ -29,20 +31,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adjacency_path = materialized_path(spark, "adjacency")
     adjacency = materialize(both.where(F.col("src") != F.col("dst")).distinct(), path=adjacency_path)
+    degrees = adjacency.groupBy("src").agg(F.count("*").alias("degree"))
+    crowded_path = materialized_path(spark, "crowded")
+    crowded = materialize(hot_keys(degrees, "src", "degree", adjacency.count()), path=crowded_path)
     labels = vertices.select("v").distinct().select("v", F.col("v").alias("component"))
-    previous = None
+    vertex_count, previous = labels.count(), None
     try:
-        for _ in range(max_rounds):
+        while True:
             current = labels.select("v", "component")
-            offered = adjacency.join(current.withColumnRenamed("v", "src"), "src").select(
+            sizes = current.groupBy("component").agg(F.count("*").alias("size"))
+            large = hot_keys(sizes, "component", "size", vertex_count)
+            offered = spread_join(adjacency, current.withColumnRenamed("v", "src"), "src", crowded, "dst").select(
                 F.col("dst").alias("v"), "component"
             )
             merged = current.unionByName(offered).groupBy("v").agg(F.min("component").alias("component"))
             # Pointer jumping: take the label of the label, halving long chains.
-            hop = merged.select(F.col("v").alias("component"), F.col("component").alias("hop"))
-            jumped = merged.join(hop, "component", "left").select(
-                "v", F.least(F.col("component"), F.coalesce(F.col("hop"), F.col("component"))).alias("component")
-            )
+            hop = current.select(F.col("v").alias("component"), F.col("component").alias("hop"))
+            jumped = spread_join(merged, hop, "component", large, "v").select("v", F.least("component", "hop").alias("component"))
             # The changed-label count is observed while the round is written: one job per round.
             seen = Observation()
             updated = jumped.join(current.withColumnRenamed("component", "old"), "v").select(
@@ -57,7 +62,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                 return labels.select("v", "component")
     finally:
         remove_materialized(spark, adjacency_path)
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        remove_materialized(spark, crowded_path)
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:
