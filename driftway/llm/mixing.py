@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftway.llm.rows import WORD, content_print, small_side
+from driftway.llm.rows import WORD, content_print, small_side, uniform
 from driftway.session import materialize
 
 BINS = 10_000  # bins of the order, per source, in which sizes are summed before the exact cut
 
 
-def uniform(seed: int, *columns: Column | str) -> Column:
-    """A number in (0, 1) that depends only on the seed and the columns."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) + 0.5) / float(1 << 53)
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap: float) -> DataFrame:
     """Target words of each source (one row each).
 

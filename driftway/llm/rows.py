@@ -22,6 +22,16 @@ def content_print(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def uniform(seed: int, *columns: Column | str) -> Column:
+    """A number in (0, 1) that depends only on the seed and the columns."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) + 0.5) / float(1 << 53)
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a row is set aside for testing: a fifth of all identifiers."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def small_side(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once, and marked for broadcast only if it has at most BROADCAST_ROWS rows."""
     df = materialize(df, label)
@@ -46,16 +56,3 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", tex
     kept = listed(changed, "left_anti")
     repeated = changed.where("stays")
     return kept if repeated.isEmpty() else kept.unionByName(listed(repeated, "left_semi").dropDuplicates([id_col, text_col]))
-
-
-def spread_join(left: DataFrame, right: DataFrame, key: str, rows: str, spread_by: str, total: int, salts: int = 64) -> DataFrame:
-    """Inner join of ``left`` with ``right``, which has one row for each ``key`` and in ``rows`` how many rows of ``left`` have it.
-
-    A key with a thousandth of all ``total`` rows or more is dealt over ``salts`` tasks by ``spread_by``. There
-    are at most a thousand such keys, so their list is broadcast.
-    """
-    hot = right.where(F.col(rows) * 1000 >= total).select(key, F.lit(salts).alias("_salts"))
-    left = left.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))).drop("_salts")
-    copies = F.when(F.col(rows) * 1000 >= total, salts).otherwise(1)
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (copies - 1).cast("long"))))
-    return left.join(right, [key, "_salt"]).drop("_salt")

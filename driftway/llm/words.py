@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+NOT_WORD = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 PIECE_BYTES = 1 << 20  # bytes hashed at once; a longer word is one piece
 CHUNK_BYTES = 4 << 20  # text handled at once by callers; a longer text is one chunk
 
@@ -48,8 +49,10 @@ class Words:
     end: np.ndarray
     first: np.ndarray
 
-    def fingerprints(self) -> np.ndarray:
-        """A 64-bit fingerprint of each word's bytes."""
+    def fingerprints(self, first: int | None = None, last: int | None = None) -> np.ndarray:
+        """A 64-bit fingerprint of each word's bytes, or of its ``first`` or ``last`` few (all of a shorter word)."""
+        start = self.start if last is None else np.maximum(self.start, self.end - last)
+        end = self.end if first is None else np.minimum(self.end, self.start + first)
         out = np.empty(len(self.start), np.uint64)
         at = 0
         while at < len(out):
@@ -58,7 +61,7 @@ class Words:
             piece = self.data[low:self.end[to - 1]]
             sums = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum(_BYTE_CODES[piece] * _powers_of(_MULTIPLIER, len(piece)), out=sums[1:])
-            s, e = self.start[at:to] - low, self.end[at:to] - low
+            s, e = start[at:to] - low, end[at:to] - low
             out[at:to] = (sums[e] - sums[s]) * _powers_of(_INVERSE, len(piece) + 1)[s]
             at = to
         return mix(out)
