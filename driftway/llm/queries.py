@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from driftway.llm.decontamination import leaked_items
 from driftway.llm.exact_copies import copy_groups
+from driftway.llm.language_id import document_languages, fit_languages
 from driftway.llm.license_scan import scan_licenses
 from driftway.llm.mixing import mix_sources
+from driftway.llm.quality import resample
+from driftway.llm.toxicity import fit_toxicity, toxicity_scores
 from driftway.llm.url_filter import judge_urls
 
 
@@ -33,3 +36,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Equal texts of the documents; the largest identifier of each group stays."""
     return copy_groups(_table(spark, folder, "documents"), keep="largest").drop("print")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learnt from the labels."""
+    docs = _table(spark, folder, "documents")
+    return toxicity_scores(docs, fit_toxicity(docs, _table(spark, folder, "labels")))
+
+
+def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of the documents that favours texts like those labelled good."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of each document, learnt from the documents' own languages."""
+    docs = _table(spark, folder, "documents")
+    return document_languages(docs, fit_languages(docs))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
