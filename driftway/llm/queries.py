@@ -9,6 +9,7 @@ from driftway.llm.exact_copies import copy_groups
 from driftway.llm.language_id import document_languages, fit_languages
 from driftway.llm.license_scan import scan_licenses
 from driftway.llm.mixing import mix_sources
+from driftway.llm.near_copies import near_copy_groups
 from driftway.llm.quality import resample
 from driftway.llm.toxicity import fit_toxicity, toxicity_scores
 from driftway.llm.url_filter import judge_urls
@@ -58,3 +59,8 @@ def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 90 % or more."""
+    return near_copy_groups(_table(spark, folder, "documents"), n=3, percent=90).drop("print")
