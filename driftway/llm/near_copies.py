@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftway.llm.exact_copies import merge_runs, write_runs
@@ -18,7 +18,9 @@ from driftway.session import materialize
 
 BUCKETS = 1 << 16  # in which words and n-grams are counted to learn which are rare
 CLASS_BITS = 5  # of a token: how frequent its n-gram is; the rest tells n-grams apart
-MATCHES = 4  # shared prefix tokens asked for at most
+PER_MATCH = 20  # tokens of a set for which one more shared prefix token is asked
+CROWD = 8  # sets in a token's list from which the sets are sorted anew by exact counts
+SIGNATURE = "doc_id long, print long, n_shingles long, one long, two long, matches long, prefix array<long>"
 
 
 def _ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,8 +53,8 @@ def _counter(n: int):
     return count
 
 
-def _signer(n: int, percent: int, counts: np.ndarray):
-    """Signs texts: set size, a fingerprint of the set in two numbers, and the prefix: its rarest tokens."""
+def _signer(n: int, percent: int, counts: np.ndarray, whole: bool = False):
+    """Signs texts: set size, a fingerprint of the set in two numbers, and the prefix: its rarest tokens (``whole``: all tokens)."""
     of_words, of_grams = np.maximum(counts[:BUCKETS], 1), counts[BUCKETS:]
     chance = np.log2(of_words / max(of_words.sum(), 1))
     total, often = max(of_grams.sum(), 1), np.maximum(of_grams - 3 * of_grams.mean(), 0)
@@ -81,10 +83,8 @@ def _signer(n: int, percent: int, counts: np.ndarray):
                 # Sets this alike share at least `least` tokens, so one of the first `base` of each is shared, two of one more, and so on.
                 least = -(-size * percent // 100)
                 base = np.where(size > 0, size - least + 1, 0)
-                cost = np.concatenate([[0.0], np.cumsum(np.exp2((token >> np.uint64(64 - CLASS_BITS)).astype(float)) - 1)])
-                cost = cost[start[:-1] + base] - cost[start[:-1]]
-                matches = np.clip(1 + np.log2(1 + cost / 64).astype(int), 1, np.clip(least, 1, MATCHES))
-                length = np.where(size > 0, base + matches - 1, 0)
+                matches = np.minimum(1 + size // PER_MATCH, np.maximum(least, 1))
+                length = size if whole else np.where(size > 0, base + matches - 1, 0)
                 inside = np.arange(len(token)) - start[text] < length[text]
                 places = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
                 prefix = pa.ListArray.from_arrays(places, pa.array(token[inside].view(np.int64)))
@@ -117,16 +117,59 @@ def _comparer(n: int, percent: int):
     return compare
 
 
+def _texts_of(docs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``, with their other columns. Only these texts move."""
+    rows = small_side(sets.select("row", F.col("doc_id").alias("id"), "print").join(rows, "row"), "wanted")
+    on = docs["doc_id"].eqNullSafe(rows["id"]) & docs["print"].eqNullSafe(rows["print"])
+    return materialize(docs.join(rows, on).select(*(rows[c] for c in rows.columns if c not in ("id", "print")), "text").dropDuplicates(["row"]), "texts")
+
+
 def _compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (``src``, ``dst``) whose whole texts are alike enough. Only their texts are read out."""
+    """The pairs (``src``, ``dst``) whose whole texts are alike enough."""
     rows = pairs.select(F.col("src").alias("row")).union(pairs.select("dst")).groupBy("row").agg(F.count("*").alias("times"))
-    rows = small_side(sets.join(rows, "row").select("row", "times", F.col("doc_id").alias("id"), "print"), "compared")
-    on = docs["doc_id"].eqNullSafe(rows["id"]) & content_print(docs["text"]).eqNullSafe(rows["print"])
-    texts = materialize(docs.join(rows, on).select("row", "times", "text").dropDuplicates(["row"]), "texts")
+    texts = _texts_of(docs, sets, rows)
     hot = materialize(hot_keys(texts, "row", "times", pairs.count()), "hot")
     left = spread_join(pairs.withColumnRenamed("src", "row"), texts.select("row", "text"), "row", hot, "dst")
     both = spread_join(left.select(F.col("row").alias("src"), F.col("dst").alias("row"), F.col("text").alias("other")), texts.select("row", "text"), "row", hot, "src")
-    return both.select("src", F.col("row").alias("dst"), "text", "other").mapInArrow(_comparer(n, percent), "src long, dst long")
+    return materialize(both.select("src", F.col("row").alias("dst"), "text", "other").mapInArrow(_comparer(n, percent), "src long, dst long"), "links")
+
+
+def _candidates(tokens: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``src``, ``dst``) from different groups that share enough of their prefixes to be alike.
+
+    ``tokens`` has ``row``, ``size``, ``matches``, ``token``, its row's group ``part`` and ``spare``: how many tokens the
+    row's prefix has besides these. In each list, the rows outside its largest group are held against all others.
+    """
+    parts = tokens.groupBy("token", "part").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("token").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    tokens = materialize(tokens.join(mixed, "token"), "open")
+    a, b = tokens.where("part <> main").alias("a"), tokens.alias("b")
+    near = (F.col("a.token") == F.col("b.token")) & (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.row") < F.col("b.row")))
+    near &= F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
+    # Of the tokens that the pair must share, those that can lie behind its prefixes needn't be in them.
+    behind = F.greatest(*(F.ceil(F.col(f"{x}.size") * percent / 100) - F.col(f"{x}.matches") for x in "ab"))
+    needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent)) - behind
+    needed = F.greatest(F.least("a.matches", "b.matches"), needed) - F.least("a.spare", "b.spare")
+    pairs = a.join(b, near).groupBy(F.greatest("a.row", "b.row").alias("src"), F.least("a.row", "b.row").alias("dst"))
+    return pairs.agg(F.count("*").alias("shared"), F.max(needed).alias("needed")).where("shared >= needed").select("src", "dst")
+
+
+def _sorted_anew(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Prefixes of ``texts`` by how many of these texts have each token.
+
+    Where the first tokens still stand in long lists, the prefix takes as many again, and as many more must be shared.
+    """
+    signed = texts.select(F.col("row").alias("doc_id"), F.lit(0).cast("long").alias("print"), "text").mapInArrow(_signer(n, percent, np.zeros(2 * BUCKETS, np.int64), whole=True), SIGNATURE)
+    tokens = materialize(signed.select(F.col("doc_id").alias("row"), F.col("n_shingles").alias("size"), F.explode("prefix").alias("token")), "all-tokens")
+    lists = tokens.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
+    tokens = spread_join(tokens, lists, "token", hot_keys(lists, "token", "listed", tokens.count()), "row")
+    of_row = Window.partitionBy("row")
+    place = F.row_number().over(of_row.orderBy("listed", "token")) + F.col("size") - F.count("*").over(of_row)  # behind those in no list
+    base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    tokens = tokens.withColumn("place", place).where(F.col("place") < 2 * base)
+    cost = F.sum(F.when(F.col("place") <= base, F.col("listed"))).over(of_row)
+    matches = F.when(cost > CROWD * base, F.least(base, F.col("size") - base + 1)).otherwise(1)
+    return tokens.withColumn("matches", matches).where(F.col("place") < base + F.col("matches")).select("row", "size", "matches", "token")
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,10 +179,11 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     documents are linked when their sets share at least ``percent`` hundredths of their union. Every link is found:
 
     1. Words and n-grams are counted over all texts, in buckets, to sort each set from rare to frequent.
-    2. Equal sets become one. Sets that are alike share a token among their first few (the prefix). Where these
-       are frequent and would bring many candidates, the prefix is made longer, and a pair must share more of it.
+    2. Equal sets become one. Sets that are alike share a token among their first few (the prefix). A large set
+       would meet many others by chance, so its prefix is longer, and a pair must share the more of it.
     3. In each token's list, all sets are compared with its first one. A large group of copies is linked by that.
-    4. Then only sets that aren't linked yet are compared, so pairs within a group are never listed.
+    4. Then only sets that aren't in one group yet are compared, so pairs within a group are never listed. Sets in
+       long lists are first sorted anew by exact counts: what copies have in common moves back, their edits come first.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (smallest identifier reachable by
     links, its own included) and ``print``. Null and empty texts have an empty set and no link. A null identifier is
@@ -149,7 +193,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     counts = np.zeros(2 * BUCKETS, np.int64)
     for r in slim.select("text").mapInArrow(_counter(n), "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times")).collect():
         counts[r["bucket"]] = r["times"]
-    signed = slim.mapInArrow(_signer(n, percent, counts), "doc_id long, print long, n_shingles long, one long, two long, matches long, prefix array<long>")
+    signed = slim.mapInArrow(_signer(n, percent, counts), SIGNATURE)
     sets = write_runs(signed.withColumn("unnamed", F.col("doc_id").isNull()), ["one", "two"])
     keys = ["one", "two", "n_shingles"]
     filled = sets.where("n_shingles > 0")
@@ -160,30 +204,33 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     lists = tokens.groupBy("token").agg(F.count("*").alias("listed"), F.min("row").alias("hub")).where("listed > 1")
     lists = materialize(lists, "lists")
     total = lists.agg(F.sum("listed")).first()[0] or 0
-    tokens = materialize(spread_join(tokens, lists, "token", hot_keys(lists, "token", "listed", total), "row"), "tokens")
+    tokens = materialize(spread_join(tokens, lists, "token", hot_keys(lists, "token", "listed", total), "row"), "listed")
+
+    # Sets with too few listed tokens for any partner, the smallest included, are done.
+    least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / PER_MATCH)
+    rows = tokens.groupBy("row", "size").agg(F.count("*").alias("all"), F.count_if(F.col("listed") > CROWD).alias("spare")).where(F.col("all") >= least)
+    rows = small_side(rows.select("row", F.col("spare"), (F.col("spare") >= least).alias("crowded")), "rows")
+    tokens = materialize(tokens.join(rows, "row"), "tokens")
 
     # A group's sets share most of their prefixes with its first one. What this leaves out is found below.
     base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     stars = tokens.where("row <> hub").groupBy("row", "hub", "size").agg(F.count("*").alias("shared")).where(F.col("shared") * 3 >= base)
     stars = materialize(stars.select(F.col("row").alias("src"), F.col("hub").alias("dst")), "stars")
-    links = materialize(_compared(slim, sets, stars, n, percent), "links")
+    links = _compared(slim, sets, stars, n, percent)
     joined = materialize(_labels(links), "joined")
-
-    # Lists whose sets aren't all in one group yet: hold those outside the list's largest group against all others.
     if joined.count() <= BROADCAST_ROWS:
         joined = F.broadcast(joined)
-    tokens = tokens.join(joined, "row", "left").withColumn("part", F.coalesce("component", "row")).drop("component", "hub", "listed")
-    parts = tokens.groupBy("token", "part").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("token").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    open_ = materialize(tokens.join(mixed, "token"), "open")
-    a, b = open_.where("part <> main").alias("a"), open_.alias("b")
-    near = (F.col("a.token") == F.col("b.token")) & (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.row") < F.col("b.row")))
-    near &= F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
-    pairs = a.join(b, near).groupBy(F.least("a.row", "b.row").alias("dst"), F.greatest("a.row", "b.row").alias("src")).agg(
-        F.count("*").alias("shared"), F.first(F.least("a.matches", "b.matches")).alias("needed")).where("shared >= needed").select("src", "dst")
+
+    def with_parts(tokens: DataFrame) -> DataFrame:
+        return tokens.join(joined, "row", "left").withColumn("part", F.coalesce("component", "row")).drop("component")
+
+    # Alike sets that share a short list are found there; all others stand together in long lists only.
+    short = tokens.where(F.col("listed") <= CROWD)
+    crowds = rows.where("crowded").select("row")
+    anew = _sorted_anew(_texts_of(slim, sets, crowds), n, percent).withColumn("spare", F.lit(0))
+    pairs = _candidates(with_parts(short), percent).union(_candidates(with_parts(anew), percent)).distinct()
     pairs = materialize(pairs.join(stars, ["src", "dst"], "left_anti"), "pairs")
-    if not pairs.isEmpty():
-        links = links.union(_compared(slim, sets, pairs, n, percent))
+    links = links.union(_compared(slim, sets, pairs, n, percent))
     labels = materialize(_labels(links), "labels")
 
     # Each group is named by the smallest identifier of all its documents.
