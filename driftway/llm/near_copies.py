@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftway.llm.exact_copies import merge_runs, write_runs
-from driftway.llm.rows import BROADCAST_ROWS, content_print, keep_rows, small_side
+from driftway.llm.rows import BROADCAST_ROWS, content_print, keep_rows, small_side, texts_of
 from driftway.llm.words import lower_ascii, mix, ngram_fingerprints, split_words, text_chunks
 from driftway.operators.graph import connected_components
 from driftway.operators.skew import hot_keys, spread_join
@@ -117,17 +117,10 @@ def _comparer(n: int, percent: int):
     return compare
 
 
-def _texts_of(docs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """The texts of ``rows``, with their other columns. Only these texts move."""
-    rows = small_side(sets.select("row", F.col("doc_id").alias("id"), "print").join(rows, "row"), "wanted")
-    on = docs["doc_id"].eqNullSafe(rows["id"]) & docs["print"].eqNullSafe(rows["print"])
-    return materialize(docs.join(rows, on).select(*(rows[c] for c in rows.columns if c not in ("id", "print")), "text").dropDuplicates(["row"]), "texts")
-
-
 def _compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``src``, ``dst``) whose whole texts are alike enough."""
     rows = pairs.select(F.col("src").alias("row")).union(pairs.select("dst")).groupBy("row").agg(F.count("*").alias("times"))
-    texts = _texts_of(docs, sets, rows)
+    texts = texts_of(docs, sets, rows)
     hot = materialize(hot_keys(texts, "row", "times", pairs.count()), "hot")
     left = spread_join(pairs.withColumnRenamed("src", "row"), texts.select("row", "text"), "row", hot, "dst")
     both = spread_join(left.select(F.col("row").alias("src"), F.col("dst").alias("row"), F.col("text").alias("other")), texts.select("row", "text"), "row", hot, "src")
@@ -227,7 +220,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     # Alike sets that share a short list are found there; all others stand together in long lists only.
     short = tokens.where(F.col("listed") <= CROWD)
     crowds = rows.where("crowded").select("row")
-    anew = _sorted_anew(_texts_of(slim, sets, crowds), n, percent).withColumn("spare", F.lit(0))
+    anew = _sorted_anew(texts_of(slim, sets, crowds), n, percent).withColumn("spare", F.lit(0))
     pairs = _candidates(with_parts(short), percent).union(_candidates(with_parts(anew), percent)).distinct()
     pairs = materialize(pairs.join(stars, ["src", "dst"], "left_anti"), "pairs")
     links = links.union(_compared(slim, sets, pairs, n, percent))

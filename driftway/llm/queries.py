@@ -11,6 +11,7 @@ from driftway.llm.license_scan import scan_licenses
 from driftway.llm.mixing import mix_sources
 from driftway.llm.near_copies import near_copy_groups
 from driftway.llm.quality import resample
+from driftway.llm.repeated_passages import cut_repeats
 from driftway.llm.toxicity import fit_toxicity, toxicity_scores
 from driftway.llm.url_filter import judge_urls
 
@@ -64,3 +65,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 90 % or more."""
     return near_copy_groups(_table(spark, folder, "documents"), n=3, percent=90).drop("print")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 50-word passages that an earlier one has."""
+    return cut_repeats(_table(spark, folder, "documents"))

@@ -38,6 +38,16 @@ def small_side(df: DataFrame, label: str) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def texts_of(docs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``, with their other columns. Where these are few, no other text moves.
+
+    ``sets`` says which document (``doc_id`` and ``print``) a ``row`` is.
+    """
+    rows = small_side(sets.select("row", F.col("doc_id").alias("id"), "print").join(rows, "row"), "wanted")
+    on = docs["doc_id"].eqNullSafe(rows["id"]) & docs["print"].eqNullSafe(rows["print"])
+    return materialize(docs.join(rows, on).select(*(rows[c] for c in rows.columns if c not in ("id", "print")), "text").dropDuplicates(["row"]), "texts")
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, all their columns unchanged.
 

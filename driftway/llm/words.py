@@ -11,7 +11,7 @@ import pyarrow as pa
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_WORD = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 PIECE_BYTES = 1 << 20  # bytes hashed at once; a longer word is one piece
-CHUNK_BYTES = 4 << 20  # text handled at once by callers; a longer text is one chunk
+CHUNK_BYTES = 1 << 20  # text handled at once by callers; a longer text is one chunk
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -29,7 +29,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
         have = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
@@ -60,9 +60,9 @@ class Words:
             to = max(at + 1, int(np.searchsorted(self.end, low + PIECE_BYTES, "right")))
             piece = self.data[low:self.end[to - 1]]
             sums = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[piece] * _powers_of(_MULTIPLIER, len(piece)), out=sums[1:])
+            np.cumsum(_BYTE_CODES[piece] * powers_of(_MULTIPLIER, len(piece)), out=sums[1:])
             s, e = start[at:to] - low, end[at:to] - low
-            out[at:to] = (sums[e] - sums[s]) * _powers_of(_INVERSE, len(piece) + 1)[s]
+            out[at:to] = (sums[e] - sums[s]) * powers_of(_INVERSE, len(piece) + 1)[s]
             at = to
         return mix(out)
 
