@@ -148,10 +148,7 @@ def _candidates(tokens: DataFrame, percent: int) -> DataFrame:
 
 
 def _sorted_anew(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Prefixes of ``texts`` by how many of these texts have each token.
-
-    Where the first tokens still stand in long lists, the prefix takes as many again, and as many more must be shared.
-    """
+    """Shortest prefixes of ``texts``, sorted by how many of these texts have each token."""
     signed = texts.select(F.col("row").alias("doc_id"), F.lit(0).cast("long").alias("print"), "text").mapInArrow(_signer(n, percent, np.zeros(2 * BUCKETS, np.int64), whole=True), SIGNATURE)
     tokens = materialize(signed.select(F.col("doc_id").alias("row"), F.col("n_shingles").alias("size"), F.explode("prefix").alias("token")), "all-tokens")
     lists = tokens.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
@@ -159,10 +156,7 @@ def _sorted_anew(texts: DataFrame, n: int, percent: int) -> DataFrame:
     of_row = Window.partitionBy("row")
     place = F.row_number().over(of_row.orderBy("listed", "token")) + F.col("size") - F.count("*").over(of_row)  # behind those in no list
     base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    tokens = tokens.withColumn("place", place).where(F.col("place") < 2 * base)
-    cost = F.sum(F.when(F.col("place") <= base, F.col("listed"))).over(of_row)
-    matches = F.when(cost > CROWD * base, F.least(base, F.col("size") - base + 1)).otherwise(1)
-    return tokens.withColumn("matches", matches).where(F.col("place") < base + F.col("matches")).select("row", "size", "matches", "token")
+    return tokens.withColumn("place", place).where(F.col("place") <= base).select("row", "size", F.lit(1).cast("long").alias("matches"), "token")
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +168,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     1. Words and n-grams are counted over all texts, in buckets, to sort each set from rare to frequent.
     2. Equal sets become one. Sets that are alike share a token among their first few (the prefix). A large set
        would meet many others by chance, so its prefix is longer, and a pair must share the more of it.
-    3. In each token's list, all sets are compared with its first one. A large group of copies is linked by that.
+    3. In each token's list, all sets are compared with the one that has most in common with others. A large group of copies is linked by that.
     4. Then only sets that aren't in one group yet are compared, so pairs within a group are never listed. Sets in
        long lists are first sorted anew by exact counts: what copies have in common moves back, their edits come first.
 
@@ -194,20 +188,23 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
     firsts = grouped.where("row = set").select("row")
     tokens = filled.join(firsts, "row").select("row", F.col("n_shingles").alias("size"), "matches", F.explode("prefix").alias("token"))
-    lists = tokens.groupBy("token").agg(F.count("*").alias("listed"), F.min("row").alias("hub")).where("listed > 1")
+    lists = tokens.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
     lists = materialize(lists, "lists")
     total = lists.agg(F.sum("listed")).first()[0] or 0
-    tokens = materialize(spread_join(tokens, lists, "token", hot_keys(lists, "token", "listed", total), "row"), "listed")
+    hot = hot_keys(lists, "token", "listed", total)
+    tokens = materialize(spread_join(tokens, lists, "token", hot, "row"), "listed")
 
     # Sets with too few listed tokens for any partner, the smallest included, are done.
     least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / PER_MATCH)
-    rows = tokens.groupBy("row", "size").agg(F.count("*").alias("all"), F.count_if(F.col("listed") > CROWD).alias("spare")).where(F.col("all") >= least)
-    rows = small_side(rows.select("row", F.col("spare"), (F.col("spare") >= least).alias("crowded")), "rows")
+    rows = tokens.groupBy("row", "size").agg(F.count("*").alias("all"), F.count_if(F.col("listed") > CROWD).alias("spare"), F.sum("listed").alias("weight")).where(F.col("all") >= least)
+    rows = small_side(rows.select("row", "weight", "spare", (F.col("spare") >= least).alias("crowded")), "rows")
     tokens = materialize(tokens.join(rows, "row"), "tokens")
 
-    # A group's sets share most of their prefixes with its first one. What this leaves out is found below.
+    # The set with the longest lists has the fewest edits of its own. Most of its group is linked to it; what this
+    # leaves out is found below.
+    hubs = tokens.groupBy("token").agg(F.max(F.struct("weight", "row"))["row"].alias("hub"))
     base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    stars = tokens.where("row <> hub").groupBy("row", "hub", "size").agg(F.count("*").alias("shared")).where(F.col("shared") * 3 >= base)
+    stars = spread_join(tokens, hubs, "token", hot, "row").where("row <> hub").groupBy("row", "hub", "size").agg(F.count("*").alias("shared")).where(F.col("shared") * 3 >= base)
     stars = materialize(stars.select(F.col("row").alias("src"), F.col("hub").alias("dst")), "stars")
     links = _compared(slim, sets, stars, n, percent)
     joined = materialize(_labels(links), "joined")

@@ -154,18 +154,21 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parsed = write_runs(parsed.withColumn("unnamed", F.col("doc_id").isNull()), ["digest"])
     texts = materialize(merge_runs(parsed.drop("names", "places", "print"), ["digest"], ["unnamed", "doc_id"]).select(
         "row", "doc_id", "n_words", "digest", F.col("best.row").alias("first_row"), F.col("best.doc_id").alias("first_id")), "texts")
-    first = texts.where(f"row = first_row and n_words >= {WINDOW}").select("row", "n_words", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("owner"))
+    first = texts.where(f"row = first_row and n_words >= {WINDOW}").select("row", "n_words", F.xxhash64("digest").alias("whole"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("owner"))
 
-    # Symbols that one text alone has: their only row and place come out of the count itself.
-    symbols = parsed.select("row", "names", "places").join(first.select("row"), "row").select("row", F.explode(F.arrays_zip("names", "places")).alias("s"))
-    alone = symbols.groupBy(F.col("s.names").alias("name")).agg(F.min("row").alias("row"), F.max("row").alias("last"), F.min("s.places").alias("place"), F.max("s.places").alias("end")).where("row = last")
-    alone = alone.groupBy("row").agg(F.flatten(F.collect_list(F.array_distinct(F.array("place", "end")))).alias("alone"))
-    open_ = first.join(alone, "row", "left").mapInArrow(_open_windows, "row long, owner long, ranges array<long>")
+    # Symbols that one text alone has: the text and a place in it come out of the count itself.
+    # Equal texts count as one, by a number made of their digest.
+    whole = F.xxhash64("digest")
+    symbols = parsed.select(whole.alias("whole"), F.explode(F.arrays_zip("names", "places")).alias("s"))
+    alone = symbols.groupBy(F.col("s.names").alias("name")).agg(F.min("whole").alias("whole"), F.max("whole").alias("other"), F.min("s.places").alias("place")).where("whole = other")
+    alone = alone.groupBy("whole").agg(F.collect_list("place").alias("alone"))
+    open_ = first.join(alone, "whole", "left").mapInArrow(_open_windows, "row long, owner long, ranges array<long>")
 
     found = texts_of(slim, parsed, open_)
-    windows = materialize(found.select("row", "owner", "ranges", "text").mapInArrow(_window_prints, "window binary, row long, owner long, start long"), "windows")
+    windows = found.select("row", "owner", "ranges", "text").mapInArrow(_window_prints, "window binary, row long, owner long, start long")
     owners = materialize(windows.groupBy("window").agg(F.min("owner").alias("earliest"), F.max("owner").alias("latest"), F.count("*").alias("times")).where("earliest < latest").drop("latest"), "owners")
-    repeats = spread_join(windows, owners, "window", hot_keys(owners, "window", "times", windows.count()), "row").where("owner > earliest")
+    total = owners.agg(F.sum("times")).first()[0] or 0
+    repeats = spread_join(windows, owners.drop("times"), "window", hot_keys(owners, "window", "times", total), "row").where("owner > earliest")
     starts = repeats.groupBy("row").agg(F.collect_list("start").alias("starts"))
     cut = found.select("row", "text").join(starts, "row").mapInArrow(_cut, "row long, n_removed long, kept_sha256 string")
     cut = small_side(cut.withColumnRenamed("row", "cut_row"), "cut")
