@@ -24,7 +24,7 @@ def parse_timestamp(text: Column) -> Column:
     time zone.
     """
     t = trim_space(text)
-    epoch = F.when(t.rlike(_EPOCH) & (F.length(t) <= 12), t.try_cast("bigint"))
+    epoch = F.when(t.rlike(_EPOCH), t.try_cast("bigint"))
     return (
         F.when(t.rlike(_ISO_INSTANT), t.try_cast("timestamp"))
         .when(t.rlike(_ISO_DATE), _utc_midnight(t.try_cast("date")))

@@ -117,8 +117,15 @@ def name_columns(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A legal, unique column name for every distinct top-level key (within each ``by`` group)."""
     keys = profiled_payloads(staging).select(*by, F.explode(F.map_keys("_f")).alias("key")).distinct()
     based = keys.withColumn("base", column_base_name(F.col("key")))
+    # Numbers that other keys' own names already give to a base, such as 2 in ``email_2``, are passed over.
+    own = based.select(*by, F.regexp_extract("base", r"^(.+)_([1-9][0-9]{0,8})$", 1).alias("base"),
+                       F.regexp_extract("base", r"^(.+)_([1-9][0-9]{0,8})$", 2).try_cast("int").alias("_own"))
+    own = own.where("_own is not null").groupBy(*by, "base").agg(F.collect_set("_own").alias("_own"))
     n = F.row_number().over(Window.partitionBy(*by, "base").orderBy("key"))
-    return based.withColumn("_n", n).select(
+    numbered = based.withColumn("_n", n).join(own, [*by, "base"], "left")
+    free = F.array_except(F.sequence(F.lit(2), F.col("_n") + F.size("_own")), F.col("_own"))
+    numbered = numbered.withColumn("_n", F.when((F.col("_n") > 1) & F.col("_own").isNotNull(), F.element_at(free, F.col("_n") - 1)).otherwise(F.col("_n")))
+    return numbered.select(
         *by, "key",
         F.when(F.col("_n") == 1, F.col("base")).otherwise(F.concat(F.col("base"), F.lit("_"), F.col("_n"))).alias(
             "column_name"
@@ -128,9 +135,9 @@ def name_columns(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def approx_distinct_values(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per key: payloads with a non-null value, and an estimate of distinct value texts (HyperLogLog++)."""
-    df = profiled_payloads(staging).select(F.explode("_f").alias("key", "text")).where(F.col("text").isNotNull())
+    df = profiled_payloads(staging).select(F.explode("_f").alias("key", "text"))
     return df.groupBy("key").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text", rsd).alias("distinct_values")
+        F.count("text").alias("rows"), F.approx_count_distinct("text", rsd).alias("distinct_values")
     )
 
 

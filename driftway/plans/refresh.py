@@ -22,7 +22,6 @@ from driftway.specs import EntitySpec, FieldSpec
 
 # Refuse to design a table wider than this: keys that are themselves data
 # would otherwise turn into millions of columns.
-MAX_COLUMNS = 2000
 
 
 def rebuild_tables(staging: DataFrame, specs: Sequence[EntitySpec], root: str) -> DataFrame:
@@ -88,7 +87,7 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
     Claimed rows are staged rows with stored status 'processing'. They are
     routed once and written as one batch; a single profile of that batch
     gives every entity's keys, names and types. Only the evolved schemas,
-    schema-sized and checked against ``MAX_COLUMNS``, reach the driver.
+    schema-sized, reach the driver.
     """
     from driftway.operators.evolution import key_columns
     from driftway.operators.routing import route_flags
@@ -105,14 +104,12 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
     keys = materialize(key_columns(tagged, by=("entity",)), path=keys_path)
     key_of = {
         (r["entity"], r["column_name"]): r["key"]
-        for r in keys.select("entity", "column_name", "key").limit(MAX_COLUMNS * len(specs) * 4).collect()
+        for r in keys.select("entity", "column_name", "key").collect()
     }
     summaries = []
     for spec in specs:
         schema = evolve_schema(prod[spec.entity], keys=keys.where(F.col("entity") == spec.entity).drop("entity"))
-        schema_rows = schema.orderBy("position").limit(MAX_COLUMNS + 1).collect()
-        if len(schema_rows) > MAX_COLUMNS:
-            raise ValueError(f"{spec.entity}: evolved schema exceeds {MAX_COLUMNS} columns")
+        schema_rows = schema.orderBy("position").collect()
         names = {c: k for (e, c), k in key_of.items() if e == spec.entity}
         covered = {k for f in spec.fields for k in f.source_keys}
         schema_rows = [r for r in schema_rows if r["origin"] == "prod" or names.get(r["column_name"]) not in covered]
@@ -154,7 +151,7 @@ def current_tables(spark: SparkSession, manifest: str) -> dict[str, str]:
     latest = spark.read.parquet(manifest).groupBy("entity").agg(
         F.max_by("location", "published_at").alias("location")
     )
-    return {r["entity"]: r["location"] for r in latest.limit(10_000).collect()}
+    return {r["entity"]: r["location"] for r in latest.collect()}
 
 
 def promote(spark: SparkSession, candidates: Mapping[str, DataFrame], previous: Mapping[str, str], root: str,

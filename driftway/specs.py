@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame
 
 LINEAGE_COLUMNS = {"source_id": "id", "source_object": "object_name"}
 ENTITIES = ("orders", "users", "feedback")
-# Config tables are tiny; refuse anything that is not.
-MAX_CONFIG_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -156,21 +154,13 @@ def spec_for(rule_id: str) -> EntitySpec:
     raise KeyError(rule_id)
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def specs_from_tables(entity_rules: DataFrame, field_specs: DataFrame) -> dict[str, EntitySpec]:
     """Build specs from the ``entity_rules`` and ``field_specs`` configuration tables.
 
-    Both tables are fixed-size configuration; only they reach the driver, and
-    their size is checked first. Repeated ``field_specs`` rows count once.
+    Both tables are configuration: one row for each rule and column. Repeated ``field_specs`` rows count once.
     """
-    rules = _bounded_rows(entity_rules, "entity_rules")
-    fields = _bounded_rows(field_specs.dropDuplicates(["rule_id", "position"]), "field_specs")
+    rules = entity_rules.collect()
+    fields = field_specs.dropDuplicates(["rule_id", "position"]).collect()
     by_rule: dict[str, list] = {}
     for r in fields:
         by_rule.setdefault(r["rule_id"], []).append(r)

@@ -15,6 +15,7 @@ writes nothing new.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ GATE_SCHEMA = "batch_id long, pending long, threshold int, decision string, cycl
 
 
 def cycle_id_for_batch(batch_id: int, run_tag: str) -> str:
-    return f"{run_tag[:4]}{batch_id:04x}"[-8:]
+    """Eight hex characters that depend on the whole run tag and batch id, so runs over one log don't share ids."""
+    return hashlib.sha256(f"{run_tag}/{batch_id}".encode()).hexdigest()[:8]
 
 
 def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> list[int]:

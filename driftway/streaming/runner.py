@@ -13,12 +13,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from driftway.session import is_folder
 from driftway.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of ``folder`` read as a stream of its Parquet files."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    """A table of ``folder``, one file or a folder of files, read as a stream of its Parquet files."""
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return folder_stream(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
