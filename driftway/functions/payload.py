@@ -55,12 +55,24 @@ def payload_fields(raw: Column | str) -> Column:
     ``number_spelling``).
     """
     raw = _col(raw)
-    parsed = F.from_json(raw, FIELDS_TYPE)
+    parsed = last_values(F.from_json(raw, FIELDS_TYPE))
     return F.transform_values(
         parsed, lambda _, v: F.when(v.contains("E"), number_spelling(v, raw)).otherwise(v)
     )
 
 
+def last_values(fields: Column) -> Column:
+    """A parsed map with the last value of each repeated key; the JSON reader keeps all of them."""
+
+    def pruned(m: Column) -> Column:
+        keys = F.map_keys(m)
+        last = F.filter(F.map_entries(m), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(m)
+
+    # Bound to a lambda variable, the map is parsed once however often it is read here.
+    return F.element_at(F.transform(F.array(fields), pruned), 1)
+
+
 def is_object(fields: Column) -> Column:
     """True when the payload is a JSON object (possibly empty)."""
     return fields.isNotNull()
@@ -165,6 +177,11 @@ def is_bad_int(text: Column) -> Column:
     )
 
 
+def is_unreadable_int(text: Column) -> Column:
+    """True when the text is neither empty nor a 32-bit whole number; unlike ``is_bad_int``, white space counts as text."""
+    return F.coalesce((text != F.lit("")) & int_value(text).isNull(), F.lit(False))
+
+
 def json_variant_fields(raw: Column | str, keys: Sequence[str]) -> Column:
     """Struct of the given top-level fields as Variant, for JSON-typed columns."""
     schema = "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"

@@ -471,9 +471,9 @@ def arrivals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of staged rows each plan entity takes, as a stream."""
-    return _staging_aggregate(
-        spark, folder, "stream_route_counts", lambda s: aggregates.route_counts_stream(s, S.rule_set("plan"))
-    )
+    plan = S.rule_set("plan")
+    counts = _staging_aggregate(spark, folder, "stream_route_counts", lambda s: aggregates.route_counts_stream(s, plan))
+    return aggregates.with_idle_entities(counts, plan)
 
 
 def threshold_cycles(spark: SparkSession, folder: str) -> DataFrame:

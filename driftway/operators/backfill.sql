@@ -24,7 +24,7 @@ WITH new_rows AS (
          CAST(a AS INTEGER) AS age, tags, referral_code
   FROM c
   WHERE list_has_any(k, ['email', 'email_address'])
-    AND (trim(coalesce(age, '')) = '' OR a BETWEEN -2147483648 AND 2147483647)
+    AND (coalesce(age, '') = '' OR a BETWEEN -2147483648 AND 2147483647)
 )
 SELECT source_id, source_object, email, full_name, plan, company, signup_date, CAST(age AS INTEGER) AS age, tags, referral_code
 FROM prod_users

@@ -27,8 +27,8 @@ WITH new_rows AS (
   FROM c
   WHERE list_has_any(k, ['item', 'items', 'customer_email', 'customer'])
     AND customer_email IS NOT NULL
-    AND (trim(coalesce(quantity, '')) = '' OR q BETWEEN -2147483648 AND 2147483647)
-    AND (trim(coalesce(price_cents, '')) = '' OR pc BETWEEN -2147483648 AND 2147483647)
+    AND (coalesce(quantity, '') = '' OR q BETWEEN -2147483648 AND 2147483647)
+    AND (coalesce(price_cents, '') = '' OR pc BETWEEN -2147483648 AND 2147483647)
 )
 SELECT * FROM prod_orders
 UNION ALL

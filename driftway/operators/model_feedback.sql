@@ -23,4 +23,4 @@ SELECT id AS source_id, object_name AS source_object, email, submitted_at, "time
        CAST(r AS INTEGER) AS rating, score, comment, feedback
 FROM c
 WHERE list_has_any(k, ['rating', 'score', 'comment', 'feedback'])
-  AND (trim(coalesce(rating, '')) = '' OR r BETWEEN -2147483648 AND 2147483647)
+  AND (coalesce(rating, '') = '' OR r BETWEEN -2147483648 AND 2147483647)

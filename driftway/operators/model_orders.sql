@@ -26,5 +26,5 @@ SELECT id AS source_id, object_name AS source_object, customer_email, ordered_at
        CAST(pc AS INTEGER) AS price_cents, CAST(q AS INTEGER) AS quantity, item, items
 FROM c
 WHERE list_has_any(k, ['customer_email', 'ordered_at', 'order_date'])
-  AND (trim(coalesce(quantity, '')) = '' OR q BETWEEN -2147483648 AND 2147483647)
-  AND (trim(coalesce(price_cents, '')) = '' OR pc BETWEEN -2147483648 AND 2147483647)
+  AND (coalesce(quantity, '') = '' OR q BETWEEN -2147483648 AND 2147483647)
+  AND (coalesce(price_cents, '') = '' OR pc BETWEEN -2147483648 AND 2147483647)

@@ -25,4 +25,4 @@ SELECT id AS source_id, object_name AS source_object, email, "user", CAST(r AS I
 FROM c
 WHERE list_has_any(k, ['user', 'email', 'rating', 'score', 'comment', 'feedback'])
   AND email IS NOT NULL
-  AND (trim(coalesce(rating, '')) = '' OR r BETWEEN -2147483648 AND 2147483647)
+  AND (coalesce(rating, '') = '' OR r BETWEEN -2147483648 AND 2147483647)

@@ -27,4 +27,4 @@ SELECT id AS source_id, object_name AS source_object, email, name, full_name, pl
 FROM c
 WHERE list_has_any(k, ['name', 'full_name', 'email', 'email_address', 'plan'])
   AND email IS NOT NULL
-  AND (trim(coalesce(age, '')) = '' OR a BETWEEN -2147483648 AND 2147483647)
+  AND (coalesce(age, '') = '' OR a BETWEEN -2147483648 AND 2147483647)

@@ -17,6 +17,7 @@ from driftway.functions.names import column_base_name, is_time_like, object_stem
 from driftway.functions.payload import (
     is_profiled,
     json_variant_fields,
+    last_values,
     payload_fields,
     trim_space,
     variant_string,
@@ -49,7 +50,7 @@ def profiled_payloads(staging: DataFrame) -> DataFrame:
 
 def key_values(staging: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (staged row, top-level key): id, stem, key, text and JSON kind, plus ``carry`` columns."""
-    df = with_parsed(profiled_payloads(staging), _v=F.from_json(F.col("raw_payload"), "map<string,variant>"))
+    df = with_parsed(profiled_payloads(staging), _v=last_values(F.from_json(F.col("raw_payload"), "map<string,variant>")))
     exploded = df.select("id", "stem", *carry, "_v", F.explode("_f").alias("key", "text"))
     vtype = F.schema_of_variant(F.try_element_at(F.col("_v"), F.col("key")))
     return exploded.select("id", "stem", *carry, "key", "text", _value_kind(F.col("text"), vtype).alias("kind"))

@@ -7,7 +7,7 @@ expressions, and nothing shuffles except the final aggregates of the reports.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from driftway.functions.payload import (
     has_any_key,
     int_value,
     is_bad_int,
+    is_unreadable_int,
     json_text,
     json_value_text,
     json_variant_fields,
@@ -66,11 +67,15 @@ def entity_filter(spec: EntitySpec, with_status: bool = True) -> Column:
     return cond
 
 
-def entity_bad_cast(spec: EntitySpec) -> Column:
-    """True when any int column of the spec holds a value that does not cast."""
+def entity_bad_cast(spec: EntitySpec, is_bad: Callable[[Column], Column] = is_bad_int) -> Column:
+    """True when any int column of the spec holds a value that does not cast.
+
+    Settling a cycle passes over white space. The entity tables take only an
+    empty text as NULL: they pass ``is_unreadable_int``.
+    """
     cond = F.lit(False)
     for f in spec.int_fields:
-        cond = cond | is_bad_int(field_text(spec, f.source_keys))
+        cond = cond | is_bad(field_text(spec, f.source_keys))
     return cond
 
 
@@ -104,7 +109,9 @@ def entity_rows(staging: DataFrame, spec: EntitySpec) -> DataFrame:
     ``quarantined_rows`` lists them.
     """
     df = with_payload_fields(scan_staging(staging, spec.statuses), [spec])
-    return df.where(entity_filter(spec, with_status=False) & ~entity_bad_cast(spec)).select(*entity_projection(spec))
+    return df.where(entity_filter(spec, with_status=False) & ~entity_bad_cast(spec, is_unreadable_int)).select(
+        *entity_projection(spec)
+    )
 
 
 def route_flags(staging: DataFrame, specs: Sequence[EntitySpec], with_status: bool = True) -> DataFrame:

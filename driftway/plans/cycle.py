@@ -1,8 +1,8 @@
 """One processing cycle: claim, route, load, settle — replayable.
 
 State lives in append-only Parquet tables under one folder: ``claims``,
-``outcomes``, one table per entity, and one ``batch`` table per cycle. Every
-write is keyed (claims and outcomes on ``id``, entity tables on
+``outcomes``, one table per entity, a report row per cycle (``cycles``: status
+and claimed count), and one ``batch`` table per cycle. Every write is keyed (claims and outcomes on ``id``, entity tables on
 ``source_id``), so replaying a cycle with the same id writes nothing new. The
 claimed batch is written once and re-read for the entity loads and the
 outcomes, which cuts its lineage and keeps a lost executor from re-parsing
@@ -34,6 +34,10 @@ class CycleState:
     def outcomes(self) -> str:
         return f"{self.root}/outcomes"
 
+    @property
+    def cycles(self) -> str:
+        return f"{self.root}/cycles"
+
     def entity(self, name: str) -> str:
         return f"{self.root}/entities/{name}"
 
@@ -48,7 +52,7 @@ def run_cycle(staging: DataFrame, claimable_ids: DataFrame, specs: Sequence[Enti
     claims = claimable_ids.select("id").distinct().select(
         "id", F.lit(cycle_id).alias("cycle_id"), F.current_timestamp().alias("claimed_at")
     )
-    append_absent(claims, state.claims, ("id",))
+    append_absent(claims, state.claims, ("id",), unique=True)
     mine = spark.read.parquet(state.claims).where(F.col("cycle_id") == cycle_id).select("id")
     batch = staging.select("id", "object_name", "raw_payload").join(mine, "id", "left_semi")
     flagged = route_flags(batch, specs, with_status=False)
@@ -59,16 +63,18 @@ def run_cycle(staging: DataFrame, claimable_ids: DataFrame, specs: Sequence[Enti
     for spec in specs:
         taken = written.where(F.array_contains("entities", spec.entity))
         rows = with_payload_fields(taken, [spec]).select(*entity_projection(spec))
-        append_absent(rows, state.entity(spec.entity), ("source_id",))
+        append_absent(rows, state.entity(spec.entity), ("source_id",), unique=True)
     outcomes = written.select(
         "id", "cycle_id", "status", "reason", "entities", F.current_timestamp().alias("settled_at")
     )
-    append_absent(outcomes, state.outcomes, ("id",))
-    return (
+    append_absent(outcomes, state.outcomes, ("id",), unique=True)
+    result = (
         spark.read.parquet(state.outcomes)
         .where(F.col("cycle_id") == cycle_id)
         .select("id", "status", "reason", "entities")
     )
+    append_absent(cycle_summary(result, cycle_id), state.cycles, ("cycle_id",), unique=True)
+    return result
 
 
 def cycle_summary(result: DataFrame, cycle_id: str) -> DataFrame:

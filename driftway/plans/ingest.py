@@ -23,7 +23,7 @@ def staged_rows_from_objects(objects: DataFrame) -> DataFrame:
 
 def append_objects_to_staging(objects: DataFrame, staging_path: str) -> DataFrame:
     """Stage every object version not staged yet; a rerun appends nothing."""
-    return append_absent(staged_rows_from_objects(objects), staging_path, STAGING_KEY)
+    return append_absent(staged_rows_from_objects(objects), staging_path, STAGING_KEY, unique=True)
 
 
 def staged_rows_from_notifications(notifications: DataFrame, objects: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def staged_rows_from_notifications(notifications: DataFrame, objects: DataFrame)
 
 def append_notifications_to_staging(notifications: DataFrame, objects: DataFrame, staging_path: str) -> DataFrame:
     """Stage the objects named by finalize notices; a rerun over the same notices appends nothing."""
-    return append_absent(staged_rows_from_notifications(notifications, objects), staging_path, STAGING_KEY)
+    return append_absent(staged_rows_from_notifications(notifications, objects), staging_path, STAGING_KEY, unique=True)
 
 
 def notification_ingest_stats(notifications: DataFrame, objects: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftway.functions.payload import is_unreadable_int
 from driftway.operators.evolution import conform_table, evolve_schema
 from driftway.operators.routing import (
     entity_bad_cast,
@@ -20,9 +21,6 @@ from driftway.operators.routing import (
 from driftway.plans.storage import overwrite, path_exists
 from driftway.specs import EntitySpec, FieldSpec
 
-# Refuse to design a table wider than this: keys that are themselves data
-# would otherwise turn into millions of columns.
-
 
 def rebuild_tables(staging: DataFrame, specs: Sequence[EntitySpec], root: str) -> DataFrame:
     """Overwrite one table per spec under ``root`` and quarantine rows with bad casts.
@@ -42,9 +40,9 @@ def rebuild_tables(staging: DataFrame, specs: Sequence[EntitySpec], root: str) -
         for spec in specs:
             keep = entity_filter(spec)
             table = overwrite(
-                parsed.where(keep & ~entity_bad_cast(spec)).select(*entity_projection(spec)), f"{root}/{spec.entity}"
+                parsed.where(keep & ~entity_bad_cast(spec, is_unreadable_int)).select(*entity_projection(spec)), f"{root}/{spec.entity}"
             )
-            bad = parsed.where(keep & entity_bad_cast(spec)).select(
+            bad = parsed.where(keep & entity_bad_cast(spec, is_unreadable_int)).select(
                 F.lit(spec.entity).alias("entity"), "id", "object_name", F.lit("bad_cast").alias("reason")
             )
             quarantine = bad if quarantine is None else quarantine.unionByName(bad)
@@ -160,7 +158,8 @@ def promote(spark: SparkSession, candidates: Mapping[str, DataFrame], previous:
 
     All candidates are written before anything is published; previous
     versions stay where they are and remain readable. Publication appends one
-    manifest version and repoints the session's ``prod_<entity>`` views.
+    manifest version, repoints the session's ``prod_<entity>`` views and drops
+    its ``candidate_<entity>`` views, which would show the tables before publication.
     Returns entity, source ('candidate' or 'carried') and rows published.
     """
     if not candidates:
@@ -177,6 +176,7 @@ def promote(spark: SparkSession, candidates: Mapping[str, DataFrame], previous:
     for entity, location in sorted(published.items()):
         table = spark.read.parquet(location)
         table.createOrReplaceTempView(f"prod_{entity}")
+        spark.catalog.dropTempView(f"candidate_{entity}")
         source = "candidate" if entity in written else "carried"
         parts.append(table.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(entity).alias("entity"), F.lit(source).alias("source"), F.col("rows").cast("bigint")

@@ -25,14 +25,17 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append_absent(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Append the rows of ``df`` whose key is not yet in the table at ``path``; return the table."""
+def append_absent(df: DataFrame, path: str, key: Sequence[str], unique: bool = False) -> DataFrame:
+    """Append the rows of ``df`` whose key is not yet in the table at ``path``; return the table.
+
+    Of rows that share a key one is written; ``unique`` says that none do, which saves a shuffle.
+    """
     spark = df.sparkSession
     key = list(key)
-    new = df
+    new = df if unique else df.dropDuplicates(key)
     if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*key).distinct()
-        new = df.join(existing, key, "left_anti")
+        new = new.join(existing, key, "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -51,3 +51,9 @@ def route_counts_stream(staging_stream: DataFrame, specs: Sequence[EntitySpec])
     taken = F.array_compact(F.array(*[F.when(F.col(f"take_{s.entity}"), F.lit(s.entity)) for s in specs]))
     entities = F.when(F.size(taken) == 0, F.array(F.lit("none"))).otherwise(taken)
     return flagged.select(F.explode(entities).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def with_idle_entities(counts: DataFrame, specs: Sequence[EntitySpec]) -> DataFrame:
+    """The route counts with a row of 0 for each entity, 'none' included, that no row went to."""
+    names = counts.sparkSession.createDataFrame([(s.entity,) for s in specs] + [("none",)], "entity string")
+    return names.join(counts, "entity", "left").select("entity", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

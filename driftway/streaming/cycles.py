@@ -8,15 +8,20 @@ needed, and rows staged while a cycle runs stay pending for the next one.
 
 The pending set is carried from batch to batch as a small table written per
 micro-batch (``pending/batch=<id>``): only the first batch compares staging
-with the claim and outcome logs. A replayed micro-batch reads the pending set
-its predecessor left, derives the same cycle id from its batch id, and so
-writes nothing new.
+with the claim and outcome logs. Before anything is claimed, the ids up for
+claiming are written to ``offered/batch=<id>``. A replayed micro-batch reads
+them back, so it reaches the same decision, claims the same rows under the
+same cycle id and settles those that its predecessor left open.
+
+Staged rows lie in one folder per micro-batch, which a replay overwrites. Each
+pending id carries its batch, so a cycle reads only the folders it needs.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftway.plans.cycle import CycleState, run_cycle, unlogged_ids
 from driftway.plans.ingest import staged_rows_from_objects
-from driftway.plans.storage import append_absent, path_exists
-from driftway.session import materialize, materialized_path, remove_materialized
+from driftway.plans.storage import append_absent, overwrite, path_exists
 
 DEFAULT_THRESHOLD = 10
+BEFORE_STREAM = -1  # stands for a batch id where a row was staged before the stream began
 GATE_SCHEMA = "batch_id long, pending long, threshold int, decision string, cycle_id string, claimed long"
 
 
@@ -36,59 +41,50 @@ def cycle_id_for_batch(batch_id: int, run_tag: str) -> str:
     return hashlib.sha256(f"{run_tag}/{batch_id}".encode()).hexdigest()[:8]
 
 
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and int(name[6:]) < batch_id:
-            ids.append(int(name[6:]))
-    return sorted(ids)
-
-
 def start_threshold_cycles(objects_stream: DataFrame, base_staging: DataFrame, base_logs: Sequence[DataFrame],
                            specs, state: CycleState, checkpoint: str, run_tag: str,
                            threshold: int = DEFAULT_THRESHOLD, available_now: bool = True) -> StreamingQuery:
     """Stage each micro-batch of objects and run a cycle whenever enough rows are pending.
 
     ``base_staging`` and ``base_logs`` are the staging rows and claim/outcome
-    logs that existed before the stream; new rows go to ``state.root/staging``.
+    logs that existed before the stream; new rows go to ``state.root/staging``,
+    one folder per micro-batch.
     One gate decision per micro-batch is kept in ``state.root/gate``.
     """
-    staged_path = f"{state.root}/staging"
-    pending_root = f"{state.root}/pending"
     columns = ["id", "object_name", "status", "raw_payload"]
 
+    def path(table: str, batch_id: int) -> str:
+        return f"{state.root}/{table}/batch={batch_id}"
+
     def pending_before(spark: SparkSession, batch_id: int) -> DataFrame:
-        earlier = _earlier_batches(spark, pending_root, batch_id)
-        if earlier:
-            return spark.read.parquet(f"{pending_root}/batch={earlier[-1]}")
-        return unlogged_ids(base_staging, state, base_logs)
+        if path_exists(spark, path("pending", batch_id - 1)):
+            return spark.read.parquet(path("pending", batch_id - 1))
+        return unlogged_ids(base_staging, state, base_logs).withColumn("arrived_in", F.lit(BEFORE_STREAM))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = staged_rows_from_objects(batch)
-        staged = append_absent(rows, staged_path, ("id",)).select(*columns)
-        arrived = batch.select(F.col("generation").alias("id"))
-        scratch = materialized_path(spark, "pending")
-        pending = materialize(pending_before(spark, batch_id).unionByName(arrived).distinct(), path=scratch)
-        n = pending.count()
-        cycle_id, claimed = None, 0
+        staged = overwrite(staged_rows_from_objects(batch), path("staging", batch_id))
+        if path_exists(spark, f"{path('offered', batch_id)}/_SUCCESS"):
+            offered = spark.read.parquet(path("offered", batch_id))
+        else:
+            arrived = staged.select("id", F.lit(batch_id).cast("long").alias("arrived_in"))
+            known = pending_before(spark, batch_id).unionByName(arrived).groupBy("id").agg(F.min("arrived_in").alias("arrived_in"))
+            offered = overwrite(known, path("offered", batch_id))
+        n = offered.count()
+        cycle_id, claimed, pending = None, 0, offered
         if n >= threshold:
             cycle_id = cycle_id_for_batch(batch_id, run_tag)
-            current = base_staging.select(*columns).unionByName(staged)
-            claimed = run_cycle(current, pending, specs, state, cycle_id).count()
-            pending = pending.limit(0)
-        pending.write.mode("overwrite").parquet(f"{pending_root}/batch={batch_id}")
-        remove_materialized(spark, scratch)
+            # Fewer than ``threshold`` ids were pending before this batch, unless they are older than the stream.
+            batches = [r["arrived_in"] for r in offered.select("arrived_in").distinct().collect()]
+            parts = [base_staging if b == BEFORE_STREAM else spark.read.parquet(path("staging", b)) for b in batches]
+            current = reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+            claimed = run_cycle(current, offered, specs, state, cycle_id).count()
+            pending = offered.limit(0)
+        overwrite(pending, path("pending", batch_id))
         gate = spark.createDataFrame(
             [(batch_id, n, threshold, "cycle" if cycle_id else "buffered", cycle_id, claimed)], GATE_SCHEMA
         ).withColumn("decided_at", F.current_timestamp())
-        append_absent(gate, f"{state.root}/gate", ("batch_id",))
+        append_absent(gate, f"{state.root}/gate", ("batch_id",), unique=True)
 
     w = objects_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

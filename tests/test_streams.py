@@ -129,3 +129,61 @@ def test_threshold_cycles_claim_every_pending_row_once(spark, sf_small):
     last_pending = spark.read.parquet(f"{state.root}/pending/batch={gate[-1].batch_id}").count()
     assert claims.count() + last_pending == backlog + objects.count()
     assert sum(g.claimed for g in gate) == claims.count()
+
+
+def test_threshold_cycle_stopped_after_any_write_settles_every_claimed_row_once(spark, tmp_path, monkeypatch):
+    from driftway import specs as S
+    from driftway.plans import cycle as plan
+    from driftway.sources.tables import read_table
+    from driftway.streaming import cycles
+
+    # Made-up rows: twelve staged before the stream, three objects that arrive with it.
+    staging = spark.range(12).selectExpr(
+        "id", "concat('order-', id, '.json') object_name", "'pending' status",
+        """'{"customer_email": "a@example.test", "item": "ink"}' raw_payload""")
+    staging.write.parquet(str(tmp_path / "staging.parquet"))
+    staging = read_table(spark, str(tmp_path), "staging")
+    objects = spark.range(100, 103).selectExpr(
+        "id generation", "'landing' bucket", "concat('2026/user-', id, '.json') object_name",
+        "current_timestamp() updated_at", "10L size", "'application/json' content_type",
+        """cast('{"email": "b@example.test"}' as binary) content""")
+    objects.coalesce(1).write.parquet(str(tmp_path / "objects"))
+    none = spark.createDataFrame([], "id long")
+    real = {(m, f): getattr(m, f) for m in (cycles, plan) for f in ("overwrite", "append_absent")}
+
+    stop_after = finished = 0
+    while not finished:
+        stop_after += 1
+        writes = [0]
+
+        def stopping(write):
+            def call(*args, **kwargs):
+                result = write(*args, **kwargs)
+                writes[0] += 1
+                if writes[0] == stop_after:
+                    raise RuntimeError("stopped by the test")
+                return result
+            return call
+
+        state = plan.CycleState(str(tmp_path / f"state{stop_after}"))
+
+        def run():
+            stream = runner.folder_stream(spark, str(tmp_path / "objects"), objects.schema)
+            runner.run_to_end(cycles.start_threshold_cycles(
+                stream, staging, [none], S.rule_set("plan"), state, f"{state.root}-progress", run_tag="stops"))
+
+        for (module, name), write in real.items():
+            monkeypatch.setattr(module, name, stopping(write))
+        try:
+            run()
+            finished = writes[0] < stop_after
+        except Exception as stopped:
+            assert "stopped by the test" in str(stopped)
+        for (module, name), write in real.items():
+            monkeypatch.setattr(module, name, write)
+        run()
+        outcomes = spark.read.parquet(state.outcomes)
+        assert outcomes.count() == outcomes.select("id").distinct().count() == spark.read.parquet(state.claims).count() == 15
+        assert spark.read.parquet(state.cycles).select("status", "claimed").collect() == [("done", 15)]
+        assert [(g.pending, g.claimed) for g in spark.read.parquet(f"{state.root}/gate").collect()] == [(15, 15)]
+    assert stop_after > 8
