@@ -20,10 +20,12 @@ from driftway.operators import (
     identity,
     lifecycle,
     notifications,
+    orders,
     profiling,
     reports,
     routing,
     staging,
+    subscriptions,
 )
 from driftway.plans import cycle, ingest, refresh, storage
 from driftway.plans.sql import run_sql as _run_sql
@@ -74,6 +76,16 @@ def model_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return routing.entity_rows(_staging(spark, folder), S.MODEL_FEEDBACK)
 
 
+def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders as lines, one per product, from both the single-item and the item-list form."""
+    return orders.order_lines(_staging(spark, folder))
+
+
+def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The plans each user address held over time, as consecutive periods."""
+    return subscriptions.subscription_history(_staging(spark, folder))
+
+
 # --- routing and quarantine ----------------------------------------------------------------------
 
 def route_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +232,15 @@ def ingest_notifications(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("message_id", "bucket", "object_name", "generation", "status", "raw_payload")
 
 
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every notice; object versions that no notice leads to are written as a list, to be staged."""
+    run = new_run_dir(spark, "ingest_report")
+    notices, objects = read_table(spark, folder, "notifications"), read_table(spark, folder, "objects")
+    targets = storage.overwrite(notifications.notice_targets(notices, objects), f"{run}/targets")
+    unannounced = storage.overwrite(notifications.unannounced_objects(targets, objects), f"{run}/unannounced")
+    return notifications.ingest_report(notices, targets, unannounced)
+
+
 # --- lifecycle writes ----------------------------------------------------------------------------
 
 CLAIM_CYCLE_ID = "c0ffee00"

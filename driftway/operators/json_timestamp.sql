@@ -15,7 +15,7 @@ SELECT id, key, value,
       THEN timezone('UTC', TRY_CAST(x AS TIMESTAMPTZ))
     WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_CAST(x AS DATE) AS TIMESTAMP)
     WHEN regexp_full_match(x, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}') THEN try_strptime(x, '%B %d, %Y')
-    WHEN regexp_full_match(x, '[0-9]+') AND length(x) <= 12
+    WHEN regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) <= 253402300799
       THEN timezone('UTC', to_timestamp(CAST(x AS BIGINT)))
   END AS ts
 FROM t

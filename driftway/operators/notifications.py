@@ -77,3 +77,39 @@ def resolve_notice_versions(notifications: DataFrame, objects: DataFrame) -> Dat
             F.coalesce("exact_generation", "newest_generation").alias("generation"),
         )
     )
+
+
+def notice_targets(notifications: DataFrame, objects: DataFrame) -> DataFrame:
+    """Different finalize notices with the times each arrived and the version it leads to, NULL if its object is missing.
+
+    The version rule is that of ``resolve_notice_versions``, applied to every notice of a message id.
+    """
+    notices = notifications.where(_attr("eventType") == F.lit(FINALIZE)).groupBy(
+        F.coalesce(F.col("message.messageId"), F.lit("")).alias("message_id"),
+        F.coalesce(_attr("bucketId"), F.lit("")).alias("bucket"),
+        F.coalesce(_attr("objectId"), F.lit("")).alias("object_name"),
+        _attr("objectGeneration").try_cast("bigint").alias("named"),
+    ).agg(F.count("*").alias("notices"))
+    name = ["bucket", "object_name"]
+    newest = objects.groupBy(*name).agg(F.max("generation").alias("newest"))
+    versions = objects.select(*name, F.col("generation").alias("named"), F.col("generation").alias("exact"))
+    return notices.join(newest, name, "left").join(versions, [*name, "named"], "left").select(
+        "message_id", "notices", F.coalesce("exact", "newest").alias("generation"))
+
+
+def unannounced_objects(targets: DataFrame, objects: DataFrame) -> DataFrame:
+    """Object versions that no notice of ``notice_targets`` leads to."""
+    announced = targets.select("generation").where("generation is not null").distinct()
+    return objects.select("generation", "bucket", "object_name").join(announced, "generation", "left_anti")
+
+
+def ingest_report(notifications: DataFrame, targets: DataFrame, unannounced: DataFrame) -> DataFrame:
+    """One row per fate with its count: what became of each notice, and the object versions that had none."""
+    messages = targets.groupBy("message_id").agg(F.sum("notices").alias("notices"), F.count("generation").alias("found"))
+    counts = messages.agg(
+        F.count_if(F.col("found") > 0).alias("staged"), F.count_if(F.col("found") == 0).alias("missing_object"),
+        F.coalesce(F.sum(F.col("notices") - 1), F.lit(0)).alias("redelivered"))
+    fates = counts.unpivot([], ["staged", "missing_object", "redelivered"], "fate", "count")
+    other = F.coalesce(_attr("eventType") != F.lit(FINALIZE), F.lit(True))
+    ignored = notifications.agg(F.count_if(other).alias("count")).select(F.lit("ignored").alias("fate"), "count")
+    return fates.union(ignored).union(unannounced.agg(F.count("*").alias("count")).select(F.lit("unannounced"), "count"))
