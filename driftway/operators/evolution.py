@@ -38,7 +38,7 @@ def key_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For the payload keys of ``rows`` (per ``by`` group): column name, inferred type and non-null rows."""
     kv = key_values(rows, carry=by)
     typed = type_counts(kv, [*by, "key"]).select(
-        *by, "key", inferred_type(F.col("key")).alias("inferred"), F.col("nonnull").alias("rows")
+        *by, "key", inferred_type(F.col("key")).alias("inferred"), F.col("nonnull").alias("rows"), "oversized"
     )
     names = name_columns(rows, by=by)
     return typed.join(names, [*by, "key"])

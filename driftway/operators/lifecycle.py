@@ -22,14 +22,15 @@ from driftway.specs import EntitySpec
 DEFAULT_THRESHOLD = 10
 
 
-def _micros(ts: str) -> Column:
-    return F.unix_micros(F.col(ts).cast("timestamp"))
+def _before_epoch(ts: str) -> Column:
+    """The smaller, the later. Stored times without zone are compared as they are, whatever the session's zone."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' - {ts}")
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     """One outcome per id: the latest ``settled_at``; on ties ``rejected`` wins."""
     order = F.struct(
-        _micros("settled_at").alias("t"),
+        F.col("settled_at").alias("t"),
         (F.col("status") == F.lit("rejected")).alias("rejected"),
         F.coalesce(F.col("reason"), F.lit("")).alias("reason"),
         F.col("cycle_id").alias("cycle_id"),
@@ -40,7 +41,7 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def latest_claims(claims: DataFrame) -> DataFrame:
     """One claim per id: the latest ``claimed_at``; on ties the smallest cycle id."""
-    order = F.struct((-_micros("claimed_at")).alias("t"), F.col("cycle_id").alias("c"))
+    order = F.struct(_before_epoch("claimed_at").alias("t"), F.col("cycle_id").alias("c"))
     return claims.groupBy("id").agg(F.min_by("cycle_id", order).alias("cycle_id"))
 
 

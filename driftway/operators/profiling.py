@@ -70,6 +70,7 @@ def type_counts(kv: DataFrame, by: list[str]) -> DataFrame:
         F.count_if(F.col("kind") != "null").alias("nonnull"),
         F.count_if(F.col("kind") == "integer").alias("integers"),
         F.count_if(int32).alias("int32"),
+        F.count_if((F.col("kind") == "integer") & as_long.isNull()).alias("oversized"),
         F.count_if(F.col("kind").isin("array", "object")).alias("nested"),
     )
 

@@ -64,14 +64,14 @@ def append_entity(staging: DataFrame, spec: EntitySpec, target: str) -> DataFram
 
 
 def evolved_spec(base: EntitySpec, schema_rows: list, key_of: Mapping[str, str]) -> EntitySpec:
-    """A spec covering an evolved schema: prod columns keep the base spec's sources, new keys map to themselves."""
+    """A spec covering an evolved schema: the base spec's columns keep source and type, new keys map to themselves."""
     by_name = {f.name: f for f in base.fields}
     fields = []
     for r in schema_rows:
         name, dtype = r["column_name"], r["data_type"]
         old = by_name.get(name)
         if old is not None:
-            fields.append(FieldSpec(name, old.source_keys, dtype if old.data_type != "json" else "json", old.blank_to_null))
+            fields.append(old)
         else:
             fields.append(FieldSpec(name, (key_of.get(name, name),), dtype))
     return EntitySpec(base.rule_id + ".evolved", base.rule_set, base.entity, base.any_keys, base.identity_keys,
@@ -86,6 +86,10 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
     routed once and written as one batch; a single profile of that batch
     gives every entity's keys, names and types. Only the evolved schemas,
     schema-sized, reach the driver.
+
+    A single odd value doesn't change a declared column's type: its row is set
+    aside in ``<root>/_quarantine/<entity>`` and counted as ``rejected``. New
+    columns whose integers exceed 64 bits become text.
     """
     from driftway.operators.evolution import key_columns
     from driftway.operators.routing import route_flags
@@ -99,7 +103,9 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
     batch = materialize(flagged.select("id", "object_name", "status", "raw_payload", taken.alias("entities")),
                         path=batch_path)
     tagged = batch.select("*", F.explode("entities").alias("entity"))
-    keys = materialize(key_columns(tagged, by=("entity",)), path=keys_path)
+    keys = key_columns(tagged, by=("entity",))
+    keys = keys.withColumn("inferred", F.when((F.col("inferred") == "bigint") & (F.col("oversized") > 0), "string").otherwise(F.col("inferred")))
+    keys = materialize(keys, path=keys_path)
     key_of = {
         (r["entity"], r["column_name"]): r["key"]
         for r in keys.select("entity", "column_name", "key").collect()
@@ -115,12 +121,14 @@ def evolve_and_backfill(staging: DataFrame, prod: Mapping[str, DataFrame], specs
         old = conform_table(prod[spec.entity], new_spec)
         rows = batch.where(F.array_contains("entities", spec.entity)).withColumn("status", F.lit(spec.statuses[0]))
         table = overwrite(old.unionByName(entity_rows(rows, new_spec)), f"{root}/{spec.entity}")
+        bad = with_payload_fields(rows).where(entity_filter(new_spec) & entity_bad_cast(new_spec, is_unreadable_int))
+        bad = overwrite(bad.select("id", "object_name", F.lit("bad_cast").alias("reason")), f"{root}/_quarantine/{spec.entity}")
         n_new = sum(1 for r in schema_rows if r["origin"] == "new")
-        counts = table.agg(F.count(F.lit(1)).alias("rows"))
+        counts = table.agg(F.count(F.lit(1)).alias("rows")).join(bad.agg(F.count(F.lit(1)).alias("rejected")))
         summaries.append(counts.select(
             F.lit(spec.entity).alias("entity"), F.lit(len(schema_rows)).alias("columns"),
             F.lit(n_new).alias("new_columns"), F.lit(json.dumps([r["column_name"] for r in schema_rows])).alias("schema"),
-            "rows",
+            "rows", "rejected",
         ))
     out = summaries[0]
     for s in summaries[1:]:
