@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftway.llm.exact_copies import merge_runs, write_runs
@@ -20,6 +21,7 @@ BUCKETS = 1 << 16  # in which words and n-grams are counted to learn which are r
 CLASS_BITS = 5  # of a token: how frequent its n-gram is; the rest tells n-grams apart
 PER_MATCH = 20  # tokens of a set for which one more shared prefix token is asked
 CROWD = 8  # sets in a token's list from which the sets are sorted anew by exact counts
+STEPS = 8  # in which the numbers of changes that alike sets can have are told apart
 SIGNATURE = "doc_id long, print long, n_shingles long, one long, two long, matches long, prefix array<long>"
 
 
@@ -127,36 +129,100 @@ def _compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percen
     return materialize(both.select("src", F.col("row").alias("dst"), "text", "other").mapInArrow(_comparer(n, percent), "src long, dst long"), "links")
 
 
+def _open_lists(tokens: DataFrame) -> DataFrame:
+    """The lists (rows with one ``token``) that hold several groups (``part``), with each list's largest group as ``main``."""
+    parts = tokens.groupBy("token", "part").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("token").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    return materialize(tokens.join(mixed, "token"), "open")
+
+
+def _across(lists: DataFrame, near: Column, *more: Column) -> DataFrame:
+    """Pairs ``a`` and ``b`` of one list for which ``near`` holds, as ``src`` and ``dst``, and ``more`` of them: rows outside its largest group against all others."""
+    a, b = lists.where("part <> main").alias("a"), lists.alias("b")
+    apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.row") < F.col("b.row")))
+    return a.join(b, apart & near).select(F.greatest("a.row", "b.row").alias("src"), F.least("a.row", "b.row").alias("dst"), *more)
+
+
 def _candidates(tokens: DataFrame, percent: int) -> DataFrame:
     """Pairs (``src``, ``dst``) from different groups that share enough of their prefixes to be alike.
 
     ``tokens`` has ``row``, ``size``, ``matches``, ``token``, its row's group ``part`` and ``spare``: how many tokens the
-    row's prefix has besides these. In each list, the rows outside its largest group are held against all others.
+    row's prefix has besides these.
     """
-    parts = tokens.groupBy("token", "part").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("token").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    tokens = materialize(tokens.join(mixed, "token"), "open")
-    a, b = tokens.where("part <> main").alias("a"), tokens.alias("b")
-    near = (F.col("a.token") == F.col("b.token")) & (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.row") < F.col("b.row")))
-    near &= F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
+    near = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
     # Of the tokens that the pair must share, those that can lie behind its prefixes needn't be in them.
     behind = F.greatest(*(F.ceil(F.col(f"{x}.size") * percent / 100) - F.col(f"{x}.matches") for x in "ab"))
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent)) - behind
     needed = F.greatest(F.least("a.matches", "b.matches"), needed) - F.least("a.spare", "b.spare")
-    pairs = a.join(b, near).groupBy(F.greatest("a.row", "b.row").alias("src"), F.least("a.row", "b.row").alias("dst"))
-    return pairs.agg(F.count("*").alias("shared"), F.max(needed).alias("needed")).where("shared >= needed").select("src", "dst")
+    pairs = _across(_open_lists(tokens), near, needed.alias("needed")).groupBy("src", "dst")
+    return pairs.agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("src", "dst")
 
 
-def _sorted_anew(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Shortest prefixes of ``texts``, sorted by how many of these texts have each token."""
-    signed = texts.select(F.col("row").alias("doc_id"), F.lit(0).cast("long").alias("print"), "text").mapInArrow(_signer(n, percent, np.zeros(2 * BUCKETS, np.int64), whole=True), SIGNATURE)
-    tokens = materialize(signed.select(F.col("doc_id").alias("row"), F.col("n_shingles").alias("size"), F.explode("prefix").alias("token")), "all-tokens")
+def _placed(tokens: DataFrame, of: list[str], size: str) -> DataFrame:
+    """Tokens that several sets have, with ``listed`` (how many) and ``place`` in their set, sorted from rare to frequent.
+
+    ``of`` names the columns that tell sets apart, and ``size`` the one with their size.
+    """
     lists = tokens.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
     tokens = spread_join(tokens, lists, "token", hot_keys(lists, "token", "listed", tokens.count()), "row")
-    of_row = Window.partitionBy("row")
-    place = F.row_number().over(of_row.orderBy("listed", "token")) + F.col("size") - F.count("*").over(of_row)  # behind those in no list
+    of_set = Window.partitionBy(*of)
+    behind = F.col(size) - F.count("*").over(of_set)  # those in no list come first
+    return tokens.withColumn("place", F.row_number().over(of_set.orderBy("listed", "token")) + behind)
+
+
+def _changes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """How the rows of each token's list differ from one of them, the list's ``hub``: the tokens that only one of both has."""
+    hubs = members.groupBy("token").agg(F.max(F.struct("weight", "row"))["row"].alias("hub"))
+    pairs = materialize(members.join(hubs, "token").where("row <> hub").select("row", "hub").distinct(), "crowds")
+    followers = pairs.groupBy("hub").agg(F.count("*").alias("rows"))
+    of_hub = sets.select(F.col("row").alias("hub"), F.col("size").alias("hub_size"), F.col("part").alias("hub_part"), F.col("tokens").alias("hub_tokens"))
+    both = spread_join(pairs.join(sets, "row"), of_hub, "hub", hot_keys(followers, "hub", "rows", pairs.count()), "row")
+    changes = F.concat(F.array_except("tokens", "hub_tokens"), F.array_except("hub_tokens", "tokens"))
+    return materialize(both.select("row", "size", "part", "hub", "hub_size", "hub_part", changes.alias("changes")).withColumn("changed", F.size("changes")), "changes")
+
+
+def _crowd_candidates(texts: DataFrame, joined: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (``src``, ``dst``) of ``texts`` from different groups that may be alike, where many texts are nearly so.
+
+    Prefixes sorted by exact counts leave lists of texts that have almost everything in common. Each text of such a
+    list is described by its changes against the list's hub. Two texts differ in what only one of both changed, so
+    they are alike if both are close to the hub (and linked to it), or if they share a good part of their changes.
+    The latter is a similarity join again, over small sets that are mostly different.
+    """
+    signed = texts.select(F.col("row").alias("doc_id"), F.lit(0).cast("long").alias("print"), "text").mapInArrow(_signer(n, percent, np.zeros(2 * BUCKETS, np.int64), whole=True), SIGNATURE)
+    sets = signed.select(F.col("doc_id").alias("row"), F.col("n_shingles").alias("size"), F.col("prefix").alias("tokens"))
+    sets = materialize(sets.join(joined, "row", "left").withColumn("part", F.coalesce("component", "row")).drop("component"), "whole-sets")
+    tokens = _placed(sets.select("row", "size", "part", F.explode("tokens").alias("token")), ["row"], "size")
     base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    return tokens.withColumn("place", place).where(F.col("place") <= base).select("row", "size", F.lit(1).cast("long").alias("matches"), "token")
+    tokens = tokens.withColumn("weight", F.sum("listed").over(Window.partitionBy("row"))).where(F.col("place") <= base).drop("listed", "place")
+    lists = tokens.groupBy("token").agg((F.count("*") > CROWD).alias("long"))
+    tokens = materialize(tokens.join(lists, "token").withColumn("spare", F.count_if("long").over(Window.partitionBy("row"))), "sorted-anew")
+    few = _candidates(tokens.where("not long").select("row", "size", "part", "token", "spare", F.lit(1).cast("long").alias("matches")), percent)
+
+    # Of two sets with x and y tokens, alike ones differ in (x + y) * apart tokens at most.
+    apart = (100 - percent) / (100 + percent)
+    changes = _changes(tokens.where("long"), sets)
+    near_hub = F.col("changed") * (100 + percent) <= (F.col("size") + F.col("hub_size")) * (100 - percent)
+    to_hub = changes.where(near_hub).where("part <> hub_part").select(F.greatest("row", "hub").alias("src"), F.least("row", "hub").alias("dst"))
+    changes = changes.withColumn("part", F.when(near_hub, F.col("hub_part")).otherwise(F.col("part")))
+    changes = changes.select("row", "size", "part", "hub", "hub_size", "changed", F.explode("changes").alias("token")).withColumn("token", F.xxhash64("hub", "token"))
+    changes = _placed(changes, ["row", "hub"], "changed")
+
+    # How far down its changes a text must look depends on how many its partner has, so lists are kept by both numbers, in steps.
+    def step(changed: Column) -> Column:
+        return F.floor(F.log(F.greatest(changed, F.lit(0)) + F.col("hub_size")) / math.log1p(max(100 - percent, 1) / percent / STEPS))
+
+    reach = F.ceil(F.col("size") * (100 - percent) / percent)
+    most = F.col("changed") + reach - 2 * (F.col("place") - 1)
+    changes = changes.where((F.col("place") - 1 <= reach) & (most >= 0)).withColumn("own", step(F.col("changed")))
+    changes = changes.withColumn("other", F.explode(F.sequence(step(F.col("changed") - reach), step(most))))
+    changes = changes.withColumn("token", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")))
+    changes = _open_lists(changes.select("row", "size", "part", "token", "changed", "place", "own", "other"))
+    more = F.col("a.changed") - F.col("b.changed")
+    differ = (F.col("a.size") + F.col("b.size")) * apart + 1e-6
+    near = (F.col("a.own") == F.col("b.other")) & (F.col("a.other") == F.col("b.own"))
+    near &= (2 * (F.col("a.place") - 1) <= more + differ) & (2 * (F.col("b.place") - 1) <= differ - more)
+    return few.union(to_hub).union(_across(changes, near))
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,6 +237,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     3. In each token's list, all sets are compared with the one that has most in common with others. A large group of copies is linked by that.
     4. Then only sets that aren't in one group yet are compared, so pairs within a group are never listed. Sets in
        long lists are first sorted anew by exact counts: what copies have in common moves back, their edits come first.
+       Where that leaves long lists, sets are compared by how they differ from one set of the list.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (smallest identifier reachable by
     links, its own included) and ``print``. Null and empty texts have an empty set and no link. A null identifier is
@@ -211,14 +278,11 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     if joined.count() <= BROADCAST_ROWS:
         joined = F.broadcast(joined)
 
-    def with_parts(tokens: DataFrame) -> DataFrame:
-        return tokens.join(joined, "row", "left").withColumn("part", F.coalesce("component", "row")).drop("component")
-
     # Alike sets that share a short list are found there; all others stand together in long lists only.
     short = tokens.where(F.col("listed") <= CROWD)
     crowds = rows.where("crowded").select("row")
-    anew = _sorted_anew(texts_of(slim, sets, crowds), n, percent).withColumn("spare", F.lit(0))
-    pairs = _candidates(with_parts(short), percent).union(_candidates(with_parts(anew), percent)).distinct()
+    short = short.join(joined, "row", "left").withColumn("part", F.coalesce("component", "row")).drop("component")
+    pairs = _candidates(short, percent).union(_crowd_candidates(texts_of(slim, sets, crowds), joined, n, percent)).distinct()
     pairs = materialize(pairs.join(stars, ["src", "dst"], "left_anti"), "pairs")
     links = links.union(_compared(slim, sets, pairs, n, percent))
     labels = materialize(_labels(links), "labels")
