@@ -194,7 +194,8 @@ def _crowd_candidates(texts: DataFrame, joined: DataFrame, n: int, percent: int)
     sets = materialize(sets.join(joined, "row", "left").withColumn("part", F.coalesce("component", "row")).drop("component"), "whole-sets")
     tokens = _placed(sets.select("row", "size", "part", F.explode("tokens").alias("token")), ["row"], "size")
     base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    tokens = tokens.withColumn("weight", F.sum("listed").over(Window.partitionBy("row"))).where(F.col("place") <= base).drop("listed", "place")
+    tokens = tokens.withColumn("weight", F.sum("listed").over(Window.partitionBy("row"))).where(F.col("place") <= base)
+    tokens = materialize(tokens.drop("listed", "place"), "rarest")
     lists = tokens.groupBy("token").agg((F.count("*") > CROWD).alias("long"))
     tokens = materialize(tokens.join(lists, "token").withColumn("spare", F.count_if("long").over(Window.partitionBy("row"))), "sorted-anew")
     few = _candidates(tokens.where("not long").select("row", "size", "part", "token", "spare", F.lit(1).cast("long").alias("matches")), percent)
@@ -206,7 +207,7 @@ def _crowd_candidates(texts: DataFrame, joined: DataFrame, n: int, percent: int)
     to_hub = changes.where(near_hub).where("part <> hub_part").select(F.greatest("row", "hub").alias("src"), F.least("row", "hub").alias("dst"))
     changes = changes.withColumn("part", F.when(near_hub, F.col("hub_part")).otherwise(F.col("part")))
     changes = changes.select("row", "size", "part", "hub", "hub_size", "changed", F.explode("changes").alias("token")).withColumn("token", F.xxhash64("hub", "token"))
-    changes = _placed(changes, ["row", "hub"], "changed")
+    changes = materialize(_placed(changes, ["row", "hub"], "changed").drop("listed"), "placed")
 
     # How far down its changes a text must look depends on how many its partner has, so lists are kept by both numbers, in steps.
     def step(changed: Column) -> Column:
