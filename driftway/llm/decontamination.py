@@ -16,20 +16,25 @@ SEED = 3  # words of an n-gram that makes a text a candidate
 ALIKE = 0.5  # alignment score from which a passage counts, as a share of the item's words
 LEAST_WORDS = 8  # shorter items say too little to be recognised
 BLOCK_WORDS = 1_000_000  # of test items that are held against all texts at once
+AT_ONCE = 1_000_000  # seeds found, or words of passages, that are looked at together
 
 
 @dataclass
 class Items:
-    """Test items and their seeds: ``seeds`` is sorted; ``item`` and ``place`` say where each one stands."""
+    """Test items, their words and their seeds.
+
+    ``seeds`` is sorted; ``item`` and ``place`` say where each one stands. ``vocabulary`` holds each different word
+    once, and ``held`` is sorted and says which item has which: item * len(vocabulary) + word.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
+    length: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
-
-    def keep(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.seeds[chosen], self.item[chosen], self.place[chosen])
+    vocabulary: np.ndarray
+    held: np.ndarray
 
 
 def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Items]:
@@ -54,42 +59,32 @@ def _indexed(ids: list, words: list[np.ndarray]) -> Items:
     item, place = np.repeat(np.arange(len(ids)), [len(g) for g in grams]), np.concatenate([np.arange(len(g)) for g in grams])
     seeds = np.concatenate(grams)
     order = np.argsort(seeds, kind="stable")
-    return Items(np.array(ids, object), words, seeds[order], item[order], place[order])
+    length = np.array([len(w) for w in words])
+    vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
+    held = np.unique(np.repeat(np.arange(len(ids)), length) * len(vocabulary) + word)
+    return Items(np.array(ids, object), words, length, seeds[order], item[order], place[order], vocabulary, held)
 
 
-def _hits(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, place in the text, first entry of ``seeds``) of each seed found, with all words and each text's first word."""
-    words = split_words(lower_ascii(data), offsets, NOT_WORD)
-    prints, text = words.fingerprints(), words.text_of()
-    grams = ngram_fingerprints(prints, SEED)
-    first = np.minimum(np.searchsorted(seeds, grams), max(len(seeds) - 1, 0))
-    at = np.flatnonzero((seeds[first] == grams) & (text[:len(grams)] == text[SEED - 1:])) if len(seeds) and len(grams) else np.zeros(0, np.int64)
-    return text[at], at, first[at] if len(at) else at, prints, words.first
+def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The first place of each value in ``among``, which is sorted; -1 where it isn't there."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
 
 
-def rare_seeds(docs: DataFrame, items: Items, text_col: str = "text") -> Items:
-    """``items`` without the seeds that are common speech.
+def _pieces(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive runs of entries whose sizes add up to about ``most``."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=-1))
+    yield from map(slice, edges, np.r_[edges[1:], len(sizes)])
 
-    Seeds are counted over all texts. One is common if it occurs much more often than its item's seeds usually do:
-    a test item that was copied very often keeps its seeds, since all of them are frequent.
-    """
-    seeds = docs.sparkSession.sparkContext.broadcast(items.seeds)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.value), np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch["text"]):
-                total += np.bincount(_hits(data, offsets, seeds.value)[2], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["seed", "times"])
-
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    times = np.zeros(len(items.seeds), np.int64)
-    for r in texts.mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times")).collect():
-        times[r["seed"]] = r["times"]
-    times = times[np.searchsorted(items.seeds, items.seeds)]  # equal seeds are counted at the first of them
-    usual = np.array([np.median(times[items.item == i]) for i in range(len(items.ids))])
-    return items.keep(times <= 10 * usual[items.item] + 10)
+def _next_row(row: np.ndarray, passage: np.ndarray, word: int, least: int) -> np.ndarray:
+    """Scores of the alignments that end at each place of the passage, after one more word of the item."""
+    steps = np.arange(len(row))
+    new = np.maximum(row - 1, least)
+    new[1:] = np.maximum(new[1:], row[:-1] + np.where(passage == word, 1, -1))
+    return np.maximum.accumulate(new + steps) - steps  # words added to the passage
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -97,58 +92,106 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
 
     Equal words score 1; a changed, missing or added word costs 1.
     """
-    steps = np.arange(len(passage) + 1)
     row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
     for word in item:
-        new = np.zeros_like(row)
-        new[1:] = np.maximum(np.maximum(row[:-1] + np.where(passage == word, 1, -1), row[1:] - 1), 0)
-        row = np.maximum.accumulate(new + steps) - steps  # words added to the passage
+        row = _next_row(row, passage, word, 0)
         if row.max() > best:
             best, end = int(row.max()), int(row.argmax())
     return best, end
 
 
+def align_whole(passage: np.ndarray, item: np.ndarray) -> int:
+    """The best score of an alignment that takes in the whole item; words that the passage lacks cost 1 each."""
+    row = np.zeros(len(passage) + 1, np.int64)
+    for word in item:
+        row = _next_row(row, passage, word, -len(item))
+    return int(row.max())
+
+
+def _reachable(known: np.ndarray, items: Items, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The most that the words from ``start`` to ``stop`` can score against each item.
+
+    A word that the item lacks costs 1 in any alignment, and every other word scores 1 at most. So no alignment
+    scores more than the best run of words counted in this way.
+    """
+    size = stop - start + 1  # with an empty place ahead of the first word
+    low = np.cumsum(size) - size
+    which = np.repeat(np.arange(len(size)), size)
+    word = known[start[which] + np.arange(len(which)) - low[which] - 1]
+    gain, at = np.full(len(which), -1), np.flatnonzero(word >= 0)
+    gain[at[_find(item[which[at]] * len(items.vocabulary) + word[at], items.held) >= 0]] = 1
+    gain[low] = 0
+    total = np.cumsum(gain) - which * (2 * len(which) + 1)  # below all totals of the passage before
+    return np.maximum.reduceat(total - np.minimum.accumulate(total), low)
+
+
+def _candidates(text: np.ndarray, at: np.ndarray, entry: np.ndarray, first: np.ndarray, items: Items) -> tuple[np.ndarray, ...]:
+    """(text, item, first word, last word + 1) of the passages that the seeds found point to."""
+    many = np.searchsorted(items.seeds, items.seeds[entry], "right") - entry
+    entry = np.repeat(entry, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    text, item, begins = np.repeat(text, many), items.item[entry], np.repeat(at, many) - items.place[entry]
+    order = np.lexsort((begins, item, text))
+    text, item, begins = text[order], item[order], begins[order]
+    length = items.length[item]
+    spare = length - np.ceil(least_score(length)).astype(int)  # words that an alignment can add and still score enough
+    # Seeds that point to nearly the same passage belong to one candidate.
+    new = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > spare[1:])]
+    a, b = np.flatnonzero(new), np.flatnonzero(np.r_[new[1:], True])
+    return text[a], item[a], np.maximum(first[text[a]], begins[a] - spare[a]), np.minimum(first[text[a] + 1], begins[b] + length[a] + spare[a])
+
+
+def least_score(length: np.ndarray) -> np.ndarray:
+    """The score under which no passage of an item of so many words counts."""
+    return ALIKE * length
+
+
+def holds(score: int, passage: np.ndarray, item: np.ndarray) -> bool:
+    """Whether a passage with this local score counts.
+
+    A few words in a row can be common speech. With a score under LEAST_WORDS, the passage must resemble the whole item.
+    """
+    least = least_score(len(item))
+    return score >= least and (score >= LEAST_WORDS or align_whole(passage, item) >= least)
+
+
 def find_passages(column: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
     """(row, item, score, first word, last word) of the best passage of each item in each text."""
     for low, _, data, offsets in text_chunks(column):
-        text, at, entry, prints, first = _hits(data, offsets, items.seeds)
+        words = split_words(lower_ascii(data), offsets, NOT_WORD)
+        prints, text, first = words.fingerprints(), words.text_of(), words.first
+        entry = _find(ngram_fingerprints(prints, SEED), items.seeds)
+        at = np.flatnonzero((entry >= 0) & (text[:len(entry)] == text[SEED - 1:][:len(entry)]))
         if not len(at):
             continue
-        many = np.searchsorted(items.seeds, items.seeds[entry], "right") - entry
-        entry = np.repeat(entry, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        text, at = np.repeat(text, many), np.repeat(at, many)
-        item, begins = items.item[entry], at - items.place[entry]
-        order = np.lexsort((begins, item, text))
-        text, item, begins = text[order], item[order], begins[order]
-        length = np.array([len(w) for w in items.words])[item]
-        # Seeds that point to nearly the same passage belong to one candidate.
-        new = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > length[1:] // 2)]
-        edges = np.flatnonzero(np.r_[new, True])
+        known, entry = _find(prints, items.vocabulary), entry[at]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for a, b in zip(edges[:-1], edges[1:]):
-            t, i, n = int(text[a]), int(item[a]), int(length[a])
-            start, stop = max(first[t], begins[a] - n // 2), min(first[t + 1], begins[b - 1] + n + n // 2)
-            passage = prints[start:stop]
-            score, end = align(passage, items.words[i])
-            if score >= ALIKE * n and score / n > best.get((t, i), (0,))[0]:
-                _, back = align(passage[:end][::-1], items.words[i][::-1])
-                best[t, i] = score / n, int(start + end - back - first[t]), int(start + end - 1 - first[t])
-        for (t, i), found in best.items():
-            yield low + t, i, *found
+        for hits in _pieces(np.searchsorted(items.seeds, items.seeds[entry], "right") - entry, AT_ONCE):
+            found = _candidates(text[at[hits]], at[hits], entry[hits], first, items)
+            for part in _pieces(found[3] - found[2], AT_ONCE):
+                of, item, start, stop = (x[part] for x in found)
+                for c in np.flatnonzero(_reachable(known, items, item, start, stop) >= least_score(items.length[item])):
+                    t, i, passage = int(of[c]), int(item[c]), prints[start[c]:stop[c]]
+                    score, end = align(passage, items.words[i])
+                    share = score / len(items.words[i])
+                    if share > best.get((t, i), (0,))[0] and holds(score, passage, items.words[i]):
+                        _, back = align(passage[:end][::-1], items.words[i][::-1])
+                        best[t, i] = share, int(start[c] + end - back - first[t]), int(start[c] + end - 1 - first[t])
+        for (t, i), passage in best.items():
+            yield low + t, i, *passage
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """One row for each text and test item of which it holds a passage: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
 
-    Rare n-grams of the items lead to the texts, and an alignment of the words there scores how much of the item
-    they hold. The items are held against all texts block by block. Words are runs of letters and digits with A-Z
+    N-grams of the items lead to the texts, and an alignment of the words there scores how much of the item they
+    hold. The items are held against all texts block by block. Words are runs of letters and digits with A-Z
     lower-cased. Null and empty texts hold nothing; repeated rows and items give repeated results.
     """
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = f"doc_id long, {item_col} {items.schema[item_col].dataType.simpleString()}, score double, first_word long, last_word long"
     found = None
     for block in item_blocks(items, item_col, text_col):
-        index = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, block, text_col))
+        index = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -166,7 +209,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_c
     """``docs`` without the texts that hold a passage of a test item (see ``leaked_items``), all columns unchanged."""
     kept = docs
     for block in item_blocks(items, item_col, text_col):
-        index = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, block, text_col))
+        index = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -55,6 +55,21 @@ def test_edited_passages_and_odd_texts(spark):
     assert leaked_items(docs, items.limit(0)).count() == 0 and leaked_items(docs.limit(0), items).count() == 0
 
 
+def test_edited_item_that_was_copied_often(spark):
+    item = shuffled_words(40, 1)
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item))
+    docs = documents(spark, [(i, " ".join([*shuffled_words(30, 50 + i), edited])) for i in range(30)])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in leaked_items(docs, items).collect()) == list(range(30))
+    assert drop_leaks(docs, items).count() == 0
+
+
+def test_common_speech_is_no_passage(spark):
+    items = spark.createDataFrame([(7, "what is the name of the longest river in europe")], "item_id long, text string")
+    docs = documents(spark, [(1, "she asked what is the name of your dog"), (2, "so what is the name of the largest river in europe then")])
+    assert [r["doc_id"] for r in leaked_items(docs, items).collect()] == [2]
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = documents(spark, ODD)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
