@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftway.llm.words import NOT_WORD, lower_ascii, ngram_fingerprints, split_words, text_chunks
+from driftway.llm.words import NOT_WORD, Words, lower_ascii, ngram_fingerprints, split_words, text_chunks
 
 SEED = 3  # words of an n-gram that makes a text a candidate
 ALIKE = 0.5  # alignment score from which a passage counts, as a share of the item's words
-LEAST_WORDS = 8  # shorter items say too little to be recognised
+LEAST_WORDS = 8  # shorter items are only recognised word for word
 BLOCK_WORDS = 1_000_000  # of test items that are held against all texts at once
 AT_ONCE = 1_000_000  # seeds found, or words of passages, that are looked at together
 
@@ -24,7 +24,8 @@ class Items:
     """Test items, their words and their seeds.
 
     ``seeds`` is sorted; ``item`` and ``place`` say where each one stands. ``vocabulary`` holds each different word
-    once, and ``held`` is sorted and says which item has which: item * len(vocabulary) + word.
+    once, and ``held`` is sorted and says which item has which: item * len(vocabulary) + word. Items under LEAST_WORDS
+    words have no seeds. ``short`` has, by their number of words, the sorted fingerprints of whole items and the items.
     """
 
     ids: np.ndarray
@@ -35,15 +36,20 @@ class Items:
     place: np.ndarray
     vocabulary: np.ndarray
     held: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
+    return split_words(lower_ascii(data), offsets, NOT_WORD, unspaced=True)
 
 
 def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Items]:
-    """The test items in blocks of bounded size; null texts and those under LEAST_WORDS words are left out."""
+    """The test items in blocks of bounded size; null texts and those without any word are left out."""
     ids, words, size = [], [], 0
     for row in items.select(id_col, F.col(text_col).cast("string")).where(F.col(text_col).isNotNull()).toLocalIterator():
         data = np.frombuffer(row[1].encode(), np.uint8)
-        found = split_words(lower_ascii(data), np.array([0, len(data)]), NOT_WORD).fingerprints() if len(data) else np.zeros(0, np.uint64)
-        if len(found) >= LEAST_WORDS:
+        found = _split(data, np.array([0, len(data)])).fingerprints() if len(data) else np.zeros(0, np.uint64)
+        if len(found):
             ids.append(row[0])
             words.append(found)
             size += len(found)
@@ -55,14 +61,19 @@ def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text
 
 
 def _indexed(ids: list, words: list[np.ndarray]) -> Items:
-    grams = [ngram_fingerprints(w, SEED) for w in words]
+    grams = [ngram_fingerprints(w if len(w) >= LEAST_WORDS else w[:0], SEED) for w in words]
     item, place = np.repeat(np.arange(len(ids)), [len(g) for g in grams]), np.concatenate([np.arange(len(g)) for g in grams])
     seeds = np.concatenate(grams)
     order = np.argsort(seeds, kind="stable")
     length = np.array([len(w) for w in words])
     vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
     held = np.unique(np.repeat(np.arange(len(ids)), length) * len(vocabulary) + word)
-    return Items(np.array(ids, object), words, length, seeds[order], item[order], place[order], vocabulary, held)
+    short = {}
+    for n in np.unique(length[length < LEAST_WORDS]).tolist():
+        those = np.flatnonzero(length == n)
+        whole = np.concatenate([ngram_fingerprints(words[i], n) for i in those])
+        short[n] = np.sort(whole), those[np.argsort(whole, kind="stable")]
+    return Items(np.array(ids, object), words, length, seeds[order], item[order], place[order], vocabulary, held, short)
 
 
 def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -154,17 +165,27 @@ def holds(score: int, passage: np.ndarray, item: np.ndarray) -> bool:
     return score >= least and (score >= LEAST_WORDS or align_whole(passage, item) >= least)
 
 
+def _hits(prints: np.ndarray, text: np.ndarray, n: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, first entry of ``among``) of each n-gram found; none crosses from one text into the next."""
+    entry = _find(ngram_fingerprints(prints, n), among)
+    at = np.flatnonzero((entry >= 0) & (text[:len(entry)] == text[n - 1:][:len(entry)]))
+    return at, entry[at]
+
+
 def find_passages(column: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
     """(row, item, score, first word, last word) of the best passage of each item in each text."""
     for low, _, data, offsets in text_chunks(column):
-        words = split_words(lower_ascii(data), offsets, NOT_WORD)
+        words = _split(data, offsets)
         prints, text, first = words.fingerprints(), words.text_of(), words.first
-        entry = _find(ngram_fingerprints(prints, SEED), items.seeds)
-        at = np.flatnonzero((entry >= 0) & (text[:len(entry)] == text[SEED - 1:][:len(entry)]))
-        if not len(at):
-            continue
-        known, entry = _find(prints, items.vocabulary), entry[at]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for n, (whole, owner) in items.short.items():
+            at, entry = _hits(prints, text, n, whole)
+            for c in np.unique(text[at] * len(whole) + entry, return_index=True)[1]:
+                t, begin = int(text[at[c]]), int(at[c] - first[text[at[c]]])
+                for i in owner[entry[c]:np.searchsorted(whole, whole[entry[c]], "right")]:
+                    best[t, int(i)] = 1.0, begin, begin + n - 1
+        at, entry = _hits(prints, text, SEED, items.seeds)
+        known = _find(prints, items.vocabulary) if len(at) else at
         for hits in _pieces(np.searchsorted(items.seeds, items.seeds[entry], "right") - entry, AT_ONCE):
             found = _candidates(text[at[hits]], at[hits], entry[hits], first, items)
             for part in _pieces(found[3] - found[2], AT_ONCE):
@@ -185,7 +206,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     N-grams of the items lead to the texts, and an alignment of the words there scores how much of the item they
     hold. The items are held against all texts block by block. Words are runs of letters and digits with A-Z
-    lower-cased. Null and empty texts hold nothing; repeated rows and items give repeated results.
+    lower-cased; in scripts written without spaces, each character is a word. Items under LEAST_WORDS words are found
+    word for word, so one of a single word is found wherever that word stands. Null and empty texts hold nothing; repeated rows and items give repeated results.
     """
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = f"doc_id long, {item_col} {items.schema[item_col].dataType.simpleString()}, score double, first_word long, last_word long"

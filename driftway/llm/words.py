@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,11 @@ NOT_WORD = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 PIECE_BYTES = 1 << 20  # bytes hashed at once; a longer word is one piece
 CHUNK_BYTES = 1 << 20  # text handled at once by callers; a longer text is one chunk
 
+# Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Tai, Javanese, Chinese and Japanese.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3041, 0x312F),
+            (0x31A0, 0x31FF), (0x3400, 0x9FFF), (0xA980, 0xA9DF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x20000)]
+_SIGN, _ALONE = 1, 2
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_CODES = np.random.RandomState(11).randint(1, 1 << 62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,12 +78,44 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES) -> Words:
-    """Maximal runs of bytes that are not separators; a word never crosses from one text into the next."""
+@cache
+def _kinds() -> np.ndarray:
+    """_SIGN, _ALONE or 0 by code point; the last entry stands for all further ones, which are Chinese."""
+    kinds = np.zeros(0x20001, np.uint8)
+    for low, high in UNSPACED:
+        kinds[low:high + 1] = _ALONE
+    kinds[[i for i in range(128, 0x20000) if unicodedata.category(chr(i))[0] in "PSZ" or i in (0x200B, 0xFEFF)]] = _SIGN
+    return kinds
+
+
+def _beyond_ascii(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, last byte and kind of each character beyond ASCII."""
+    start = np.flatnonzero(data >= 0xC0)
+    lead = data[start].astype(np.int64)
+    more = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x3F >> more)
+    for i in (1, 2, 3):
+        code = np.where(i <= more, code << 6 | data[np.minimum(start + i, len(data) - 1)] & 0x3F, code)
+    return start, np.minimum(start + more, len(data) - 1), _kinds()[np.minimum(code, 0x20000)]
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, unspaced: bool = False) -> Words:
+    """Maximal runs of bytes that are not separators; a word never crosses from one text into the next.
+
+    With ``unspaced``, each character of a script written without spaces is a word, and signs beyond ASCII separate words too.
+    """
     inside = ~separators[data]
+    if unspaced:
+        start, last, kind = _beyond_ascii(data)
+        for i in range(4):
+            inside[np.minimum(start + i, last)[kind == _SIGN]] = False
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
+    if unspaced:
+        start, last = start[kind == _ALONE], last[kind == _ALONE]
+        before, after = start[start > 0] - 1, last[last < len(data) - 1] + 1
+        begins[start], ends[last], ends[before], begins[after] = True, True, inside[before], inside[after]
     filled = offsets[:-1][np.diff(offsets) > 0]
     begins[filled] = inside[filled]
     lasts = offsets[1:][np.diff(offsets) > 0] - 1

@@ -70,6 +70,16 @@ def test_common_speech_is_no_passage(spark):
     assert [r["doc_id"] for r in leaked_items(docs, items).collect()] == [2]
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = ["Who wrote Hamlet?", "Zebra!", "中国的首都是哪里？", "日本で一番高い山の名前は何ですか。", "เมืองหลวงของประเทศไทยคือเมืองอะไร", "Qui a écrit « Candide » ?", "?!"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    around = " ".join(shuffled_words(20, 3))
+    docs = [(i, f"{around} {t} {around}") for i, t in enumerate(texts)]
+    docs += [(10, "who wrote about hamlet"), (11, "zebras who wrote"), (12, "问题：中国的首都是哪里，答案是北京"), (13, "昨日は日本で一番高い山の名は何ですかと聞いた"), (14, "hamlet? who wrote")]
+    found = {(r["doc_id"], r["item_id"]) for r in leaked_items(documents(spark, docs), items).collect()}
+    assert found == {(i, i) for i in range(6)} | {(12, 2), (13, 3)}
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = documents(spark, ODD)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
