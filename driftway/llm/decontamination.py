@@ -15,6 +15,7 @@ from driftway.llm.words import NOT_WORD, Words, lower_ascii, ngram_fingerprints,
 SEED = 3  # words of an n-gram that makes a text a candidate
 ALIKE = 0.5  # alignment score from which a passage counts, as a share of the item's words
 LEAST_WORDS = 8  # shorter items are only recognised word for word
+PASSAGE_WORDS = 13  # alignment score from which a passage counts, however long the item is: hardly ever common speech
 BLOCK_WORDS = 1_000_000  # of test items that are held against all texts at once
 AT_ONCE = 1_000_000  # seeds found, or words of passages, that are looked at together
 
@@ -153,7 +154,7 @@ def _candidates(text: np.ndarray, at: np.ndarray, entry: np.ndarray, first: np.n
 
 def least_score(length: np.ndarray) -> np.ndarray:
     """The score under which no passage of an item of so many words counts."""
-    return ALIKE * length
+    return np.minimum(ALIKE * length, PASSAGE_WORDS)
 
 
 def holds(score: int, passage: np.ndarray, item: np.ndarray) -> bool:

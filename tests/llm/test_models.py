@@ -80,6 +80,15 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert found == {(i, i) for i in range(6)} | {(12, 2), (13, 3)}
 
 
+def test_parts_of_long_items(spark):
+    long, middle = shuffled_words(500, 1), shuffled_words(59, 2)
+    items = spark.createDataFrame([(7, " ".join(long)), (8, " ".join(middle))], "item_id long, text string")
+    parts = [long[200:440], middle[10:39], long[:10]]
+    docs = documents(spark, [(i, " ".join([*shuffled_words(50, 10 + i), *part, *shuffled_words(50, 20 + i)])) for i, part in enumerate(parts)])
+    found = {(r["doc_id"], r["item_id"]): (r["first_word"], r["last_word"]) for r in leaked_items(docs, items).collect()}
+    assert found == {(0, 7): (50, 289), (1, 8): (50, 78)}
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = documents(spark, ODD)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
