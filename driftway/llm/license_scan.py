@@ -26,6 +26,16 @@ NOTICES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "public-domain": "This work has been released into the public domain",
 }
+# Words that name the license: a block without them states another one, however alike the wording. The notices that
+# name none are known by their wording alone.
+NAMES = {
+    "apache": "apache",
+    "cc-by": "creative commons attribution",
+    "gpl": "gnu general",
+    "mit-name": "mit",
+    "mpl": "mozilla",
+    "public-domain": "public domain",
+}
 CONTAINED = 0.8  # share of a notice's different words that a block must hold
 BLOCK = 32  # a block is so many words and as many before them, so any BLOCK words in a row lie in one block
 
@@ -49,10 +59,11 @@ def _phrase_starts(spelled: Column, phrase: str) -> Column:
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, contained: float = CONTAINED,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  names: Mapping[str, str] = NAMES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``n_words``, the places of the phrases, ``base_labels``, ``labels`` and ``score``.
 
-    A notice is found where a block of the text holds at least ``contained`` of its different words. To find every
+    A notice is found where a block of the text holds at least ``contained`` of its different words, and all words
+    that ``names`` has for its label. To find every
     such block without comparing all of them, each notice's words are sorted by how many documents have them,
     rarest first. A matching block must hold one of the first few (the prefix), must be long enough, and its first
     shared word must leave enough words after it to reach the threshold. Only then are the words counted.
@@ -73,8 +84,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     for label, words in parts.items():
         words.sort(key=lambda w: (frequency.get(w, 0), w))
         need = math.ceil(contained * len(words) - 1e-9)
-        entries += [(w, label, i, len(words), need, words) for i, w in enumerate(words[:len(words) - need + 1])]
-    index = docs.sparkSession.createDataFrame(entries, "word string, label string, place int, n int, need int, words array<string>")
+        entries += [(w, label, i, len(words), need, words, _words_of(names.get(label, ""))) for i, w in enumerate(words[:len(words) - need + 1])]
+    index = docs.sparkSession.createDataFrame(entries, "word string, label string, place int, n int, need int, words array<string>, names array<string>")
     rare = sorted({e[0] for e in entries})
 
     words = F.slice(F.col("all_words"), 2, F.greatest(F.size("all_words") - 2, F.lit(0)))
@@ -94,7 +105,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     probe = block.select("row", "block", "held", F.explode("held").alias("word")).join(F.broadcast(index), "word")
     shared = F.size(F.array_intersect("held", "words"))
     first = probe.where((F.size("held") >= F.col("need")) & (F.col("n") - F.col("place") >= F.col("need")))
-    matches = first.withColumn("shared", shared).where("shared >= need").groupBy("row").agg(
+    matches = first.withColumn("shared", shared).where((F.col("shared") >= F.col("need")) & (F.size(F.array_except("names", "held")) == 0)).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max(F.col("shared") / F.col("n")).alias("share"))
 
     none = F.array().cast("array<string>")

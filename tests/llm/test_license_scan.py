@@ -37,3 +37,11 @@ def test_odd_texts_and_every_notice(spark):
     labels = {r["doc_id"]: r["labels"].split(",") for r in got}
     assert all(label in labels[100 + i] for i, label in enumerate(NOTICES))
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_short_notices_need_the_name_of_the_license(spark):
+    rows = [(1, "Licensed under the GNU General Public License, version 2.0", "gpl"), (2, "Released under the Apache License", ""),
+            (3, "Licensed under the Apache License, Version 2.0", "apache"), (4, "Released under the MIT License", "mit-name"),
+            (5, "Licensed under the Mozilla Public License, version 2.0", "")]
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(spark, [r[:2] for r in rows])).collect()}
+    assert got == {i: label for i, _, label in rows}
