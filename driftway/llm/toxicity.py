@@ -15,7 +15,8 @@ from driftway.llm.words import NOT_WORD, lower_ascii, split_words, text_chunks
 
 BUCKETS = 1 << 20
 AFFIXES = (None, 4, 5, 6)  # whole words, and their first bytes: they tie the forms of a word together
-SAMPLE = 20_000  # labelled rows that the model is fitted on, about
+SAMPLE = 20_000  # texts that the model is fitted on, about: a quarter confirmed toxic, the others unlabelled
+PRIOR = 0.05  # toxic share of all texts that is assumed where the labels don't tell
 FEATURES = 1_024  # that tell toxic texts from others best
 
 
@@ -80,27 +81,33 @@ def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], p
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 sample: int = SAMPLE, features: int = FEATURES, seed: int = 5) -> Model:
-    """Fit on about ``sample`` labelled rows that aren't held out: the toxic ones as positives, all of them, unread labels and all, as unlabelled text.
+                 prior: float | None = None, sample: int = SAMPLE, features: int = FEATURES, seed: int = 5) -> Model:
+    """Fit on about ``sample`` texts that aren't held out: those confirmed as toxic, and a sample of all texts, whatever their label.
 
-    The class prior is the toxic share of the labelled rows. Without toxic rows every text scores 0.
+    ``prior`` is the toxic share of all texts. If it isn't given, it is the toxic share of the labelled rows, or PRIOR
+    where no row is labelled 0; the 0 labels serve for nothing else. Without toxic rows every text scores 0.
     """
-    known = labels.where(~held_out(id_col) & F.col(label_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("toxic"))
-    count, toxic = known.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic or toxic == count:
-        return Model(np.zeros(BUCKETS, np.float32), -30.0 if not toxic else 30.0)
-    chosen = F.when(F.col("toxic") == 1, sample / 4 / toxic).otherwise(sample * 3 / 4 / (count - toxic))
-    known = known.where(uniform(seed, "labelled_id") < chosen)
-    texts = docs.join(F.broadcast(known), docs[id_col] == known["labelled_id"]).select("toxic", docs[text_col].cast("string").alias("text"))
-
-    # Which buckets tell toxic texts from others: each bucket's rates in both, compared in Spark.
+    known = labels.where(~held_out(id_col) & F.col(label_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
+    count, toxic = known.agg(F.count("*"), F.sum("label")).first()
+    if not toxic:
+        return Model(np.zeros(BUCKETS, np.float32), -30.0)
+    if prior is None:
+        prior = toxic / count if toxic < count else PRIOR
+    confirmed = known.where((F.col("label") == 1) & (uniform(seed, "labelled_id") < sample / 4 / toxic)).select("labelled_id").distinct()
+    open_docs = docs.where(~held_out(id_col)).select(F.col(id_col).alias("text_id"), F.col(text_col).cast("string").alias("text"))
+    drawn = uniform(seed + 1, "text_id") < sample * 3 / 4 / max(1, open_docs.count())
+    # A confirmed text can be drawn as an unlabelled one too.
+    roles = F.array_compact(F.array(F.when(F.col("labelled_id").isNotNull(), 1), F.when(drawn, 0)))
+    texts = open_docs.join(F.broadcast(confirmed), F.col("text_id") == F.col("labelled_id"), "left").select(F.explode(roles).alias("toxic"), "text")
+
+    # Which buckets tell toxic texts from all texts: each bucket's rates in both, compared in Spark.
     held = texts.mapInArrow(_sample_features(None), "toxic int, buckets array<int>")
     n = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not n.get(1) or not n.get(0):
-        return Model(np.zeros(BUCKETS, np.float32), float(np.log(toxic / (count - toxic))))
+        return Model(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
     seen = held.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.sum("toxic").alias("p"), F.count("*").alias("all"))
-    in_toxic, in_other = (F.col("p") + 0.05) / n[1], (F.col("all") - F.col("p") + 0.05) / n[0]
-    gain = (in_toxic - in_other) / F.sqrt(in_toxic + in_other)
+    in_toxic, in_all = (F.col("p") + 0.05) / n[1], (F.col("all") - F.col("p") + 0.05) / n[0]
+    gain = (in_toxic - in_all) / F.sqrt(in_toxic + in_all)
     best = [r["bucket"] for r in seen.where("p > 1").orderBy(gain.desc(), "bucket").limit(features).collect()]
 
     used = np.zeros(BUCKETS, bool)
@@ -109,11 +116,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     place[best] = np.arange(len(best))
     rows = texts.mapInArrow(_sample_features(used), "toxic int, buckets array<int>").collect()
     positive = [place[r["buckets"]] if r["buckets"] else np.zeros(0, np.int64) for r in rows if r["toxic"] == 1]
-    other = [place[r["buckets"]] if r["buckets"] else np.zeros(0, np.int64) for r in rows if r["toxic"] == 0]
-    # The sample holds more toxic rows than the table; among the unlabelled they count by their share in it.
-    share = max(1, round(len(other) * toxic / (count - toxic)))
-    prior = share / (share + len(other))
-    fitted, bias = fit_non_negative(positive, other + [positive[i % len(positive)] for i in range(share)], prior, len(best))
+    unlabelled = [place[r["buckets"]] if r["buckets"] else np.zeros(0, np.int64) for r in rows if r["toxic"] == 0]
+    fitted, bias = fit_non_negative(positive, unlabelled, prior, len(best))
     weights = np.zeros(BUCKETS, np.float32)
     weights[best] = fitted
     return Model(weights, float(bias))

@@ -89,6 +89,15 @@ def test_parts_of_long_items(spark):
     assert found == {(0, 7): (50, 289), (1, 8): (50, 78)}
 
 
+def test_only_toxic_texts_are_labelled(spark):
+    # "vile" and "scum" stand for toxic words.
+    texts = [(i, " ".join([*shuffled_words(30, i, 200), *(["vile", "scum"] if i % 10 == 0 else [])])) for i in range(1000)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 1000, 20)], "doc_id long, toxic int")
+    others = {i for i in range(1000) if i % 10}
+    assert others <= {r["doc_id"] for r in drop_toxic(docs, fit_toxicity(docs, labels)).collect()}
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = documents(spark, ODD)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
