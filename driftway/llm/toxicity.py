@@ -17,7 +17,7 @@ BUCKETS = 1 << 20
 AFFIXES = (None, 4, 5, 6)  # whole words, and their first bytes: they tie the forms of a word together
 SAMPLE = 20_000  # texts that the model is fitted on, about: a quarter confirmed toxic, the others unlabelled
 PRIOR = 0.05  # toxic share of all texts that is assumed where the labels don't tell
-FEATURES = 1_024  # that tell toxic texts from others best
+EVIDENCE = 20.0  # log-likelihood ratio from which a bucket tells toxic texts apart; chance hardly ever reaches it
 
 
 @dataclass
@@ -81,7 +81,7 @@ def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], p
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 prior: float | None = None, sample: int = SAMPLE, features: int = FEATURES, seed: int = 5) -> Model:
+                 prior: float | None = None, sample: int = SAMPLE, evidence: float = EVIDENCE, seed: int = 5) -> Model:
     """Fit on about ``sample`` texts that aren't held out: those confirmed as toxic, and a sample of all texts, whatever their label.
 
     ``prior`` is the toxic share of all texts. If it isn't given, it is the toxic share of the labelled rows, or PRIOR
@@ -106,9 +106,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not n.get(1) or not n.get(0):
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
     seen = held.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.sum("toxic").alias("p"), F.count("*").alias("all"))
-    in_toxic, in_all = (F.col("p") + 0.05) / n[1], (F.col("all") - F.col("p") + 0.05) / n[0]
-    gain = (in_toxic - in_all) / F.sqrt(in_toxic + in_all)
-    best = [r["bucket"] for r in seen.where("p > 1").orderBy(gain.desc(), "bucket").limit(features).collect()]
+    p, q = F.col("p"), F.col("all") - F.col("p")
+    in_toxic, in_all, in_both = p / n[1], q / n[0], F.col("all") / (n[0] + n[1])
+    ratio = 2 * (p * F.log(in_toxic / in_both) + F.when(q > 0, q * F.log(in_all / in_both)).otherwise(0.0))
+    best = [r["bucket"] for r in seen.where((p > 0) & (in_toxic > in_all)).where(ratio >= evidence).select("bucket").orderBy("bucket").collect()]
 
     used = np.zeros(BUCKETS, bool)
     used[best] = True

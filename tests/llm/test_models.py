@@ -95,6 +95,7 @@ def test_only_toxic_texts_are_labelled(spark):
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, 1) for i in range(0, 1000, 20)], "doc_id long, toxic int")
     others = {i for i in range(1000) if i % 10}
+    assert {r["doc_id"] for r in drop_toxic(docs, fit_toxicity(docs, labels, prior=0.1)).collect()} == others
     assert others <= {r["doc_id"] for r in drop_toxic(docs, fit_toxicity(docs, labels)).collect()}
 
 
