@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftway.llm.decontamination import leaked_items
 from driftway.llm.exact_copies import copy_groups
 from driftway.llm.language_id import document_languages, fit_languages
+from driftway.llm.lexical_search import search_texts
 from driftway.llm.license_scan import scan_licenses
 from driftway.llm.mixing import mix_sources
 from driftway.llm.near_copies import near_copy_groups
 from driftway.llm.quality import resample
 from driftway.llm.repeated_passages import cut_repeats
+from driftway.llm.token_alignment import aligned_tokens
+from driftway.llm.token_counts import token_counts
 from driftway.llm.toxicity import fit_toxicity, toxicity_scores
 from driftway.llm.url_filter import judge_urls
 
@@ -70,3 +75,19 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 50-word passages that an earlier one has."""
     return cut_repeats(_table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens aligned between a byte-level vocabulary and a SentencePiece model."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return aligned_tokens(_table(spark, folder, "documents"), *files)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a budget of 4,096."""
+    return token_counts(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), limit=4096)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
