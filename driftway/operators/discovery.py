@@ -12,75 +12,120 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftway.functions.names import object_stem
+from driftway.functions.payload import is_profiled, payload_fields, with_parsed
 from driftway.operators.profiling import profiled_payloads
+from driftway.session import materialize
 from driftway.specs import EntitySpec
 
-# A key belongs to an entity's signature when this share of its rows has it.
+# A key is common in a stem when this share of its rows has it.
 COMMON_SHARE = 0.5
 # A stem joins a known entity when this share of its rows passes the entity's key filter.
 MIN_COVERAGE = 0.5
+# A key may enter an entity's filter when this share of the rows that have it are the entity's own.
+MIN_PURITY = 0.95
+# A filter is long enough when it takes this share of the entity's rows.
+ENOUGH = 0.999
 
 
-def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFrame:
-    """Group object stems into entities and derive each entity's routing keys.
-
-    Payloads are first reduced to (stem, key set, count) with partial
-    aggregation; everything after works on that schema-sized result, whose
-    shuffle Spark reuses for both branches, so staging is scanned once.
-
-    A stem joins the known entity whose key filter most of its rows pass,
-    ties broken by the overlap of the stem's common keys with the entity's
-    keys; other stems become entities of their own. An entity's routing
-    filter is "has any of" its common keys (present in at least half of its
-    rows). Stems without common keys form no entity (entity NULL, matched
-    'none'). Columns: stem, rows, entity, matched, coverage, filter_keys.
-    """
-    sets = profiled_payloads(staging).select("stem", F.array_sort(F.map_keys("_f")).alias("keys")).groupBy(
+def stem_key_sets(staging: DataFrame) -> DataFrame:
+    """Payloads reduced to stem, key set and count (``n``)."""
+    return profiled_payloads(staging).select("stem", F.array_sort(F.map_keys("_f")).alias("keys")).groupBy(
         "stem", "keys"
     ).agg(F.count(F.lit(1)).alias("n"))
-    # Rows of each stem that each known entity's key filter takes.
+
+
+def stem_entities(sets: DataFrame, known: Sequence[EntitySpec]) -> DataFrame:
+    """The entity of each object stem, from the stems' key sets.
+
+    A stem joins the known entity whose key filter most of its rows pass, ties broken by the overlap of the stem's
+    common keys with the entity's keys. Any other stem is an entity of its own, unless its payloads hold no key at
+    all: then it forms none. Columns: stem, rows, entity, matched ('known', 'new' or 'none'), coverage (share of rows
+    that pass the best known filter).
+    """
     per_rule = [
         F.sum(F.when(F.arrays_overlap("keys", F.array(*[F.lit(k) for k in s.any_keys])), F.col("n")).otherwise(0))
         .alias(f"pass_{i}")
         for i, s in enumerate(known)
     ]
-    stems = sets.groupBy("stem").agg(F.sum("n").alias("rows"), *per_rule)
+    stems = sets.groupBy("stem").agg(F.sum("n").alias("rows"), F.max(F.size("keys")).alias("keys"), *per_rule)
     stem_keys = sets.select("stem", "n", F.explode("keys").alias("key")).groupBy("stem", "key").agg(
         F.sum("n").alias("with_key")
     )
     common = stem_keys.join(stems.select("stem", "rows"), "stem").where(
         F.col("with_key") >= F.col("rows") * F.lit(COMMON_SHARE)
     ).groupBy("stem").agg(F.array_sort(F.collect_set("key")).alias("common_keys"))
-    scored = stems.join(common, "stem", "left")
+    none = F.array().cast("array<string>")
     options = F.array(*[
         F.struct(
             (F.col(f"pass_{i}") / F.col("rows")).alias("coverage"),
-            F.size(F.array_intersect(F.coalesce("common_keys", F.array().cast("array<string>")),
-                                     F.array(*[F.lit(k) for k in s.any_keys]))).alias("overlap"),
+            F.size(F.array_intersect(F.coalesce("common_keys", none), F.array(*[F.lit(k) for k in s.any_keys]))).alias("overlap"),
             F.lit(s.entity).alias("entity"),
         )
         for i, s in enumerate(known)
     ])
-    best = F.array_max(options)
+    scored = stems.join(common, "stem", "left").withColumn("best", F.array_max(options))
     matched = (F.col("best.coverage") >= MIN_COVERAGE) & (F.col("best.overlap") > 0)
-    # A stem whose payloads share no key (such as empty objects) cannot be routed by keys: it forms no entity.
-    keyless = F.coalesce(F.size("common_keys"), F.lit(0)) == 0
-    chosen = scored.withColumn("best", best).select(
-        "stem", "rows", "common_keys",
-        F.when(matched, F.col("best.entity")).when(~keyless, F.col("stem")).alias("entity"),
-        F.when(matched, F.lit("known")).when(~keyless, F.lit("new")).otherwise(F.lit("none")).alias("matched"),
+    return scored.select(
+        "stem", F.col("rows").cast("bigint").alias("rows"),
+        F.when(matched, F.col("best.entity")).when(F.col("keys") > 0, F.col("stem")).alias("entity"),
+        F.when(matched, F.lit("known")).when(F.col("keys") > 0, F.lit("new")).otherwise(F.lit("none")).alias("matched"),
         F.col("best.coverage").alias("coverage"),
     )
-    entity_keys = stem_keys.join(chosen.select("stem", "entity"), "stem").groupBy("entity", "key").agg(
-        F.sum("with_key").alias("with_key")
-    )
-    entity_rows = chosen.groupBy("entity").agg(F.sum("rows").alias("entity_rows"))
-    filters = entity_keys.join(entity_rows, "entity").where(
-        F.col("with_key") >= F.col("entity_rows") * F.lit(COMMON_SHARE)
-    ).groupBy("entity").agg(F.array_sort(F.collect_set("key")).alias("filter_keys"))
-    return chosen.join(filters, "entity", "left").select(
-        "stem", F.col("rows").cast("bigint"), "entity", "matched", "coverage", "filter_keys"
-    )
+
+
+def entity_filters(sets: DataFrame) -> DataFrame:
+    """A "has any of these keys" filter for each entity, that takes its rows and hardly any others.
+
+    ``sets`` has entity, keys and n. Only keys that mark the entity (see MIN_PURITY) are used. The key that takes most
+    rows comes first, then the one that takes most of what is left, until nearly all are taken or no key helps. One
+    round settles the next key of all entities, on key sets alone. Columns: entity, filter_keys (in the order chosen),
+    recall (share of the entity's rows taken) and precision (share of its own among all rows taken).
+    """
+    held = sets.select("entity", "n", F.explode("keys").alias("key")).groupBy("entity", "key").agg(F.sum("n").alias("own"))
+    pure = held.withColumn("all", F.sum("own").over(Window.partitionBy("key"))).where(F.col("own") >= MIN_PURITY * F.col("all"))
+    pure = materialize(pure.select("entity", "key"), "marking-keys")
+    size = sets.groupBy("entity").agg(F.sum("n").alias("size"))
+    filters = size.select("entity", "size", F.array().cast("array<string>").alias("filter_keys"), F.lit(0).cast("long").alias("taken"))
+    filters = materialize(filters, "filters")
+    while True:
+        open_ = filters.where(F.col("taken") < ENOUGH * F.col("size"))
+        left = sets.join(open_, "entity").where(~F.arrays_overlap("keys", "filter_keys")).select("entity", "n", F.explode("keys").alias("key"))
+        gains = left.join(pure, ["entity", "key"]).groupBy("entity", "key").agg(F.sum("n").alias("gain"))
+        best = gains.groupBy("entity").agg(F.min(F.struct((-F.col("gain")).alias("lost"), "key")).alias("best"))
+        best = materialize(best, "next-keys")
+        if best.isEmpty():
+            break
+        filters = materialize(filters.join(best, "entity", "left").select(
+            "entity", "size", F.when(F.col("best").isNull(), F.col("filter_keys")).otherwise(F.array_append("filter_keys", F.col("best.key"))).alias("filter_keys"),
+            (F.col("taken") - F.coalesce("best.lost", F.lit(0))).alias("taken")), "filters")
+    # A key set is met by the filters that name one of its keys, so no pairs of filters and key sets are formed.
+    numbered = sets.withColumn("set", F.xxhash64("entity", "keys"))
+    takes = numbered.select("set", "n", F.explode("keys").alias("key")).join(filters.select(F.col("entity").alias("by"), F.explode("filter_keys").alias("key")), "key")
+    taken = takes.groupBy("by", "set").agg(F.first("n").alias("n")).groupBy("by").agg(F.sum("n").alias("all"))
+    return filters.join(taken, F.col("entity") == F.col("by"), "left").select(
+        "entity", "filter_keys", (F.col("taken") / F.col("size")).alias("recall"), (F.col("taken") / F.col("all")).alias("precision"))
+
+
+def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFrame:
+    """Group object stems into entities and derive a routing filter for each.
+
+    Staging is scanned once and reduced to key sets; see ``stem_entities`` and ``entity_filters`` for what follows.
+    Columns: stem, rows, entity, matched, coverage, filter_keys, recall, precision.
+    """
+    sets = materialize(stem_key_sets(staging), "key-sets")
+    stems = materialize(stem_entities(sets, known), "stems")
+    merged = sets.where(F.size("keys") > 0).join(stems.select("stem", "entity"), "stem").groupBy("entity", "keys").agg(F.sum("n").alias("n"))
+    return stems.join(entity_filters(materialize(merged, "entity-key-sets")), "entity", "left").select(
+        "stem", "rows", "entity", "matched", "coverage", "filter_keys", "recall", "precision")
+
+
+def with_entity(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFrame:
+    """Staged rows with ``entity``: that of their stem, NULL where the payload has no key."""
+    stems = materialize(stem_entities(stem_key_sets(staging), known).select("stem", "entity"), "stems")
+    keyed = with_parsed(staging, _f=payload_fields("raw_payload")).withColumns({
+        "stem": object_stem(F.col("object_name")), "_keyed": is_profiled(F.col("_f")) & (F.size("_f") > 0)})
+    return keyed.join(stems, "stem", "left").withColumn("entity", F.when(F.col("_keyed"), F.col("entity"))).select(*staging.columns, "entity")
 
 
 def _name_similarity(a: Column, b: Column) -> Column:

@@ -268,11 +268,35 @@ def test_discovered_entities(spark):
         rows.append((200 + i, f"a/inventory-count-{i}.json", "pending", json.dumps({"sku": "S", "on_hand": i})))
         rows.append((300 + i, f"a/empty-object-{i}.json", "pending", "{}"))
     staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
-    got = {r.stem: (r.entity, r.matched, r.filter_keys) for r in discover_entities(staging, S.rule_set("plan")).collect()}
-    assert got["user-signup"] == ("users", "known", ["email", "name", "plan"])
-    assert got["order"] == ("orders", "known", ["customer_email", "item", "quantity"])
-    assert got["inventory-count"] == ("inventory-count", "new", ["on_hand", "sku"])
-    assert got["empty-object"][:2] == (None, "none")
+    # Feedback holds addresses too, so ``email`` can't mark users.
+    more = [(400 + i, f"a/feedback-{i}.json", "pending", json.dumps({"email": "f@x.test"} | ({"rating": 3} if i % 2 else {"comment": "C"}))) for i in range(6)]
+    staging = staging.union(spark.createDataFrame(more, staging.schema))
+    got = {r.stem: tuple(r)[2:] for r in discover_entities(staging, S.rule_set("plan")).collect()}
+    assert got["user-signup"] == ("users", "known", 1.0, ["name"], 1.0, 1.0)
+    assert got["order"] == ("orders", "known", 1.0, ["customer_email"], 1.0, 1.0)
+    assert got["inventory-count"] == ("inventory-count", "new", 0.0, ["on_hand"], 1.0, 1.0)
+    assert got["feedback"] == ("feedback", "known", 1.0, ["comment", "rating"], 1.0, 1.0)
+    assert got["empty-object"] == (None, "none", 0.0, None, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_medium", "odd_dir"])
+def test_discovered_filters_separate_entities(request, spark, folder):
+    from driftway import jobs
+    from driftway.functions.names import object_stem
+
+    folder = request.getfixturevalue(folder)
+    found = jobs.discover_entities(spark, folder).collect()
+    entity = {r.stem: r.entity for r in found}
+    filters = {r.entity: set(r.filter_keys) for r in found if r.entity}
+    assert {"orders", "users", "feedback", "inventory-count"} == set(filters)
+    keyed = []
+    for stem, payload in spark.read.parquet(f"{folder}/staging.parquet").select(object_stem("object_name"), "raw_payload").collect():
+        value = json.loads(payload or "0")
+        if isinstance(value, dict) and value and "_raw" not in value:
+            keyed.append((entity[stem], set(value)))
+    for name, keys in filters.items():
+        own = [e == name for e, have in keyed if have & keys]
+        assert sum(own) >= 0.95 * len(own) and sum(own) >= 0.95 * sum(e == name for e, _ in keyed)
 
 
 def test_suggested_aliases(spark):
