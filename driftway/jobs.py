@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftway import specs as S
+from driftway.functions.names import object_stem
 from driftway.operators import (
     discovery,
     evolution,
@@ -27,11 +28,11 @@ from driftway.operators import (
     staging,
     subscriptions,
 )
-from driftway.plans import cycle, ingest, refresh, storage
+from driftway.plans import cycle, designed_cycle, ingest, refresh, retry, storage, versions
 from driftway.plans.sql import run_sql as _run_sql
 from driftway.session import new_run_dir
 from driftway.sources.tables import PROD_ENTITIES, read_prod_tables, read_table, table_path
-from driftway.streaming import aggregates, runner
+from driftway.streaming import aggregates, gate, runner
 from driftway.streaming import cycles as stream_cycles
 from driftway.streaming import ingest as stream_ingest
 
@@ -395,6 +396,24 @@ def run_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return cycle.run_cycle(stg, pending, _plan_specs(spark, folder), cycle.CycleState(run), cycle_id)
 
 
+def bootstrap_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Two cycles from nothing: the first designs and loads all tables, the second adds what drifted objects bring."""
+    tables = designed_cycle.DesignedTables(spark, new_run_dir(spark, "bootstrap_cycles"))
+    stg, known = _staging(spark, folder), _plan_specs(spark, folder)
+    drifted = object_stem(F.col("object_name")).startswith("evolve-")
+    first = tables.run_cycle(stg.where(~drifted), known, "bootstrap-1")
+    second = tables.run_cycle(stg.where(drifted), known, "bootstrap-2")
+    return first.select(F.lit(1).alias("cycle"), "*").unionByName(second.select(F.lit(2).alias("cycle"), "*"))
+
+
+def retry_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """Retry the rows that the outcome log still rejects, under the entity that their object's stem names."""
+    run = new_run_dir(spark, "retry_rejected")
+    state = cycle.CycleState(run)
+    storage.overwrite(read_table(spark, folder, "outcomes"), state.outcomes)
+    return retry.retry_rejected(_staging(spark, folder), _plan_specs(spark, folder), state, run.rsplit("/", 1)[-1])
+
+
 def rebuild_model_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh of the three model tables; rows with bad integer casts are quarantined."""
     run = new_run_dir(spark, "rebuild_model_tables")
@@ -410,6 +429,15 @@ def promote_tables(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.promote(spark, candidates, previous, run, version=run.rsplit("/", 1)[-1])
 
 
+def publish_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the plan tables over the live ones, refuse the model tables built on the old version, retry, restore."""
+    stg = _staging(spark, folder)
+    plan, model = ({s.entity: routing.entity_rows(stg, s) for s in S.rule_set(name)} for name in ("plan", "model"))
+    live = versions.TableVersions(spark, new_run_dir(spark, "publish_versions"))
+    live.publish({e: table_path(folder, f"prod_{e}") for e in PROD_ENTITIES}, 0)
+    return live.attempts([(plan, 1), (model, 1), (model, None), (1, None)])
+
+
 def evolve_and_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Evolve each plan table's schema from the claimed rows and rebuild it with old and new rows."""
     run = new_run_dir(spark, "evolve_and_backfill")
@@ -509,3 +537,13 @@ def threshold_cycles(spark: SparkSession, folder: str) -> DataFrame:
     )
     runner.run_to_end(query)
     return spark.read.parquet(f"{run}/gate")
+
+
+def stream_threshold_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of arriving objects, whether a cycle ran and how many rows it claimed; the stream is restarted once."""
+    run = new_run_dir(spark, "stream_threshold_gate")
+    opening = _staging(spark, folder).where(F.col("status") == "pending").count()
+    for _ in range(2):
+        objects = runner.table_stream(spark, folder, "objects")
+        runner.run_to_end(gate.start_gate_log(objects, opening, f"{run}/log", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/log")

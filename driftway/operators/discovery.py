@@ -120,12 +120,16 @@ def discover_entities(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFr
         "stem", "rows", "entity", "matched", "coverage", "filter_keys", "recall", "precision")
 
 
-def with_entity(staging: DataFrame, known: Sequence[EntitySpec]) -> DataFrame:
-    """Staged rows with ``entity``: that of their stem, NULL where the payload has no key."""
-    stems = materialize(stem_entities(stem_key_sets(staging), known).select("stem", "entity"), "stems")
-    keyed = with_parsed(staging, _f=payload_fields("raw_payload")).withColumns({
+def with_entity(rows: DataFrame, known: Sequence[EntitySpec], staging: DataFrame | None = None) -> DataFrame:
+    """Staged rows with ``entity``: that of their stem, NULL where the payload has no key.
+
+    The stems' entities are found from all of ``staging``, or from ``rows`` themselves.
+    """
+    sets = stem_key_sets(rows if staging is None else staging)
+    stems = materialize(stem_entities(sets, known).select("stem", "entity"), "stems")
+    keyed = with_parsed(rows, _f=payload_fields("raw_payload")).withColumns({
         "stem": object_stem(F.col("object_name")), "_keyed": is_profiled(F.col("_f")) & (F.size("_f") > 0)})
-    return keyed.join(stems, "stem", "left").withColumn("entity", F.when(F.col("_keyed"), F.col("entity"))).select(*staging.columns, "entity")
+    return keyed.join(stems, "stem", "left").withColumn("entity", F.when(F.col("_keyed"), F.col("entity"))).select(*rows.columns, "entity")
 
 
 def _name_similarity(a: Column, b: Column) -> Column:

@@ -22,7 +22,7 @@ from driftway.specs import EntitySpec
 DEFAULT_THRESHOLD = 10
 
 
-def _before_epoch(ts: str) -> Column:
+def latest_first(ts: str) -> Column:
     """The smaller, the later. Stored times without zone are compared as they are, whatever the session's zone."""
     return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' - {ts}")
 
@@ -41,7 +41,7 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def latest_claims(claims: DataFrame) -> DataFrame:
     """One claim per id: the latest ``claimed_at``; on ties the smallest cycle id."""
-    order = F.struct(_before_epoch("claimed_at").alias("t"), F.col("cycle_id").alias("c"))
+    order = F.struct(latest_first("claimed_at").alias("t"), F.col("cycle_id").alias("c"))
     return claims.groupBy("id").agg(F.min_by("cycle_id", order).alias("cycle_id"))
 
 

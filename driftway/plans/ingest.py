@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftway.operators.notifications import finalize_notices, resolve_notice_versions
 from driftway.operators.staging import stage_objects
-from driftway.plans.storage import append_absent
+from driftway.plans.storage import append_absent, path_exists
+from driftway.session import materialize
+from driftway.sources.landing import landed_files, released_files, with_content
+from driftway.sources.objects import with_payload
 
 STAGING_KEY = ("id",)
 
@@ -56,3 +61,28 @@ def notification_ingest_stats(notifications: DataFrame, objects: DataFrame) -> D
         F.count_if(F.col("found").isNotNull()).alias("staged"),
         F.count_if(F.col("found").isNull()).alias("skipped_missing"),
     )
+
+
+def stage_landed_files(spark: SparkSession, folder: str, staging_path: str, release: Callable[[str], None] | None = None) -> DataFrame:
+    """Stage every file below ``folder`` as one payload row, then release the files whose rows are stored.
+
+    The first folder of a file's path is its bucket, the rest its object name. ``release`` is the caller's way to
+    remove (or move) a source file; it runs in tasks, after the rows are written. A file is known by path, size and
+    time of change: one that is staged already, because it could not be released before, is released but not staged
+    again. Returns the files found: bucket, object_name, status, raw_payload, size and source_left.
+    """
+    key = ["path", "size", "modified"]
+    files = materialize(landed_files(spark, folder), "landed")
+    new, first_id = files, 0
+    if path_exists(spark, staging_path):
+        staged = spark.read.parquet(staging_path)
+        new = files.join(staged.select(*key), key, "left_anti")
+        first_id = (staged.agg(F.max("id")).first()[0] or 0) + 1
+    rows = with_payload(with_content(new.select(*key), folder)).select(
+        (F.monotonically_increasing_id() + first_id).alias("id"), F.regexp_extract("path", r"^([^/]*)/", 1).alias("bucket"),
+        F.regexp_replace("path", r"^[^/]*/", "").alias("object_name"), F.current_timestamp().alias("received_at"), F.lit("pending").alias("status"),
+        "raw_payload", *key)
+    rows.write.mode("append").parquet(staging_path)
+    stored = spark.read.parquet(staging_path).join(files, key, "left_semi")
+    released = materialize(released_files(stored.select(*key), folder, release), "released")
+    return stored.join(released, key).select("bucket", "object_name", "status", "raw_payload", "size", "source_left")

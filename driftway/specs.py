@@ -69,7 +69,7 @@ class EntitySpec:
         return ", ".join(f"`{f.name}` {kinds[f.data_type]}" for f in self.fields)
 
 
-def _lineage() -> tuple[FieldSpec, ...]:
+def lineage_fields() -> tuple[FieldSpec, ...]:
     return (FieldSpec("source_id", (), "bigint"), FieldSpec("source_object", (), "string"))
 
 
@@ -84,7 +84,7 @@ OPEN_OR_ACCEPTED = ("pending", "processing", "accepted")
 PLAN_ORDERS = EntitySpec(
     "plan.orders", "plan", "orders",
     ("item", "items", "customer_email", "customer"), ("customer_email",), True, "keep", OPEN,
-    _lineage() + (
+    lineage_fields() + (
         _f("customer_email"), _f("item"), _f("quantity", None, "int", True), _f("price_cents", None, "int", True),
         _f("ordered_at"), _f("notes"), _f("items", None, "json"),
     ),
@@ -92,7 +92,7 @@ PLAN_ORDERS = EntitySpec(
 PLAN_USERS = EntitySpec(
     "plan.users", "plan", "users",
     ("name", "full_name", "email", "email_address", "plan"), ("email_address", "email"), True, "skip", OPEN,
-    _lineage() + (
+    lineage_fields() + (
         _f("email", ("email_address", "email")), _f("name"), _f("full_name"), _f("plan"), _f("signed_up"),
         _f("signup_date"), _f("age", None, "int", True), _f("company"), _f("referral_code"), _f("tags", None, "json"),
     ),
@@ -100,7 +100,7 @@ PLAN_USERS = EntitySpec(
 PLAN_FEEDBACK = EntitySpec(
     "plan.feedback", "plan", "feedback",
     ("user", "email", "rating", "score", "comment", "feedback"), ("user", "email"), True, "skip", OPEN,
-    _lineage() + (
+    lineage_fields() + (
         _f("email", ("user", "email")), _f("user"), _f("rating", None, "int", True), _f("score"), _f("comment"),
         _f("feedback"), _f("submitted_at"), _f("timestamp"),
     ),
@@ -110,7 +110,7 @@ PLAN_FEEDBACK = EntitySpec(
 MODEL_ORDERS = EntitySpec(
     "model.orders", "model", "orders",
     ("customer_email", "ordered_at", "order_date"), ("customer_email",), False, "null", OPEN_OR_ACCEPTED,
-    _lineage() + (
+    lineage_fields() + (
         _f("customer_email", None, "string", True), _f("ordered_at", None, "string", True),
         _f("order_date", None, "string", True), _f("price_cents", None, "int", True),
         _f("quantity", None, "int", True), _f("item", None, "string", True), _f("items", None, "json"),
@@ -119,7 +119,7 @@ MODEL_ORDERS = EntitySpec(
 MODEL_USERS = EntitySpec(
     "model.users", "model", "users",
     ("email", "email_address"), ("email", "email_address"), False, "skip", OPEN_OR_ACCEPTED,
-    _lineage() + (
+    lineage_fields() + (
         _f("email", ("email", "email_address"), "string", True), _f("full_name", ("name", "full_name"), "string", True),
         _f("plan", None, "string", True), _f("company", None, "string", True),
         _f("signup_date", ("signed_up",), "string", True), _f("age", None, "int", True),
@@ -129,7 +129,7 @@ MODEL_USERS = EntitySpec(
 MODEL_FEEDBACK = EntitySpec(
     "model.feedback", "model", "feedback",
     ("rating", "score", "comment", "feedback"), ("user", "email"), False, "win", OPEN_OR_ACCEPTED,
-    _lineage() + (
+    lineage_fields() + (
         _f("email", ("user", "email"), "string", True), _f("submitted_at", None, "string", True),
         _f("timestamp", None, "string", True), _f("rating", None, "int", True), _f("score", None, "string", True),
         _f("comment", None, "string", True), _f("feedback", None, "string", True),
