@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from driftway.llm.words import Words, text_chunks
 
 SPACE = 0x20
+TOGETHER = 2 << 20  # bytes of text whose segments are compared; the more, the fewer are tokenised again
 # Middle bytes of characters that are white space or U+2581, the sign that tokenizers write for a space.
 _MAYBE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x96, 0x9A])
 
@@ -48,7 +49,7 @@ def spaced_segments(column: pa.Array) -> Iterator[Segments]:
     column = column.cast(pa.large_string()).fill_null("")
     nothing, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
     spaced = pc.if_else(pc.equal(column, nothing), nothing, pc.binary_join_element_wise(nothing, column, space))
-    for low, high, data, offsets in text_chunks(spaced):
+    for low, high, data, offsets in text_chunks(spaced, TOGETHER):
         words = split_segments(data, offsets)
         _, at, which = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
         body = data.tobytes()

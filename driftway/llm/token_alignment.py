@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,51 +16,58 @@ from driftway.llm.rows import small_side
 from driftway.llm.segments import spaced_segments, sums_by_text
 from driftway.session import materialize
 
-REMEMBERED = 200_000  # aligned segments that a task remembers; others are worked out again
 ID_BITS = 32  # a link is one number: the first vocabulary's token above these bits, the second's in them
+MARKS = (",", "|", ";")  # behind a token: more of its side follow, the other side follows, the group ends
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Places (in ``a``, in ``b``) of the numbers that both ascending lists hold.
+def gallop(ends: np.ndarray, values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Place of the first number of ``ends[low:high]`` that isn't below each value; the last one never is.
 
-    The shorter list leads. For each of its numbers the steps through the longer one double until they pass it, then
-    a binary search looks inside the last step.
+    Steps from ``low`` on double until they pass the value, then a binary search looks inside the last step. All
+    values move side by side.
     """
-    short, long = (a, b) if len(a) <= len(b) else (b, a)
-    found, at, size = [], 0, len(long)
-    for i, end in enumerate(short if long else ()):
-        if long[at] < end:
-            step = 1
-            while at + step < size and long[at + step] < end:
-                step *= 2
-            at = bisect_left(long, end, at + step // 2, min(at + step, size))
-            if at == size:
-                break
-        if long[at] == end:
-            found.append((i, at))
-    return found if short is a else [(j, i) for i, j in found]
-
-
-def overlaps(a: list[int], b: list[int], common: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Pairs of tokens (places in both lists of ends) whose bytes overlap.
-
-    Between two common ends, a token overlaps the other list's tokens from the one that its start falls in to the one
-    that its end falls in: the ranks of both ends in the other list.
+    step = np.ones(len(values), np.int64)
+    further = np.ones(len(values), bool)
+    while further.any():
+        at = low + step
+        further = (at < high) & (ends[np.minimum(at, high - 1)] < values)
+        step[further] *= 2
+    low, high = low + step // 2, np.minimum(low + step, high - 1)
+    while (low < high).any():
+        middle = (low + high) // 2
+        below = ends[middle] < values
+        low, high = np.where(below, np.minimum(middle + 1, high), low), np.where(below, high, middle)
+    return low
+
+
+def common_ends(a: np.ndarray, b: np.ndarray, a_first: np.ndarray, b_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and in ``b`` of the numbers that both ascending lists hold.
+
+    The lists are cut into segments, ``a_first[i]:a_first[i + 1]`` and the same of ``b``, that end alike. In each, the
+    shorter list leads and its numbers are looked for in the longer one.
     """
-    pairs, from_a, from_b = [], 0, 0
-    for to_a, to_b in common:
-        if from_a == to_a:  # one token faces the whole group
-            pairs += [(to_a, j) for j in range(from_b, to_b + 1)]
-        elif from_b == to_b:
-            pairs += [(i, to_b) for i in range(from_a, to_a + 1)]
-        else:
-            low = from_b
-            for i in range(from_a, to_a + 1):
-                high = bisect_left(b, a[i], low, to_b)
-                pairs += [(i, j) for j in range(low, high + 1)]
-                low = high + (b[high] == a[i])
-        from_a, from_b = to_a + 1, to_b + 1
-    return pairs
+    a_leads = np.diff(a_first) <= np.diff(b_first)
+    found = []
+    for own, own_first, other, other_first, leads in ((a, a_first, b, b_first, a_leads), (b, b_first, a, a_first, ~a_leads)):
+        size = np.diff(own_first)
+        at = np.flatnonzero(np.repeat(leads, size))
+        place = gallop(other, own[at], np.repeat(other_first[:-1], size)[at], np.repeat(other_first[1:], size)[at])
+        same = other[place] == own[at]
+        found.append((at[same], place[same]))
+    (in_a, in_b), (also_b, also_a) = found
+    return np.sort(np.concatenate([in_a, also_a])), np.sort(np.concatenate([in_b, also_b]))
+
+
+def overlaps(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First token of ``b`` that overlaps each token of ``a``, and how many do, from the ends of both and the common ones.
+
+    A token's last partner is the one its end falls in; its first follows from where the token before it ended.
+    """
+    last, shared = np.zeros(len(a), np.int64), np.zeros(len(a), bool)
+    last[in_a], shared[in_a] = in_b, True
+    last[~shared] = np.searchsorted(b, a[~shared])
+    first = np.concatenate([[0], last[:-1] + shared[:-1]])[:len(a)]
+    return first, last - first + 1
 
 
 def _bytes_of_pieces(model) -> list[bytes]:
@@ -68,12 +75,27 @@ def _bytes_of_pieces(model) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
 
 
-def _bytes_of_signs(tokenizer) -> dict[int, bytes]:
+def _bytes_of_signs(tokenizer) -> list[bytes]:
     """The bytes that each token of a byte-level vocabulary stands for. Printable bytes are written as themselves, others as signs from 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    return {i: bytes(byte[c] for c in t) for t, i in tokenizer.get_vocab(with_added_tokens=False).items() if all(c in byte for c in t)}
+    tokens = {i: bytes(byte[c] for c in t) for t, i in tokenizer.get_vocab(with_added_tokens=False).items() if all(c in byte for c in t)}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def _ends_open(segment: str) -> bool:
+    return segment[-1].isspace() or segment[-1] == "▁"
+
+
+@dataclass
+class Alignment:
+    """Segments aligned between two vocabularies. ``numbers`` has each one's tokens of both, groups and links; ``links`` follow one after the other."""
+
+    numbers: np.ndarray
+    links: np.ndarray
+    groups: list[str]
+    broken: np.ndarray
 
 
 class Aligner:
@@ -86,54 +108,93 @@ class Aligner:
         self.a = Tokenizer.from_buffer(level_file)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
-        self.a_bytes, self.b_bytes = _bytes_of_signs(self.a), _bytes_of_pieces(self.b)
-        self.known: dict[str, tuple] = {}
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, list[int]]:
-        """Tokens of both, groups, the groups as text, and the links; without tokens if either doesn't give the text's bytes."""
-        covered_a, covered_b = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
-        if not b"".join(covered_a) == b"".join(covered_b) == text.encode():
-            return -1, 0, 0, "", []
-        a_ends, b_ends = list(accumulate(map(len, covered_a))), list(accumulate(map(len, covered_b)))
-        common = common_ends(a_ends, b_ends)
-        groups, i, j = [], 0, 0
-        for to_a, to_b in common:
-            of_a = a[i] if i == to_a else ",".join(map(str, a[i:to_a + 1]))
-            of_b = b[j] if j == to_b else ",".join(map(str, b[j:to_b + 1]))
-            groups.append(f"{of_a}|{of_b}")
-            i, j = to_a + 1, to_b + 1
-        return len(a), len(b), len(common), ";".join(groups), [a[i] << ID_BITS | b[j] for i, j in overlaps(a_ends, b_ends, common)]
-
-    def align(self, segments: list[str]) -> list[tuple]:
-        new = [s for s in segments if s not in self.known]
-        a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)] if new else []
-        found = {s: self._align(s, *ids) for s, *ids in zip(new, a, self.b.encode([s[1:] for s in new], num_threads=1))}
-        out = [found[s] if s in found else self.known[s] for s in segments]
-        if len(self.known) < REMEMBERED:
-            self.known |= found
-        return out
+        self.bytes = _bytes_of_signs(self.a), _bytes_of_pieces(self.b)
+        self.lengths = [np.array([len(x) for x in of], np.int64) for of in self.bytes]
+        self.texts = [f"{i}{mark}" for i in range(max(map(len, self.bytes))) for mark in MARKS]
+
+    def _encode(self, side: int, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Tokens of a text in one vocabulary and where they end, or nothing if they don't spell the text."""
+        ids = self.b.encode(text[1:]) if side else self.a.encode(text, add_special_tokens=False).ids
+        if b"".join(map(self.bytes[side].__getitem__, ids)) != text.encode():
+            return None
+        ids = np.array(ids, np.int64)
+        return ids, np.cumsum(self.lengths[side][ids])
+
+    def _encode_all(self, segments: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
+        """For both vocabularies tokens, their ends, and each segment's first one; and which segments are broken.
+
+        Segments don't change each other's tokens, so all are encoded as one text. One that ends with a space would do
+        so to its follower; these stand last and are encoded alone. So are all, if the whole text isn't spelt right.
+        """
+        joined = next((i for i, s in enumerate(segments) if _ends_open(s)), len(segments))
+        text = "".join(segments[:joined])
+        whole = [self._encode(side, text) for side in (0, 1)] if joined else [(np.zeros(0, np.int64),) * 2] * 2
+        if any(w is None for w in whole):
+            joined, whole = 0, [(np.zeros(0, np.int64),) * 2] * 2
+        sizes = np.cumsum([len(s.encode()) for s in segments[:joined]], dtype=np.int64)
+        parts = [([ids], [ends], [np.zeros(1, np.int64), np.searchsorted(ends, sizes) + 1]) for ids, ends in whole]
+        broken, at, counts = np.zeros(len(segments), bool), int(sizes[-1]) if joined else 0, [len(ids) for ids, _ in whole]
+        for i, s in enumerate(segments[joined:], joined):
+            own = [self._encode(side, s) for side in (0, 1)]
+            broken[i] = own[0] is None or own[1] is None
+            for side, (ids, ends, first) in enumerate(parts):
+                if not broken[i]:
+                    ids.append(own[side][0])
+                    ends.append(own[side][1] + at)
+                    counts[side] += len(own[side][0])
+                first.append(np.array([counts[side]]))
+            at += 0 if broken[i] else len(s.encode())
+        return [tuple(map(np.concatenate, p)) for p in parts], broken
+
+    def align(self, segments: list[str]) -> Alignment:
+        """Align segments, those that end with a space last. Where tokens don't spell one byte by byte, it is ``broken`` and has none."""
+        ((a, a_ends, a_first), (b, b_ends, b_first)), broken = self._encode_all(segments)
+        first = a_first, b_first
+        in_a, in_b = common_ends(a_ends, b_ends, *first)
+        from_b, partners = overlaps(a_ends, b_ends, in_a, in_b)
+        before = np.cumsum(partners) - partners
+        links = np.repeat(a << ID_BITS, partners) | b[np.repeat(from_b - before, partners) + np.arange(partners.sum())]
+
+        # Each group as text: its tokens of the first vocabulary, then those of the second.
+        n = len(in_a)
+        of_a, of_b = np.repeat(np.arange(n), np.diff(in_a, prepend=-1)), np.repeat(np.arange(n), np.diff(in_b, prepend=-1))
+        marks = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        marks[0][in_a], marks[1][in_b] = 1, 2
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.concatenate([[0], in_b + 1])[of_a]] = a * len(MARKS) + marks[0]
+        order[np.arange(len(b)) + (in_a + 1)[of_b]] = b * len(MARKS) + marks[1]
+        texts = [self.texts[i] for i in order.tolist()]
+        cuts = (first[0] + first[1]).tolist()
+        groups = ["".join(texts[s:e]) for s, e in zip(cuts[:-1], cuts[1:])]
+        sums = [np.diff(first[0]), np.diff(first[1]), np.diff(np.searchsorted(in_a, first[0])), np.diff(np.append(before, partners.sum())[first[0]])]
+        return Alignment(np.stack(sums, axis=1), links, groups, broken)
+
+
+@lru_cache(maxsize=1)
+def _loaded(level_file: bytes, model: bytes) -> Aligner:
+    """The aligner that a worker process keeps from task to task."""
+    return Aligner(level_file, model)
 
 
 def _aligner(level_file: bytes, model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(level_file, model)
+        aligner = _loaded(level_file, model)
         for batch in batches:
             for part in spaced_segments(batch["text"]):
-                found = aligner.align(part.distinct)
-                which, first = part.which, part.words.first
-                numbers = np.array([(*f[:3], len(f[4])) for f in found], np.int64).reshape(-1, 4)
-                broken = sums_by_text(numbers[which, 0] < 0, first) > 0
-                n_a, n_b, n_groups, n_links = (np.where(broken, 0, sums_by_text(numbers[which, i], first)) for i in range(4))
-                groups = [f[3] for f in found]
-                digests = [hashlib.sha256(";".join([groups[w] for w in which[s:e].tolist()]).encode()).hexdigest() if n else ""
+                order = np.argsort([_ends_open(s) for s in part.distinct], kind="stable")
+                found = aligner.align([part.distinct[i] for i in order])
+                which, first = np.argsort(order)[part.which], part.words.first
+                broken = sums_by_text(found.broken[which], first) > 0
+                n_a, n_b, n_groups, n_links = (np.where(broken, 0, sums_by_text(own[which], first)) for own in found.numbers.T)
+                digests = [hashlib.sha256("".join([found.groups[w] for w in which[s:e].tolist()])[:-1].encode()).hexdigest() if n else ""
                            for s, e, n in zip(first[:-1], first[1:], n_a)]
 
-                # Links of every segment, one after the other, then each text's different ones with their number.
-                links = np.array([x for f in found for x in f[4]], np.int64)
-                ids, links = np.unique(links, return_inverse=True)
-                size, start = numbers[:, 3], np.cumsum(numbers[:, 3]) - numbers[:, 3]
-                text = np.repeat(part.words.text_of(), size[which])
-                place = np.arange(len(text)) - np.repeat(np.cumsum(size[which]) - size[which], size[which]) + np.repeat(start[which], size[which])
+                # Each text's different links with their number.
+                ids, links = np.unique(found.links, return_inverse=True)
+                size = found.numbers[:, 3]
+                start, size = (np.cumsum(size) - size)[which], size[which]
+                text = np.repeat(part.words.text_of(), size)
+                place = np.arange(len(text)) + np.repeat(start - (np.cumsum(size) - size), size)
                 keys, times = np.unique((text * max(len(ids), 1) + links[place])[~broken[text]], return_counts=True)
                 text, link = keys // max(len(ids), 1), ids[keys % max(len(ids), 1)]
                 places = pa.array(np.searchsorted(text, np.arange(part.high - part.low + 1)), pa.int32())

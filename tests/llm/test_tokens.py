@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -53,15 +54,20 @@ def test_counts_of_every_prefix(spark, files):
 
 def test_common_ends_and_overlaps():
     r = random.Random(1)
-    for _ in range(3000):
-        n = r.randint(1, 60)
-        a, b = (sorted({*r.sample(range(1, n + 1), r.randint(1, r.choice([min(n, 3), n]))), n}) for _ in "ab")
-        common = common_ends(a, b)
-        assert common == [(i, b.index(x)) for i, x in enumerate(a) if x in b]
-        found = overlaps(a, b, common)
+    for _ in range(300):
+        a, b, firsts, at = [], [], ([0], [0]), 0
+        for _ in range(r.randint(0, 12)):
+            n = r.randint(1, 60)
+            for own, first in zip((a, b), firsts):
+                own += [at + x for x in sorted({*r.sample(range(1, n + 1), r.randint(1, r.choice([min(n, 3), n]))), n})]
+                first.append(len(own))
+            at += n
+        in_a, in_b = common_ends(*(np.array(x, np.int64) for x in (a, b, *firsts)))
+        assert list(zip(in_a, in_b)) == [(i, b.index(x)) for i, x in enumerate(a) if x in b]
+        first, partners = overlaps(np.array(a, np.int64), np.array(b, np.int64), in_a, in_b)
         spans = [list(zip([0, *x], x)) for x in (a, b)]
-        assert sorted(found) == [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if max(s, t) < min(e, f)]
-    assert common_ends([], [3]) == common_ends([3], []) == []
+        for (s, e), low, n in zip(spans[0], first, partners, strict=True):
+            assert [*range(low, low + n)] == [j for j, (t, f) in enumerate(spans[1]) if max(s, t) < min(e, f)]
 
 
 def plain_alignment(texts, files):
