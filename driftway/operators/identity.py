@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftway.functions.payload import json_variant_fields, trim_space, variant_string, with_parsed
+from driftway.functions.payload import is_unreadable_int, json_variant_fields, trim_space, variant_string, with_parsed
 from driftway.operators.routing import field_value, route_flags
 from driftway.specs import EntitySpec
 
@@ -24,7 +24,7 @@ def identity_activity(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFr
     the counts are partially aggregated before the shuffle, so an address
     that dominates the data is collapsed map-side.
     """
-    flagged = route_flags(staging, specs)
+    flagged = route_flags(staging, specs, is_bad=is_unreadable_int)
     pairs = []
     for s in specs:
         ident = s.identity_field

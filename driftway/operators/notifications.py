@@ -56,33 +56,21 @@ def stale_notifications(notifications: DataFrame, objects: DataFrame) -> DataFra
 
 
 def resolve_notice_versions(notifications: DataFrame, objects: DataFrame) -> DataFrame:
-    """Finalize notices joined to the object version they should fetch.
+    """One row per message id with the object version to fetch.
 
-    The version is the one whose generation the notice names, else the newest
-    version of that name. Notices naming no existing object are dropped.
+    The version is the one whose generation the notice names, else the newest version of that name. Notices naming no
+    existing object are dropped before one per message id is chosen, so none hides another that can be staged.
     """
-    notices = finalize_notices(notifications)
-    versions = objects.select("bucket", "object_name", "generation")
-    exact = notices.join(
-        versions.withColumnRenamed("generation", "notice_generation"),
-        ["bucket", "object_name", "notice_generation"],
-        "left_semi",
-    ).select("message_id", F.col("notice_generation").alias("exact_generation"))
-    newest = versions.groupBy("bucket", "object_name").agg(F.max("generation").alias("newest_generation"))
-    return (
-        notices.join(exact, "message_id", "left")
-        .join(newest, ["bucket", "object_name"], "inner")
-        .select(
-            "message_id", "bucket", "object_name",
-            F.coalesce("exact_generation", "newest_generation").alias("generation"),
-        )
-    )
+    found = notice_targets(notifications, objects).where("generation is not null")
+    versions = objects.select("generation", "bucket", "object_name")
+    first = F.min(F.struct("bucket", "object_name", "generation")).alias("v")
+    return found.join(versions, "generation").groupBy("message_id").agg(first).select("message_id", "v.*")
 
 
 def notice_targets(notifications: DataFrame, objects: DataFrame) -> DataFrame:
     """Different finalize notices with the times each arrived and the version it leads to, NULL if its object is missing.
 
-    The version rule is that of ``resolve_notice_versions``, applied to every notice of a message id.
+    The version is the one that the notice names, else the newest of its object.
     """
     notices = notifications.where(_attr("eventType") == F.lit(FINALIZE)).groupBy(
         F.coalesce(F.col("message.messageId"), F.lit("")).alias("message_id"),

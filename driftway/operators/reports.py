@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftway.functions.payload import is_unreadable_int
 from driftway.operators.lifecycle import latest_outcomes
 from driftway.operators.routing import (
     entity_bad_cast,
@@ -53,7 +54,7 @@ def classification_report(outcomes: DataFrame) -> DataFrame:
 
 def load_report(staging: DataFrame, specs: Sequence[EntitySpec], prod: Mapping[str, DataFrame]) -> DataFrame:
     """Per entity, for the cycle in flight: rows backfilled from prod, loaded, and failing a cast."""
-    flagged = route_flags(staging.where(F.col("status") == "processing"), specs)
+    flagged = route_flags(staging.where(F.col("status") == "processing"), specs, is_bad=is_unreadable_int)
     aggs = []
     for s in specs:
         take, bad = F.col(f"take_{s.entity}"), F.col(f"bad_{s.entity}")
@@ -85,7 +86,7 @@ def data_dictionary(staging: DataFrame, specs: Sequence[EntitySpec]) -> DataFram
     df = with_payload_fields(staging.where(F.col("status").isin(*statuses)), specs)
     flags, aggs, entries = [], [], []
     for i, s in enumerate(specs):
-        kept = entity_filter(s) & ~entity_bad_cast(s)
+        kept = entity_filter(s) & ~entity_bad_cast(s, is_unreadable_int)
         flags.append(kept.alias(f"k{i}"))
         aggs.append(F.count_if(F.col(f"k{i}")).alias(f"r{i}"))
         for j, (f, value) in enumerate(zip(s.fields, entity_projection(s))):

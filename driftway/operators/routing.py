@@ -114,13 +114,14 @@ def entity_rows(staging: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def route_flags(staging: DataFrame, specs: Sequence[EntitySpec], with_status: bool = True) -> DataFrame:
+def route_flags(staging: DataFrame, specs: Sequence[EntitySpec], with_status: bool = True,
+                is_bad: Callable[[Column], Column] = is_bad_int) -> DataFrame:
     """Add ``take_<entity>`` and ``bad_<entity>`` flags for every spec, from one parse."""
     df = with_payload_fields(staging)
     cols = {}
     for s in specs:
         cols[f"take_{s.entity}"] = entity_filter(s, with_status)
-        cols[f"bad_{s.entity}"] = entity_bad_cast(s)
+        cols[f"bad_{s.entity}"] = entity_bad_cast(s, is_bad)
     return df.withColumns(cols)
 
 

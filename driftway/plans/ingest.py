@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftway.operators.notifications import finalize_notices, resolve_notice_versions
+from driftway.operators.notifications import resolve_notice_versions
 from driftway.operators.staging import stage_objects
 from driftway.plans.storage import append_absent, path_exists
 from driftway.session import materialize
@@ -34,33 +34,29 @@ def append_objects_to_staging(objects: DataFrame, staging_path: str) -> DataFram
 def staged_rows_from_notifications(notifications: DataFrame, objects: DataFrame) -> DataFrame:
     """Staging rows for finalize notices: one per message id, fetching the named version.
 
-    The staging id is the 64-bit hash of the message id, so a redelivered or
-    replayed notice maps to the same row. Only the fetched versions' content
-    is read, after the notices have been resolved on names and generations.
+    Only the fetched versions' content is read, after the notices have been
+    resolved on names and generations.
     """
     resolved = resolve_notice_versions(notifications, objects)
     fetched = resolved.join(objects.select("generation", "content"), "generation")
     staged = stage_objects(fetched, carry=("message_id",))
     return staged.select(
-        F.xxhash64("message_id").alias("id"), "message_id", "bucket", "object_name", "generation",
+        "message_id", "bucket", "object_name", "generation",
         F.current_timestamp().alias("received_at"), "status", "raw_payload",
     )
 
 
 def append_notifications_to_staging(notifications: DataFrame, objects: DataFrame, staging_path: str) -> DataFrame:
-    """Stage the objects named by finalize notices; a rerun over the same notices appends nothing."""
-    return append_absent(staged_rows_from_notifications(notifications, objects), staging_path, STAGING_KEY, unique=True)
-
-
-def notification_ingest_stats(notifications: DataFrame, objects: DataFrame) -> DataFrame:
-    """Counts of finalize notices that can be staged and of those skipped because their object is missing."""
-    notices = finalize_notices(notifications).select("message_id")
-    resolved = resolve_notice_versions(notifications, objects).select("message_id", F.lit(True).alias("found"))
-    joined = notices.join(resolved, "message_id", "left")
-    return joined.agg(
-        F.count_if(F.col("found").isNotNull()).alias("staged"),
-        F.count_if(F.col("found").isNull()).alias("skipped_missing"),
-    )
+    """Stage the objects named by finalize notices; a rerun over the same notices appends nothing.
+
+    Rows are known by message id. Each gets the next free staging id.
+    """
+    spark, new, first_id = notifications.sparkSession, staged_rows_from_notifications(notifications, objects), 0
+    if path_exists(spark, staging_path):
+        staged = spark.read.parquet(staging_path)
+        new, first_id = new.join(staged.select("message_id"), "message_id", "left_anti"), (staged.agg(F.max("id")).first()[0] or 0) + 1
+    new.withColumn("id", F.monotonically_increasing_id() + first_id).write.mode("append").parquet(staging_path)
+    return spark.read.parquet(staging_path)
 
 
 def stage_landed_files(spark: SparkSession, folder: str, staging_path: str, release: Callable[[str], None] | None = None) -> DataFrame:

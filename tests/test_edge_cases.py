@@ -313,3 +313,36 @@ def test_suggested_aliases(spark):
     staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
     got = [(r.key_a, r.key_b) for r in suggest_aliases(staging).orderBy("rank").collect()]
     assert set(got[:2]) == {("email", "email_address"), ("full_name", "name")}
+
+
+def test_reports_count_the_rows_of_the_entity_tables(spark):
+    """A quantity of white space is no number, so the order is in no table and no report."""
+    from driftway.operators.identity import identity_activity
+    from driftway.operators.reports import data_dictionary, load_report
+
+    rows = [(1, "a/order-1.json", "processing", json.dumps({"customer_email": "a@x.test", "quantity": "  "})),
+            (2, "a/order-2.json", "processing", json.dumps({"customer_email": "a@x.test", "quantity": "2"}))]
+    staging = spark.createDataFrame(rows, "id long, object_name string, status string, raw_payload string")
+    assert routing.entity_rows(staging, S.PLAN_ORDERS).count() == 1
+    assert {r["rows"] for r in data_dictionary(staging, [S.PLAN_ORDERS]).collect()} == {1}
+    assert [tuple(r)[:2] for r in identity_activity(staging, S.rule_set("plan")).collect()] == [("a@x.test", 1)]
+    empty = {e: spark.createDataFrame([], "source_id long") for e in S.ENTITIES}
+    assert {r["entity"]: tuple(r)[1:] for r in load_report(staging, S.rule_set("plan"), empty).collect()}["orders"] == (0, 1, 1)
+
+
+def test_a_notice_without_object_hides_no_other(spark):
+    import tempfile
+
+    from driftway.plans.ingest import append_notifications_to_staging
+
+    def notice(name, generation=None):
+        attributes = {"eventType": "OBJECT_FINALIZE", "bucketId": "b", "objectId": name} | ({"objectGeneration": generation} if generation else {})
+        return ({"data": "", "attributes": attributes, "messageId": "m", "publishTime": ""}, "s")
+
+    notices = spark.createDataFrame([notice("absent"), notice("present"), notice("present", "99")],
+                                    "message struct<data string, attributes map<string,string>, messageId string, publishTime string>, subscription string")
+    objects = spark.createDataFrame([(5, "b", "present", bytearray(b"{}"))], "generation long, bucket string, object_name string, content binary")
+    path = tempfile.mkdtemp(prefix="notices-") + "/t"
+    for _ in range(2):
+        staged = append_notifications_to_staging(notices, objects, path).collect()
+        assert [(r["message_id"], r["object_name"], r["generation"]) for r in staged] == [("m", "present", 5)]
