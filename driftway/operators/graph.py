@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftway.operators.skew import hot_keys, spread_join
+from driftway.operators.skew import any_hot, hot_keys, spread_join
 from driftway.session import materialize, materialized_path, remove_materialized
 
 
@@ -32,15 +32,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     adjacency_path = materialized_path(spark, "adjacency")
     adjacency = materialize(both.where(F.col("src") != F.col("dst")).distinct(), path=adjacency_path)
     degrees = adjacency.groupBy("src").agg(F.count("*").alias("degree"))
+    ends = adjacency.count()
     crowded_path = materialized_path(spark, "crowded")
-    crowded = materialize(hot_keys(degrees, "src", "degree", adjacency.count()), path=crowded_path)
-    labels = vertices.select("v").distinct().select("v", F.col("v").alias("component"))
-    vertex_count, previous = labels.count(), None
+    crowded = any_hot(hot_keys(degrees, "src", "degree", ends), ends)
+    if crowded is not None:
+        crowded = materialize(crowded, path=crowded_path)
+    previous = materialized_path(spark, "labels")
+    labels = materialize(vertices.select("v").distinct().select("v", F.col("v").alias("component")), path=previous)
+    vertex_count = labels.count()
     try:
         while True:
             current = labels.select("v", "component")
             sizes = current.groupBy("component").agg(F.count("*").alias("size"))
-            large = hot_keys(sizes, "component", "size", vertex_count)
+            large = any_hot(hot_keys(sizes, "component", "size", vertex_count), vertex_count)
             offered = spread_join(adjacency, current.withColumnRenamed("v", "src"), "src", crowded, "dst").select(
                 F.col("dst").alias("v"), "component"
             )
@@ -55,14 +59,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             ).observe(seen, F.count_if("changed").alias("changed"))
             path = materialized_path(spark, "labels")
             labels = materialize(updated, path=path)
-            if previous is not None:
-                remove_materialized(spark, previous)
+            remove_materialized(spark, previous)
             previous = path
             if seen.get["changed"] == 0:
                 return labels.select("v", "component")
     finally:
         remove_materialized(spark, adjacency_path)
-        remove_materialized(spark, crowded_path)
+        if crowded is not None:
+            remove_materialized(spark, crowded_path)
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from driftway.functions.payload import (
     variant_string,
     with_parsed,
 )
+from driftway.session import materialize
 
 KINDS = ("string", "integer", "decimal", "boolean", "null", "array", "object")
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -117,7 +118,8 @@ def sampled_infer_types(staging: DataFrame, per_stem: int = 50) -> DataFrame:
 
 def name_columns(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A legal, unique column name for every distinct top-level key (within each ``by`` group)."""
-    keys = profiled_payloads(staging).select(*by, F.explode(F.map_keys("_f")).alias("key")).distinct()
+    # Written once, so that payloads are parsed once and names are made for distinct keys only.
+    keys = materialize(profiled_payloads(staging).select(*by, F.explode(F.map_keys("_f")).alias("key")).distinct(), "keys")
     based = keys.withColumn("base", column_base_name(F.col("key")))
     # Numbers that other keys' own names already give to a base, such as 2 in ``email_2``, are passed over.
     own = based.select(*by, F.regexp_extract("base", r"^(.+)_([1-9][0-9]{0,8})$", 1).alias("base"),
