@@ -14,7 +14,7 @@ from driftway.llm.exact_copies import merge_runs, write_runs
 from driftway.llm.rows import BROADCAST_ROWS, content_print, keep_rows, small_side, texts_of
 from driftway.llm.words import lower_ascii, mix, ngram_fingerprints, split_words, text_chunks
 from driftway.operators.graph import connected_components
-from driftway.operators.skew import hot_keys, spread_join
+from driftway.operators.skew import any_hot, hot_keys, spread_join
 from driftway.session import materialize
 
 BUCKETS = 1 << 16  # in which words and n-grams are counted to learn which are rare
@@ -123,7 +123,8 @@ def _compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percen
     """The pairs (``src``, ``dst``) whose whole texts are alike enough."""
     rows = pairs.select(F.col("src").alias("row")).union(pairs.select("dst")).groupBy("row").agg(F.count("*").alias("times"))
     texts = texts_of(docs, sets, rows)
-    hot = materialize(hot_keys(texts, "row", "times", pairs.count()), "hot")
+    total = pairs.count()
+    hot = any_hot(hot_keys(texts, "row", "times", total), total)
     left = spread_join(pairs.withColumnRenamed("src", "row"), texts.select("row", "text"), "row", hot, "dst")
     both = spread_join(left.select(F.col("row").alias("src"), F.col("dst").alias("row"), F.col("text").alias("other")), texts.select("row", "text"), "row", hot, "src")
     return materialize(both.select("src", F.col("row").alias("dst"), "text", "other").mapInArrow(_comparer(n, percent), "src long, dst long"), "links")
@@ -164,7 +165,8 @@ def _placed(tokens: DataFrame, of: list[str], size: str) -> DataFrame:
     ``of`` names the columns that tell sets apart, and ``size`` the one with their size.
     """
     lists = tokens.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
-    tokens = spread_join(tokens, lists, "token", hot_keys(lists, "token", "listed", tokens.count()), "row")
+    total = tokens.count()
+    tokens = spread_join(tokens, lists, "token", any_hot(hot_keys(lists, "token", "listed", total), total), "row")
     of_set = Window.partitionBy(*of)
     behind = F.col(size) - F.count("*").over(of_set)  # those in no list come first
     return tokens.withColumn("place", F.row_number().over(of_set.orderBy("listed", "token")) + behind)
@@ -176,7 +178,8 @@ def _changes(members: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = materialize(members.join(hubs, "token").where("row <> hub").select("row", "hub").distinct(), "crowds")
     followers = pairs.groupBy("hub").agg(F.count("*").alias("rows"))
     of_hub = sets.select(F.col("row").alias("hub"), F.col("size").alias("hub_size"), F.col("part").alias("hub_part"), F.col("tokens").alias("hub_tokens"))
-    both = spread_join(pairs.join(sets, "row"), of_hub, "hub", hot_keys(followers, "hub", "rows", pairs.count()), "row")
+    total = pairs.count()
+    both = spread_join(pairs.join(sets, "row"), of_hub, "hub", any_hot(hot_keys(followers, "hub", "rows", total), total), "row")
     changes = F.concat(F.array_except("tokens", "hub_tokens"), F.array_except("hub_tokens", "tokens"))
     return materialize(both.select("row", "size", "part", "hub", "hub_size", "hub_part", changes.alias("changes")).withColumn("changed", F.size("changes")), "changes")
 
@@ -246,8 +249,8 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     """
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), content_print(F.col(text_col)).alias("print"), F.col(text_col).cast("string").alias("text"))
     counts = np.zeros(2 * BUCKETS, np.int64)
-    for r in slim.select("text").mapInArrow(_counter(n), "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times")).collect():
-        counts[r["bucket"]] = r["times"]
+    counted = slim.select("text").mapInArrow(_counter(n), "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times")).toArrow()
+    counts[counted["bucket"].to_numpy()] = counted["times"].to_numpy()
     signed = slim.mapInArrow(_signer(n, percent, counts), SIGNATURE)
     sets = write_runs(signed.withColumn("unnamed", F.col("doc_id").isNull()), ["one", "two"])
     keys = ["one", "two", "n_shingles"]
@@ -259,7 +262,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     lists = tokens.groupBy("token").agg(F.count("*").alias("listed")).where("listed > 1")
     lists = materialize(lists, "lists")
     total = lists.agg(F.sum("listed")).first()[0] or 0
-    hot = hot_keys(lists, "token", "listed", total)
+    hot = any_hot(hot_keys(lists, "token", "listed", total), total)
     tokens = materialize(spread_join(tokens, lists, "token", hot, "row"), "listed")
 
     # Sets with too few listed tokens for any partner, the smallest included, are done.

@@ -115,9 +115,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     used[best] = True
     place = np.zeros(BUCKETS, np.int64)
     place[best] = np.arange(len(best))
-    rows = texts.mapInArrow(_sample_features(used), "toxic int, buckets array<int>").collect()
-    positive = [place[r["buckets"]] if r["buckets"] else np.zeros(0, np.int64) for r in rows if r["toxic"] == 1]
-    unlabelled = [place[r["buckets"]] if r["buckets"] else np.zeros(0, np.int64) for r in rows if r["toxic"] == 0]
+    rows = texts.mapInArrow(_sample_features(used), "toxic int, buckets array<int>").toArrow().combine_chunks()
+    toxic, size = rows["toxic"].to_numpy(), rows["buckets"].combine_chunks().value_lengths().to_numpy()
+    lists = np.split(place[rows["buckets"].combine_chunks().flatten().to_numpy()], np.cumsum(size)[:-1])
+    positive, unlabelled = ([x for x, t in zip(lists, toxic) if t == label] for label in (1, 0))
     fitted, bias = fit_non_negative(positive, unlabelled, prior, len(best))
     weights = np.zeros(BUCKETS, np.float32)
     weights[best] = fitted
