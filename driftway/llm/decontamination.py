@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from driftway.llm.words import NOT_WORD, Words, lower_ascii, ngram_fingerprints, split_words, text_chunks
 
-SEED = 3  # words of an n-gram that makes a text a candidate
+SEED = 2  # words of an n-gram that makes a text a candidate
 ALIKE = 0.5  # alignment score from which a passage counts, as a share of the item's words
 LEAST_WORDS = 8  # shorter items are only recognised word for word
 PASSAGE_WORDS = 13  # alignment score from which a passage counts, however long the item is: hardly ever common speech
@@ -22,7 +23,7 @@ AT_ONCE = 1_000_000  # seeds found, or words of passages, that are looked at tog
 
 @dataclass
 class Items:
-    """Test items, their words and their seeds.
+    """Test items, their words and their seeds: the rarest of their pairs of words.
 
     ``seeds`` is sorted; ``item`` and ``place`` say where each one stands. ``vocabulary`` holds each different word
     once, and ``held`` is sorted and says which item has which: item * len(vocabulary) + word. Items under LEAST_WORDS
@@ -44,8 +45,28 @@ def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
     return split_words(lower_ascii(data), offsets, NOT_WORD, unspaced=True)
 
 
-def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Items]:
-    """The test items in blocks of bounded size; null texts and those without any word are left out."""
+def seed_counts(texts: DataFrame, seeds: np.ndarray) -> np.ndarray:
+    """How often each of ``seeds`` (sorted) stands in the one column of ``texts``."""
+    index = texts.sparkSession.sparkContext.broadcast(seeds)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(index.value), np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column(0)):
+                words = _split(data, offsets)
+                total += np.bincount(_hits(words.fingerprints(), words.text_of(), SEED, index.value)[1], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["seed", "times"])
+
+    found = texts.mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times")).toArrow()
+    index.unpersist()
+    times = np.zeros(len(seeds), np.int64)
+    times[found["seed"].to_numpy()] = found["times"].to_numpy()
+    return times
+
+
+def item_blocks(texts: DataFrame, items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Items]:
+    """The test items in blocks of bounded size, with the seeds that are rarest in ``texts`` (one column); items that are null or without any word are left out."""
     ids, words, size = [], [], 0
     for row in items.select(id_col, F.col(text_col).cast("string")).where(F.col(text_col).isNotNull()).toLocalIterator():
         data = np.frombuffer(row[1].encode(), np.uint8)
@@ -55,18 +76,28 @@ def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text
             words.append(found)
             size += len(found)
         if size >= BLOCK_WORDS:
-            yield _indexed(ids, words)
+            yield _indexed(ids, words, texts)
             ids, words, size = [], [], 0
     if ids:
-        yield _indexed(ids, words)
+        yield _indexed(ids, words, texts)
 
 
-def _indexed(ids: list, words: list[np.ndarray]) -> Items:
+def _indexed(ids: list, words: list[np.ndarray], texts: DataFrame) -> Items:
+    """Index a block of items.
+
+    Each word that an edit changes, drops or adds costs 1 and parts the equal words around it at one place only. So an
+    alignment that scores ``s`` holds ``s - 1`` pairs of neighbouring words of the item at least. Of an item with
+    ``n`` pairs, one of the ``n - s + 2`` rarest is therefore found in every passage that counts.
+    """
+    length = np.array([len(w) for w in words])
     grams = [ngram_fingerprints(w if len(w) >= LEAST_WORDS else w[:0], SEED) for w in words]
     item, place = np.repeat(np.arange(len(ids)), [len(g) for g in grams]), np.concatenate([np.arange(len(g)) for g in grams])
-    seeds = np.concatenate(grams)
-    order = np.argsort(seeds, kind="stable")
-    length = np.array([len(w) for w in words])
+    different, seed = np.unique(np.concatenate(grams), return_inverse=True)
+    times = seed_counts(texts, different)[seed] if len(different) else seed
+    order = np.lexsort((place, times, item))  # each item's pairs from rare to frequent
+    order = order[place < length[item] + 1 - np.ceil(least_score(length[item]))]
+    order = order[np.argsort(seed[order], kind="stable")]
+    seeds = different[seed]
     vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
     held = np.unique(np.repeat(np.arange(len(ids)), length) * len(vocabulary) + word)
     short = {}
@@ -205,22 +236,23 @@ def find_passages(column: pa.Array, items: Items) -> Iterator[tuple[int, int, fl
 def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """One row for each text and test item of which it holds a passage: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
 
-    N-grams of the items lead to the texts, and an alignment of the words there scores how much of the item they
+    The rarest pairs of words of each item lead to every text that can score enough (see ``_indexed``), and an alignment of the words there scores how much of the item they
     hold. The items are held against all texts block by block. Words are runs of letters and digits with A-Z
     lower-cased; in scripts written without spaces, each character is a word. Items under LEAST_WORDS words are found
     word for word, so one of a single word is found wherever that word stands. Null and empty texts hold nothing; repeated rows and items give repeated results.
     """
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = f"doc_id long, {item_col} {items.schema[item_col].dataType.simpleString()}, score double, first_word long, last_word long"
+    id_type = items.schema[item_col].dataType
+    schema, arrow_type = f"doc_id long, {item_col} {id_type.simpleString()}, score double, first_word long, last_word long", to_arrow_type(id_type)
     found = None
-    for block in item_blocks(items, item_col, text_col):
+    for block in item_blocks(slim.select("text"), items, item_col, text_col):
         index = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if rows := list(find_passages(batch["text"], index.value)):
                     row, item, *values = map(pa.array, zip(*rows))
-                    ids = pa.array([index.value.ids[i.as_py()] for i in item])
+                    ids = pa.array([index.value.ids[i.as_py()] for i in item], arrow_type)
                     yield pa.record_batch([batch["doc_id"].take(row), ids, *values], ["doc_id", item_col, "score", "first_word", "last_word"])
 
         part = slim.mapInArrow(search, schema)
@@ -231,7 +263,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """``docs`` without the texts that hold a passage of a test item (see ``leaked_items``), all columns unchanged."""
     kept = docs
-    for block in item_blocks(items, item_col, text_col):
+    for block in item_blocks(docs.select(F.col(text_col).cast("string")), items, item_col, text_col):
         index = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
