@@ -45,3 +45,31 @@ def test_short_notices_need_the_name_of_the_license(spark):
             (5, "Licensed under the Mozilla Public License, version 2.0", "")]
     got = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(spark, [r[:2] for r in rows])).collect()}
     assert got == {i: label for i, _, label in rows}
+
+
+def test_long_notices_in_all_blocks(spark):
+    # The notices are made up for the test; few different words, so that blocks share many words with each of them.
+    notices = {f"n{n}": " ".join(shuffled_words(n, n, 600)) for n in (20, 64, 100, 300)}
+    rows = []
+    for i, text in enumerate(notices.values()):
+        for every in (3, 4, 6, 10, 1000):
+            edited = ["changed" if k % every == 1 else w for k, w in enumerate(text.split())]
+            rows.append((len(rows), " ".join([*shuffled_words(13 * len(rows), i, 600), *edited, *shuffled_words(70, -i, 600)])))
+    want = {}
+    for doc_id, text in rows:
+        words, shares = text.split(), {}
+        for label, notice in notices.items():
+            held, size = set(notice.split()), 32
+            while size < len(notice.split()):
+                size *= 2
+            share = max(len(held.intersection(words[max(0, at - size):at + size])) / len(held) for at in range(0, len(words), size))
+            if share >= 0.8:
+                shares[label] = share
+        want[doc_id] = ",".join(sorted(shares)), max(shares.values(), default=0.0)
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(documents(spark, rows), notices=notices, names={}).collect()}
+    assert got == want and sum(bool(labels) for labels, _ in want.values()) >= 12
+
+
+def test_text_with_very_many_phrases(spark):
+    row = scan_licenses(documents(spark, [(1, "x " + "cc by, " * 200_000)])).first()
+    assert (row["n_base"], row["first_word"], row["last_word"]) == (200_000, 1, 399_999)
