@@ -108,13 +108,17 @@ class Aligner:
         self.a = Tokenizer.from_buffer(level_file)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
+        self.last_space = self.b.encode(". ")[len(self.b.encode(".")):]
         self.bytes = _bytes_of_signs(self.a), _bytes_of_pieces(self.b)
         self.lengths = [np.array([len(x) for x in of], np.int64) for of in self.bytes]
         self.texts = [f"{i}{mark}" for i in range(max(map(len, self.bytes))) for mark in MARKS]
 
     def _encode(self, side: int, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Tokens of a text in one vocabulary and where they end, or nothing if they don't spell the text."""
-        ids = self.b.encode(text[1:]) if side else self.a.encode(text, add_special_tokens=False).ids
+        if side:  # the model puts a space before all but an empty text, so one that is only a space has its tokens from elsewhere
+            ids = self.b.encode(text[1:]) or self.last_space
+        else:
+            ids = self.a.encode(text, add_special_tokens=False).ids
         if b"".join(map(self.bytes[side].__getitem__, ids)) != text.encode():
             return None
         ids = np.array(ids, np.int64)

@@ -124,6 +124,14 @@ def test_alignment_equals_a_plain_one(spark, files):
         assert r["count_sum"] == sum(count[x] for x in links)
 
 
+def test_a_single_space_at_the_end_has_tokens(spark, files):
+    texts = ["the theory ", "the theory", "é ", "a\n "]
+    got = {r["doc_id"]: r for r in aligned_tokens(documents(spark, list(enumerate(texts))), *files).collect()}
+    for i, (n_a, n_b, groups, links) in enumerate(plain_alignment(texts, files)):
+        assert (got[i]["n_a"], got[i]["n_b"], got[i]["n_links"]) == (n_a, n_b, len(links)), texts[i]
+        assert got[i]["groups_sha256"] == hashlib.sha256(groups.encode()).hexdigest()
+
+
 def test_empty_table(spark, files):
     empty = documents(spark, [])
     assert token_counts(empty, files[1]).count() == aligned_tokens(empty, *files).count() == 0
