@@ -28,7 +28,8 @@ def arrivals_by_update_hour(objects: DataFrame) -> DataFrame:
 def gate_decisions(hours: DataFrame, opening: int, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """After each hour's arrivals: a cycle that claims all pending rows if there are ``threshold`` of them, else none.
 
-    ``opening`` rows are pending before the first hour. There is one row per hour, so one task walks through them.
+    ``opening`` rows are pending before the first hour. There is one row per hour, so one task walks through them. They
+    move there by a shuffle: ``coalesce`` would have that task hold the memory of all partitions that count.
     """
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, cycles = opening, 0
@@ -41,7 +42,7 @@ def gate_decisions(hours: DataFrame, opening: int, threshold: int = DEFAULT_THRE
             out = pd.DataFrame(rows, columns=["hour", "staged", "pending", "decision", "cycle", "claimed"])
             yield out.astype({"cycle": "Int64"})
 
-    in_order = hours.select(F.unix_seconds("batch").alias("hour"), "staged").coalesce(1).sortWithinPartitions("hour")
+    in_order = hours.select(F.unix_seconds("batch").alias("hour"), "staged").repartition(1).sortWithinPartitions("hour")
     return in_order.mapInPandas(decide, LOG).select(F.timestamp_seconds("hour").alias("batch"), "staged", "pending", "decision", "cycle", "claimed")
 
 

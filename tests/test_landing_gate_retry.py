@@ -10,6 +10,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from driftway import jobs
 from driftway import specs as S
@@ -95,6 +96,16 @@ def test_gate_log_does_not_depend_on_how_the_stream_is_cut(spark):
         assert [utc(x) for x in spark.read.parquet(f"{root}/log").orderBy("batch").collect()] == want
 
 
+def test_gate_leaves_counting_to_many_tasks(spark):
+    def task_as_count(batches):
+        for batch in batches:
+            yield batch.assign(staged=TaskContext.get().taskAttemptId())
+
+    hours = spark.range(0, 8, 1, 8).selectExpr("timestamp_seconds(id * 3600) AS batch").mapInPandas(task_as_count, "batch timestamp, staged bigint")
+    log = gate.gate_decisions(hours, 0).orderBy("batch").collect()
+    assert len(log) == len({r["staged"] for r in log}) == 8
+
+
 def test_gate_log_of_landed_objects(spark, sf_small):
     waiting = sum(r["status"] == "pending" for r in B.table(sf_small, "staging"))
     times = [r["updated_at"] for r in B.table(sf_small, "objects")]
