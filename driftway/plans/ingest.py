@@ -11,7 +11,7 @@ from driftway.operators.notifications import resolve_notice_versions
 from driftway.operators.staging import stage_objects
 from driftway.plans.storage import append_absent, path_exists
 from driftway.session import materialize
-from driftway.sources.landing import landed_files, released_files, with_content
+from driftway.sources.landing import landed_files, released_files, spread_files, with_content
 from driftway.sources.objects import with_payload
 
 STAGING_KEY = ("id",)
@@ -69,16 +69,16 @@ def stage_landed_files(spark: SparkSession, folder: str, staging_path: str, rele
     """
     key = ["path", "size", "modified"]
     files = materialize(landed_files(spark, folder), "landed")
-    new, first_id = files, 0
+    new, first_id, found = files, 0, files.count()
     if path_exists(spark, staging_path):
         staged = spark.read.parquet(staging_path)
         new = files.join(staged.select(*key), key, "left_anti")
         first_id = (staged.agg(F.max("id")).first()[0] or 0) + 1
-    rows = with_payload(with_content(new.select(*key), folder)).select(
+    rows = with_payload(with_content(spread_files(new.select(*key), found), folder)).select(
         (F.monotonically_increasing_id() + first_id).alias("id"), F.regexp_extract("path", r"^([^/]*)/", 1).alias("bucket"),
         F.regexp_replace("path", r"^[^/]*/", "").alias("object_name"), F.current_timestamp().alias("received_at"), F.lit("pending").alias("status"),
         "raw_payload", *key)
     rows.write.mode("append").parquet(staging_path)
     stored = spark.read.parquet(staging_path).join(files, key, "left_semi")
-    released = materialize(released_files(stored.select(*key), folder, release), "released")
+    released = materialize(released_files(spread_files(stored.select(*key), found), folder, release), "released")
     return stored.join(released, key).select("bucket", "object_name", "status", "raw_payload", "size", "source_left")

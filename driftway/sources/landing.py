@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from driftway.session import materialize
 
 READ_BYTES = 16 << 20  # content handed on at once; a larger file is handed on alone
+MOST_LISTERS = 200  # tasks that list the folders of one level
+LISTED_ROWS = 50_000  # files handed on at once
+FILES_PER_TASK = 5_000  # a file costs a task time by itself, however few bytes its name and content have
 FILE = "path string, size bigint, modified bigint"
 
 
@@ -25,6 +28,14 @@ def _store(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
+def spread_files(files: DataFrame, number: int) -> DataFrame:
+    """``files``, at most ``number`` of them, dealt out evenly by path for steps that open or remove each one.
+
+    Spark sizes tasks by bytes, and would put the names of a million files into a few.
+    """
+    return files.repartition(max(1, -(-number // FILES_PER_TASK)), "path")
+
+
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``: its path in the folder, size and time of change in nanoseconds."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -34,12 +45,13 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path in batch["path"]:
                 found = store.get_file_info(fs.FileSelector(f"{base}/{path}"))
-                rows = [(f"{path}/{i.base_name}".lstrip("/"), i.size or 0, i.mtime_ns or 0, i.type == fs.FileType.Directory) for i in found]
-                yield pd.DataFrame(rows, columns=["path", "size", "modified", "is_folder"])
+                for at in range(0, len(found), LISTED_ROWS):
+                    rows = [(f"{path}/{i.base_name}".lstrip("/"), i.size or 0, i.mtime_ns or 0, i.type == fs.FileType.Directory) for i in found[at:at + LISTED_ROWS]]
+                    yield pd.DataFrame(rows, columns=["path", "size", "modified", "is_folder"])
 
     files, level = [], spark.createDataFrame([("",)], "path string")
-    while not level.isEmpty():
-        children = materialize(level.repartition("path").mapInPandas(listed, FILE + ", is_folder boolean"), "listed")
+    while folders := level.count():
+        children = materialize(level.repartition(min(folders, MOST_LISTERS), "path").mapInPandas(listed, FILE + ", is_folder boolean"), "listed")
         files.append(children.where(~F.col("is_folder")).drop("is_folder"))
         level = children.where("is_folder").select("path")
     out = files[0]

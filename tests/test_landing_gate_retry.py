@@ -18,6 +18,7 @@ from driftway.plans import storage
 from driftway.plans.cycle import CycleState
 from driftway.plans.ingest import stage_landed_files
 from driftway.plans.retry import retry_rejected
+from driftway.sources import landing
 from driftway.streaming import gate, runner
 from tests import brute as B
 
@@ -58,6 +59,19 @@ def test_every_landed_file_is_staged_once(spark):
     assert len(stored) == len({r["id"] for r in stored}) == len(FILES) + 1 and all(r["received_at"] for r in stored)
 
 
+def test_many_small_files_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_TASK", 10, raising=False)
+    folder, seen = write_files({f"a/{i}.json": b"{}" for i in range(60)}), tempfile.mkdtemp(prefix="seen-")
+
+    def release(path):
+        open(f"{seen}/{TaskContext.get().taskAttemptId()}", "a").close()
+        os.remove(path)
+
+    rows = stage_landed_files(spark, folder, tempfile.mkdtemp(prefix="staging-") + "/t", release).collect()
+    assert len({r["object_name"] for r in rows}) == len(rows) == 60 and not any(r["source_left"] for r in rows)
+    assert len(os.listdir(seen)) > 3
+
+
 def test_files_stay_without_a_way_to_release_them(spark):
     folder = write_files({"a/x.json": b"{}"})
     rows = stage_landed_files(spark, folder, tempfile.mkdtemp(prefix="staging-") + "/t").collect()
